@@ -24,15 +24,6 @@ def days_between(first_day: date, last_day: date) -> list[date]:
     return [first_day + timedelta(days) for days in range((last_day - first_day).days + 1)]
 
 
-def dated_between(first_day: date, last_day: date) -> Column:
-    """Whether ``usage_date`` spells a day of an inclusive range.
-
-    Unlike a comparison of parsed days, this test of the raw text reaches the Parquet scan.
-    """
-    days = days_between(first_day, last_day)
-    return F.col("usage_date").isin([f"{day:%d/%m}/{day.year:04d}" for day in days])
-
-
 def week_start(day: Column | str = "usage_day") -> Column:
     """The Monday of the day's week."""
     return F.trunc(day, "week").alias("week_start")

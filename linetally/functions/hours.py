@@ -32,7 +32,7 @@ def row_per_hour(value_name: str) -> Column:
 
 def hour_mask(test: str) -> Column:
     """An integer whose bit ``h`` is set if hour ``h`` passes a SQL test such as ``"{} > 0"``."""
-    bits = (f"int({test.format(column)}) * {1 << h}" for h, column in enumerate(VOLUME_FIELDS))
+    bits = (f"if({test.format(column)}, {1 << h}, 0)" for h, column in enumerate(VOLUME_FIELDS))
     return F.expr(" | ".join(bits))
 
 

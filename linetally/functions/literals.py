@@ -31,7 +31,9 @@ def string_literal(text: Column) -> Column:
     """Text in single quotes, escaped so that it stays on one line and reads back unchanged."""
 
     def escape(piece: Column) -> Column:
-        by_code = F.when(piece.rlike(f"^[{_NEEDS_ESCAPE}]"), F.format_string("\\u%04x", F.ascii(piece)))
+        by_code = F.when(
+            piece.rlike(f"^[{_NEEDS_ESCAPE}]"), F.format_string("\\u%04x", F.ascii(piece))
+        )
         return F.coalesce(_look_up(_NAMED_ESCAPES, piece), by_code, piece)
 
     pieces = F.regexp_extract_all(text, F.lit(f"(?s)[^{_NEEDS_ESCAPE}]++|."), 0)

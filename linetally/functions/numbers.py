@@ -12,9 +12,10 @@ SECONDS_PER_HOUR = 3600
 def all_finite(columns: Iterable[str]) -> Column:
     """True if no column is NaN or infinite; null, which a filter drops, if one is missing.
 
-    Spark orders NaN above infinity, so one comparison rules out both.
+    Only a finite number times zero is zero. One comparison of the summed products runs much
+    faster than a branch for each column.
     """
-    return F.expr(" AND ".join(f"abs({column}) < double('inf')" for column in columns))
+    return F.expr(" + ".join(f"{column} * 0D" for column in columns) + " = 0D")
 
 
 def finite_or_null(value: Column) -> Column:

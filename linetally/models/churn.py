@@ -102,7 +102,9 @@ def score_churn(records: DataFrame, cutoff: date) -> DataFrame:
     return current.select("service_id", "idle_days", "churned", score.alias("score"))
 
 
-def service_churn_scores(spark: SparkSession, data_dir: str, cutoff: date = CHURN_CUTOFF) -> DataFrame:
+def service_churn_scores(
+    spark: SparkSession, data_dir: str, cutoff: date = CHURN_CUTOFF
+) -> DataFrame:
     """Active services scored by how likely they are to stop reporting."""
     return score_churn(read_dated_records(spark, data_dir), cutoff)
 

@@ -6,7 +6,6 @@ has amounted to. Both are medians, so a missing file, a doubled one or an absurd
 carry over into the forecast as it does when last week is simply repeated.
 """
 
-import logging
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,7 +16,8 @@ from linetally.functions.hours import all_hours
 from linetally.functions.numbers import finite_or_null, ratio
 from linetally.operators.hourly import hour_totals
 from linetally.sources.tables import read_dated_records
-from linetally.storage.scratch import materialise
+from linetally.storage.partitions import create_table
+from linetally.storage.scratch import materialise, scratch_path
 
 FORECAST_CUTOFF = date(2024, 1, 29)
 SHAPE_DAYS = 56
@@ -29,13 +29,13 @@ LAST_WEEK_LIMIT = 0.5
 _HOUR = ["direction", "usage_day", "hour_of_day"]
 _SLOT = ["direction", "weekend", "hour_of_day"]
 
-_log = logging.getLogger(__name__)
-
 
 def fit_traffic_model(hours: DataFrame) -> DataFrame:
     """``expected_mb`` of each direction, kind of day and hour, from the latest hourly totals."""
     age = F.dense_rank().over(Window.partitionBy("direction").orderBy(F.desc("usage_day")))
-    shape = F.percentile(F.col("volume_mb") / F.col("records"), 0.5).over(Window.partitionBy(*_SLOT))
+    shape = F.percentile(F.col("volume_mb") / F.col("records"), 0.5).over(
+        Window.partitionBy(*_SLOT)
+    )
     day = Window.partitionBy("direction", "usage_day")
     day_level = ratio(F.sum("volume_mb").over(day), F.sum("shape").over(day))
     recent_level = F.when(F.col("age") <= LEVEL_DAYS, F.col("day_level"))
@@ -91,11 +91,25 @@ def forecast_errors(forecast: DataFrame) -> DataFrame:
     )
 
 
+def publish_forecast(
+    records: DataFrame, output_path: str, cutoff: date
+) -> tuple[DataFrame, DataFrame]:
+    """Write the new tables ``forecast`` and ``errors`` of the week from ``cutoff``."""
+    forecast = create_table(forecast_week(records, cutoff), f"{output_path}/forecast")
+    return forecast, create_table(forecast_errors(forecast), f"{output_path}/errors")
+
+
 def hourly_traffic_forecast(
     spark: SparkSession, data_dir: str, cutoff: date = FORECAST_CUTOFF
 ) -> DataFrame:
-    """A week's forecast of hourly volume beside what happened. The errors are logged."""
-    forecast = materialise(forecast_week(read_dated_records(spark, data_dir), cutoff))
-    for errors in forecast_errors(forecast).collect():
-        _log.info("%s mean absolute error: forecast %.1f MB, last week's figures %.1f MB", *errors)
+    """A week's forecast of hourly network volume, beside what happened."""
+    records = read_dated_records(spark, data_dir)
+    forecast, _ = publish_forecast(records, scratch_path(spark, "forecast"), cutoff)
     return forecast
+
+
+def hourly_forecast_errors(
+    spark: SparkSession, data_dir: str, cutoff: date = FORECAST_CUTOFF
+) -> DataFrame:
+    """How far a week's forecast was off in each direction, beside simply repeating last week."""
+    return forecast_errors(forecast_week(read_dated_records(spark, data_dir), cutoff))

@@ -34,7 +34,9 @@ def direction_index() -> Column:
 
 def log_scaled(columns: Sequence[str]) -> Column:
     """An array of ``sign(x) * ln(1 + |x|)`` for each column, in which a missing value is NaN."""
-    scaled = (f"coalesce(sign({column}) * log1p(abs({column})), double('nan'))" for column in columns)
+    scaled = (
+        f"coalesce(sign({column}) * log1p(abs({column})), double('nan'))" for column in columns
+    )
     return F.expr(f"array({', '.join(scaled)})")
 
 

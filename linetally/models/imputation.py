@@ -12,10 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.functions.hours import hour_mask, hourly_volumes, hours_in
-from linetally.functions.numbers import all_finite
 from linetally.layout import HOURS_PER_DAY, RECORD_MEASURES, RECORD_SPEEDS, VOLUME_FIELDS
-from linetally.models.gaussian import Gaussians, direction_index, fit_gaussians, log_scaled, unscaled
-from linetally.operators.records import RECORD_KEY, dated, unchecked_records
+from linetally.models.gaussian import (
+    Gaussians,
+    direction_index,
+    fit_gaussians,
+    log_scaled,
+    unscaled,
+)
+from linetally.operators.records import RECORD_KEY, dated, only_valid, unchecked_records
 from linetally.sources.tables import read_table
 from linetally.storage.partitions import create_table
 from linetally.storage.scratch import scratch_path
@@ -63,7 +68,7 @@ def impute_volumes(history: DataFrame, repaired_path: str, first_trial_day: date
     ``actual_mb`` is the hidden value of a trial, and null for a real gap.
     """
     records = dated(unchecked_records(history))
-    valid = records.where(all_finite(RECORD_MEASURES))
+    valid = only_valid(records)
     is_trial = F.col("usage_day") >= first_trial_day
     model = fit_gaussians(valid.where(~is_trial), VOLUME_FIELDS)
     repaired = create_table(repair(records, model), repaired_path)

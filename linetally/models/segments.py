@@ -40,7 +40,10 @@ def download_profiles(records: DataFrame) -> DataFrame:
         .agg(*for_each_hour("sum(greatest({}, 0D))"))
         .withColumn("total", day_volume())
         .where(F.col("total") > 0)
-        .select("service_id", F.transform(hourly_volumes(), lambda mb: mb / F.col("total")).alias("profile"))
+        .select(
+            "service_id",
+            F.transform(hourly_volumes(), lambda mb: mb / F.col("total")).alias("profile"),
+        )
     )
 
 
@@ -59,8 +62,12 @@ def segment_services(records: DataFrame, segments_path: str) -> DataFrame:
         segments, membership = regrouped, nearest
 
     _write(records.sparkSession, segments, segments_path)
-    own_distance = F.element_at(F.map_from_arrays(_ids_of(segments), _distances_to(segments)), membership)
-    return profiles.select("service_id", membership.alias("cluster_id"), own_distance.alias("distance"))
+    own_distance = F.element_at(
+        F.map_from_arrays(_ids_of(segments), _distances_to(segments)), membership
+    )
+    return profiles.select(
+        "service_id", membership.alias("cluster_id"), own_distance.alias("distance")
+    )
 
 
 def usage_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

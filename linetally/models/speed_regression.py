@@ -38,7 +38,10 @@ def fit_peak_speed(records: DataFrame) -> DataFrame:
     moments = points.groupBy("direction").agg(
         F.count("*").alias("records"),
         *(F.avg(name).alias(f"mean_{name}") for name in variables),
-        *(F.covar_pop(a, b).alias(f"{a}_{b}") for a, b in combinations_with_replacement(variables, 2)),
+        *(
+            F.covar_pop(a, b).alias(f"{a}_{b}")
+            for a, b in combinations_with_replacement(variables, 2)
+        ),
     )
 
     determinant = _determinant(_PREDICTORS)

@@ -11,7 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.layout import RECORD_MEASURES
-from linetally.models.gaussian import Gaussians, direction_index, fit_gaussians, log_scaled, unscaled
+from linetally.models.gaussian import (
+    Gaussians,
+    direction_index,
+    fit_gaussians,
+    log_scaled,
+    unscaled,
+)
 from linetally.sources.tables import read_valid_records
 
 UNUSUAL_SCORE = 2.0
@@ -34,7 +40,9 @@ def score_records(records: DataFrame, model: Gaussians) -> DataFrame:
         score = np.sqrt(np.abs((centred * pull).mean(axis=1)))
         position = np.argmax(pull**2 / stiffness, axis=1)
         expected = (values - pull / stiffness)[row, position]
-        return pa.StructArray.from_arrays([score, position, expected], ["score", "position", "expected"])
+        return pa.StructArray.from_arrays(
+            [score, position, expected], ["score", "position", "expected"]
+        )
 
     judged = records.withColumn("verdict", judge(direction_index(), log_scaled(RECORD_MEASURES)))
     position = F.col("verdict.position").cast("int")

@@ -8,8 +8,6 @@ def split_into_batches(rows: DataFrame, key: str, batches: int) -> list[tuple[st
     """Named batches that together hold every row once. Rows with the same key stay together."""
     if batches < 1:
         raise ValueError("there must be at least one batch")
-    batch_of_row = F.pmod(F.xxhash64(key), F.lit(batches)) + 1
-    return [
-        (f"batch-{batch}-of-{batches}", rows.where(batch_of_row == batch))
-        for batch in range(1, batches + 1)
-    ]
+    names = [f"batch-{number}-of-{batches}" for number in range(1, batches + 1)]
+    batch_of_row = F.get(F.lit(names), F.pmod(F.hash(key), F.lit(batches)))
+    return [(name, rows.where(batch_of_row == name)) for name in names]

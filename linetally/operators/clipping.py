@@ -79,7 +79,9 @@ def _clip_in_tasks(values: DataFrame, keys: list[str], sigmas: float, slack: flo
     return groups.select(*keys, clip("values").alias("clipped")).select(*keys, "clipped.*")
 
 
-def _clip_across_tasks(values: DataFrame, keys: list[str], sigmas: float, slack: float) -> DataFrame:
+def _clip_across_tasks(
+    values: DataFrame, keys: list[str], sigmas: float, slack: float
+) -> DataFrame:
     value = F.col("value")
     is_outlier = F.abs(value - F.col("mean")) > sigmas * F.col("deviation") + slack
     groups = materialise(

@@ -1,15 +1,26 @@
-"""Adding columns that are costly to compute."""
+"""Computing costly or wide expressions exactly once per row.
+
+The optimiser copies a plain column's expression into every filter that uses it, which would parse
+a line once for each field that is checked. It also derives a variant of every condition for each
+alias of the columns in it, which for a condition on 26 measures never ends. It does neither with
+a generator's output, while filters on other columns and column pruning still reach the scan.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Like ``withColumns``, but each expression is evaluated once per row.
+def fields_once(struct: Column) -> Column:
+    """Select the fields of a struct through a generator. A select can hold one of these."""
+    return F.inline_outer(F.array(struct))
+
 
-    The optimiser copies a plain column's expression into every filter that uses it, which would
-    parse a line once for each field that is checked. It leaves a generator's output alone, while
-    filters on the other columns, and column pruning, still reach the scan.
-    """
+def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Like ``withColumns`` for new columns, but the optimiser cannot see into the expressions."""
     values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline_outer(F.array(values)))
+    return rows.select("*", fields_once(values))
+
+
+def where_once(rows: DataFrame, condition: Column) -> DataFrame:
+    """Like ``where``, but the optimiser cannot see into the condition."""
+    return with_columns_once(rows, is_kept=condition).where("is_kept").drop("is_kept")

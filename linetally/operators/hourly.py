@@ -14,4 +14,6 @@ def day_totals(records: DataFrame) -> DataFrame:
 
 def hour_totals(records: DataFrame) -> DataFrame:
     """``volume_mb`` per direction, day and ``hour_of_day``, beside the day's ``records``."""
-    return day_totals(records).select("direction", "usage_day", "records", row_per_hour("volume_mb"))
+    return day_totals(records).select(
+        "direction", "usage_day", "records", row_per_hour("volume_mb")
+    )

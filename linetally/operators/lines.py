@@ -7,22 +7,23 @@ files, from a captured table or from the archive.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linetally.functions.numbers import all_finite
 from linetally.functions.paths import DIRECTION_SQL, direction_of, is_csv
 from linetally.layout import (
-    DL,
+    DIRECTIONS,
     FIELDS,
     MEASURE_FIELDS,
+    RECORD_MEASURES,
     RECORD_SPEEDS,
     TEXT_FIELDS,
-    UL,
     VOLUME_FIELDS,
     directed_name,
     doubles_schema,
 )
-from linetally.operators.columns import with_columns_once
+from linetally.operators.columns import fields_once, with_columns_once
 from linetally.operators.records import with_own_speeds
 
-REJECT_COLUMNS = ("file_path", "line_text", "reason", "bad_field")
+REJECT_COLUMNS = ("file_path", "line_text", "reason")
 
 _ONLY_PLAIN_DECIMALS = r"^[0-9.,]*+\z"
 _FIELD_WITH_OTHER_CHARACTERS = r"(?<![^,])[-+0-9.eE ]*+[^,]++"
@@ -59,44 +60,25 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     A line is split at every comma: quotes mean nothing, and surplus fields are dropped. Missing
     text is empty. A measure is null unless it is a finite decimal number.
     """
-    split = lines.withColumn("parts", F.split("line_text", ",", len(TEXT_FIELDS) + 1))
-    parsed = with_columns_once(
-        split,
-        direction=direction_of("file_path"),
-        numbers=_parse_numbers(F.get("parts", len(TEXT_FIELDS))),
-    )
-    return parsed.selectExpr(
-        *lines.columns,
-        "direction",
-        *(f"coalesce(get(parts, {i}), '') AS {field}" for i, field in enumerate(TEXT_FIELDS)),
-        *(
-            f"if(abs(numbers.{field}) < double('inf'), numbers.{field}, NULL) AS {field}"
-            for field in MEASURE_FIELDS
-        ),
+    finite = (
+        f"if(abs({field}) < double('inf'), {field}, NULL) AS {field}" for field in MEASURE_FIELDS
     )
+    return _with_fields(lines).selectExpr(*lines.columns, "direction", *TEXT_FIELDS, *finite)
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
-    """Parse lines into records, and add why each is invalid.
+    """Parse lines into records, and add the ``reason`` why each is invalid.
 
-    ``reason`` is null for a valid record, else the first that applies of ``no_direction``,
-    ``short_line`` and ``bad_number``. For the last, ``bad_field`` is the position, from 0, of the
-    first bad measure. The other direction's speeds are not checked.
+    It is null for a valid record, else the first that applies of ``no_direction``, ``short_line``
+    and ``bad_number``. The other direction's speeds are not checked.
     """
-    records = with_own_speeds(parse_lines(lines))
-    first_bad_field = F.col("first_bad_field")
     reason = (
         F.when(F.col("direction").isNull(), "no_direction")
-        .when(first_bad_field.isNull(), None)
+        .when(all_finite(RECORD_MEASURES), None)
         .when(has_fields_beyond(len(FIELDS) - 1), "bad_number")
         .otherwise("short_line")
     )
-    return (
-        with_columns_once(records, first_bad_field=_first_bad_field())
-        .withColumn("reason", reason)
-        .withColumn("bad_field", F.when(F.col("reason") == "bad_number", first_bad_field))
-        .drop("first_bad_field")
-    )
+    return with_columns_once(with_own_speeds(_with_fields(lines)), reason=reason)
 
 
 def accepted(checked: DataFrame) -> DataFrame:
@@ -109,34 +91,46 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
-def _parse_numbers(text: Column) -> Column:
-    """A struct of the 28 measures in comma-separated text.
+def with_bad_field(rejects: DataFrame) -> DataFrame:
+    """Add the position, from 0, of the first bad measure to lines rejected as ``bad_number``."""
+    speeds = [
+        f"WHEN direction = '{direction}' AND {field} IS NULL THEN {FIELDS.index(field)}"
+        for direction in DIRECTIONS
+        for field in (directed_name(speed, direction) for speed in RECORD_SPEEDS)
+    ]
+    volumes = [f"WHEN {field} IS NULL THEN {FIELDS.index(field)}" for field in VOLUME_FIELDS]
+    first_bad = F.expr(f"CASE {' '.join(speeds + volumes)} END")
+    bad_field = F.when(F.col("reason") == "bad_number", first_bad).alias("bad_field")
+    return parse_lines(rejects).select(*rejects.columns, bad_field)
+
+
+def _with_fields(lines: DataFrame) -> DataFrame:
+    """Like ``parse_lines``, except that a number too large for a double comes out infinite.
 
     Spark's CSV parser also takes spellings such as ``1.5d`` and ``0x1p3``, so fields with a
     character that no decimal number has are emptied first. Most lines can skip that step.
     """
-    measures = F.substring_index(text, ",", len(MEASURE_FIELDS))
-    cleaned = F.when(text.rlike(_ONLY_PLAIN_DECIMALS), measures).otherwise(
+    after_text = F.get("parts", len(TEXT_FIELDS))
+    measures = F.substring_index(after_text, ",", len(MEASURE_FIELDS))
+    cleaned = F.when(after_text.rlike(_ONLY_PLAIN_DECIMALS), measures).otherwise(
         F.regexp_replace(measures, _FIELD_WITH_OTHER_CHARACTERS, "")
     )
-    return F.from_csv(cleaned, doubles_schema(MEASURE_FIELDS))
-
-
-def _first_bad_field() -> Column:
-    speeds = [
-        f"WHEN {speed} IS NULL THEN if(direction = '{UL}', "
-        f"{FIELDS.index(directed_name(speed, UL))}, {FIELDS.index(directed_name(speed, DL))})"
-        for speed in RECORD_SPEEDS
-    ]
-    volumes = [f"WHEN {volume} IS NULL THEN {FIELDS.index(volume)}" for volume in VOLUME_FIELDS]
-    return F.expr(f"CASE {' '.join(speeds + volumes)} END")
+    numbers = F.from_csv(cleaned, doubles_schema(MEASURE_FIELDS))
+    texts = (
+        F.expr(f"coalesce(get(parts, {i}), '') AS {field}") for i, field in enumerate(TEXT_FIELDS)
+    )
+    return (
+        with_columns_once(lines, direction=direction_of("file_path"))
+        .withColumn("parts", F.split("line_text", ",", len(TEXT_FIELDS) + 1))
+        .select(*lines.columns, "direction", *texts, fields_once(numbers))
+    )
 
 
-LINES_SQL = f"""
+LINES_SQL = rf"""
 split_lines AS (
     SELECT *, {DIRECTION_SQL.format(path="file_path")} AS direction,
            string_split(line_text, ',') AS fields,
-           [CASE WHEN regexp_full_match(f, ' *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *')
+           [CASE WHEN regexp_full_match(f, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
                   AND isfinite(try_cast(f AS DOUBLE)) THEN try_cast(f AS DOUBLE) END
             FOR f IN string_split(line_text, ',')] AS numbers,
            if(direction = 'UL', [7, 8], [5, 6]) || range(9, 33) AS read_positions

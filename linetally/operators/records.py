@@ -6,16 +6,17 @@ if its ``service_id`` is not empty.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linetally.functions.dates import USAGE_DAY_SQL, parse_day
+from linetally.functions.dates import USAGE_DAY_SQL, days_between, parse_day
 from linetally.functions.hours import day_volume
 from linetally.functions.numbers import all_finite
 from linetally.functions.paths import DIRECTION_SQL, direction_of
 from linetally.layout import DL, RECORD_MEASURES, RECORD_SPEEDS, UL, VOLUME_FIELDS, directed_name
-from linetally.operators.columns import with_columns_once
+from linetally.operators.columns import where_once, with_columns_once
 
 RECORD_KEY = ("direction", "service_id", "usage_day")
 
@@ -35,17 +36,24 @@ def with_own_speeds(rows: DataFrame) -> DataFrame:
 
 def unchecked_records(history: DataFrame) -> DataFrame:
     """The history rows whose file name gives a direction, with missing text read as empty."""
-    directed = with_columns_once(history, direction=direction_of("file_name"))
+    rows = with_columns_once(history, direction=direction_of("file_name"), volume_mb=day_volume())
     return (
-        with_own_speeds(directed.where(F.col("direction").isNotNull()))
+        with_own_speeds(rows.where(F.col("direction").isNotNull()))
+        .withColumn("stored_date", F.col("usage_date"))
         .fillna("", ["service_id", "usage_date"])
-        .withColumn("volume_mb", day_volume())
     )
 
 
+def only_valid(records: DataFrame) -> DataFrame:
+    """The records whose measures are all finite. Zero and negative ones are valid too."""
+    # Testing for nulls on its own reaches the scan, and spares later steps their null checks.
+    complete = records.where(" AND ".join(f"{measure} IS NOT NULL" for measure in RECORD_MEASURES))
+    return where_once(complete, all_finite(RECORD_MEASURES))
+
+
 def valid_records(history: DataFrame) -> DataFrame:
-    """The history's valid records. Zero and negative measures are valid, and repeats are kept."""
-    return unchecked_records(history).where(all_finite(RECORD_MEASURES))
+    """The history's valid records, repeats included."""
+    return only_valid(unchecked_records(history))
 
 
 def dated(records: DataFrame) -> DataFrame:
@@ -53,6 +61,16 @@ def dated(records: DataFrame) -> DataFrame:
     return with_columns_once(records, usage_day=parse_day()).where(F.col("usage_day").isNotNull())
 
 
+def dated_between(records: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """The history's records of an inclusive range of days.
+
+    The days' spellings are looked up in the untouched ``stored_date``. Unlike a comparison of
+    parsed days, that test reaches the Parquet scan and lets it skip the other days' row groups.
+    """
+    spellings = [f"{day:%d/%m}/{day.year:04d}" for day in days_between(first_day, last_day)]
+    return records.where(F.col("stored_date").isin(spellings))
+
+
 def named(records: DataFrame) -> DataFrame:
     """The records that say which service they belong to."""
     return records.where(F.col("service_id") != "")
@@ -75,8 +93,9 @@ def latest(columns: Sequence[str]) -> Column:
 
 def current_records(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``columns`` of the latest record of each direction, service and day."""
-    newest = records.groupBy(*RECORD_KEY).agg(latest(columns).alias("latest"))
-    return newest.select(*RECORD_KEY, "latest.*")
+    # This aggregate sorts, which is fastest with the most varied key first.
+    days = records.groupBy("service_id", "usage_day", "direction")
+    return days.agg(latest(columns).alias("latest")).select(*RECORD_KEY, "latest.*")
 
 
 def daily_volumes(records: DataFrame) -> DataFrame:
@@ -87,7 +106,8 @@ def daily_volumes(records: DataFrame) -> DataFrame:
 def for_direction(rows: DataFrame, direction: str) -> DataFrame:
     """One direction's records or summaries, with the direction moved into the speeds' names."""
     chosen = rows.where(F.col("direction") == direction).drop("direction")
-    return chosen.toDF(*(directed_name(column, direction) for column in chosen.columns))
+    speeds = (column for column in chosen.columns if "peak_" in column)
+    return chosen.withColumnsRenamed({speed: directed_name(speed, direction) for speed in speeds})
 
 
 RECORDS_SQL = f"""

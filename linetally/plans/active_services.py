@@ -41,7 +41,9 @@ class ServiceSketches:
         """For each stored day, the different services of the spans of days that end on it."""
         estimates = (
             F.hll_sketch_estimate(
-                F.hll_union_agg("services").over(calendar_window("direction", first=1 - days, last=0))
+                F.hll_union_agg("services").over(
+                    calendar_window("direction", first=1 - days, last=0)
+                )
             ).alias(f"services_{days}d")
             for days in spans
         )

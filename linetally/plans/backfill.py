@@ -5,9 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.functions.dates import dated_between
 from linetally.layout import SUMMARY_SCHEMA
-from linetally.operators.records import RECORDS_SQL
+from linetally.operators.records import RECORDS_SQL, dated_between
 from linetally.operators.summary import SUMMARY_FIGURES_SQL, summarise
 from linetally.sources.tables import read_dated_records
 from linetally.storage.partitions import read_stored, replace_small_partitions
@@ -22,13 +21,15 @@ _SCHEMA = f"direction string, usage_day date, backfilled boolean, {SUMMARY_SCHEM
 
 def store_days(records: DataFrame, table_path: str, backfilled: bool = False) -> None:
     """Write the summary of dated records, replacing the days that they cover and no others."""
-    summary = summarise(records, "direction", "usage_day").withColumn("backfilled", F.lit(backfilled))
+    summary = summarise(records, "direction", "usage_day").withColumn(
+        "backfilled", F.lit(backfilled)
+    )
     replace_small_partitions(summary, table_path, "usage_day")
 
 
 def backfill(records: DataFrame, table_path: str, first_day: date, last_day: date) -> DataFrame:
     """Recompute an inclusive range of days from all records, and return the whole table."""
-    store_days(records.where(dated_between(first_day, last_day)), table_path, backfilled=True)
+    store_days(dated_between(records, first_day, last_day), table_path, backfilled=True)
     return read_stored(records.sparkSession, table_path, _SCHEMA)
 
 
@@ -42,7 +43,9 @@ def summary_backfill(
     """The summary as first published, with a range of days recomputed after late data came."""
     records = read_dated_records(spark, data_dir)
     table_path = scratch_path(spark, "daily-summary")
-    store_days(records.where(F.col("loaded_at") < F.lit(published_on).cast("timestamp_ntz")), table_path)
+    store_days(
+        records.where(F.col("loaded_at") < F.lit(published_on).cast("timestamp_ntz")), table_path
+    )
     return backfill(records, table_path, first_day, last_day)
 
 

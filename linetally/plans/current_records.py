@@ -40,7 +40,7 @@ class CurrentRecords:
 
 
 def current_records_upsert(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
-    """The current records, from the history applied out of order by batches, one of them retried."""
+    """The current records, from the history applied in unordered batches, one of them twice."""
     table = CurrentRecords(spark, scratch_path(spark, "current-records"))
     arrivals = split_into_batches(read_dated_records(spark, data_dir), "record_id", batches)
     for name, records in [*arrivals, arrivals[0]]:

@@ -13,9 +13,9 @@ A delivery's run stamp comes from its due time, each write replaces only its own
 the ledger is written last. A run that stops anywhere is therefore simply started again.
 """
 
-from functools import cached_property
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.functions.dates import run_stamp_of
@@ -35,8 +35,15 @@ from linetally.storage.partitions import (
 )
 from linetally.storage.scratch import broadcast_if_small, materialise, scratch_path
 
+ARCHIVED = "archived"
+FAILED = "failed"
+SKIPPED = "skipped"
+FILE_COUNT = "file_count"
+UNPAIRED = "unpaired"
+QUARANTINED = (FILE_COUNT, UNPAIRED)
+
 _KEPT_LINE = f"run_stamp string, delivery string, file_version string, {SCHEMAS['usage_lines']}"
-OUTPUT_SCHEMAS = {
+_OUTPUT_SCHEMAS = {
     "summaries": (
         f"delivery string, run_stamp string, direction string, usage_date string, {SUMMARY_SCHEMA}"
     ),
@@ -45,106 +52,117 @@ OUTPUT_SCHEMAS = {
 }
 
 
-def read_output(spark: SparkSession, output_root: str, table: str) -> DataFrame:
-    """Read the ``summaries``, ``archive`` or ``quarantine`` of all runs so far."""
-    return read_stored(spark, f"{output_root}/{table}", OUTPUT_SCHEMAS[table])
-
-
-def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
-    """The file versions that runs have handled so far."""
-    return read_stored(spark, ledger_path, SCHEMAS["file_ledger"])
-
-
 class DeliveryRun:
     """The steps of one run. A file that lands after the run is created waits for the next."""
 
     def __init__(self, area: LandingArea, ledger_path: str, output_root: str):
-        self.area = area
-        self.ledger_path = ledger_path
-        self.output_root = output_root
-        self._files = materialise(_settle_files(area, read_ledger(area.spark, ledger_path)))
-        self.paired_files = self._files.where(F.col("reason").isNull())
-        self.wrong_files = self._files.where(F.col("reason").isNotNull())
+        self._area = area
+        self._ledger_path = ledger_path
+        self._output_root = output_root
+        self._pending = materialise(_settle_files(area, read_ledger(area.spark, ledger_path)))
 
     def complete(self) -> None:
-        """Take all steps, in the order that makes a restart safe."""
-        self.publish_summaries(UL)
-        self.publish_summaries(DL)
-        self.archive()
-        self.quarantine()
-        self.enter_in_ledger(self.sound_files.unionByName(self.wrong_files))
-
-    @cached_property
-    def sound_files(self) -> DataFrame:
-        """The files of the paired deliveries in which neither file has an invalid line."""
-        failures = self._checked[UL].failures.unionByName(self._checked[DL].failures)
-        failed = self.paired_files.join(failures, "file_path", "left_semi")
-        return materialise(self.paired_files.join(failed, "delivery", "left_anti"))
+        """Take all steps that have work to do, in the order that makes a restart safe."""
+        if self._stamps_with(ARCHIVED):
+            self.publish_summaries(UL)
+            self.publish_summaries(DL)
+            self.archive()
+        if self._stamps_with(*QUARANTINED):
+            self.quarantine()
+        if self._stamps_with(ARCHIVED, *QUARANTINED):
+            self.enter_in_ledger(ARCHIVED, *QUARANTINED)
 
     def publish_summaries(self, direction: str) -> None:
         """Write one direction's summaries. Nothing is published of a delivery that failed."""
-        files = self.sound_files.select("file_path", "run_stamp", "delivery")
-        summaries = self._checked[direction].summaries.join(files, "file_path").drop("file_path")
-        path = f"{self.output_root}/summaries"
-        replace_small_partitions(summaries, path, "run_stamp", "delivery", "direction")
+        path = f"{self._output_root}/summaries"
+        folders = ("run_stamp", "delivery", "direction")
+        replace_small_partitions(self._summaries(direction), path, *folders)
 
     def archive(self) -> None:
         """Keep the ``.csv`` files of the deliveries for which both summaries succeeded."""
-        self._keep(self.sound_files, "archive")
+        self._keep(self._files_with(ARCHIVED), "archive")
 
     def quarantine(self) -> None:
         """Set the ``.csv`` files of the wrong deliveries aside, whole and with the reason."""
-        self._keep(self.wrong_files, "quarantine", "reason")
+        files = self._files_with(*QUARANTINED).withColumnRenamed("outcome", "reason")
+        self._keep(files, "quarantine", "reason")
 
-    def enter_in_ledger(self, files: DataFrame) -> None:
-        """Mark files as handled. A delivery's entries share a file, so they appear together."""
-        entries = files.repartition("delivery").select(*FILE_VERSION, "run_stamp")
-        if not files.isEmpty():
-            entries.write.mode("append").parquet(self.ledger_path)
+    def enter_in_ledger(self, *outcomes: str) -> None:
+        """Mark files of any name as handled. A delivery's entries are written as one."""
+        entries = self._files_with(*outcomes).repartition("delivery")
+        entries.select(*FILE_VERSION, "run_stamp").write.mode("append").parquet(self._ledger_path)
 
     def report(self) -> DataFrame:
         """What became of each expected delivery. ``lines_kept`` is counted in what was stored."""
-        files = self._files.join(
-            self.sound_files.select("file_path", F.lit("archived").alias("verdict")),
-            "file_path",
-            "left",
-        )
-        outcomes = files.groupBy("delivery").agg(
-            F.count("*").alias("pending_files"),
-            F.max(F.coalesce("reason", "verdict", F.lit("failed"))).alias("outcome"),
-        )
-        stamps = [stamp for (stamp,) in self._files.select("run_stamp").distinct().collect()]
-        kept = self._stored("archive", stamps).unionByName(self._stored("quarantine", stamps))
-        summaries = self._checked[UL].summaries.unionByName(self._checked[DL].summaries)
-        return (
-            self.area.deliveries.select("delivery", run_stamp_of("due_at").alias("run_stamp"))
-            .join(outcomes, "delivery", "left")
-            .join(_rows_per_delivery(summaries, self.sound_files, "file_path", "summary_rows"), "delivery", "left")
-            .join(_rows_per_delivery(kept, self._files, "file_version", "lines_kept"), "delivery", "left")
-            .fillna({"pending_files": 0, "outcome": "skipped", "summary_rows": 0, "lines_kept": 0})
+        count = F.count("*")
+        summaries = self._summaries(UL).unionByName(self._summaries(DL))
+        kept = self._kept("archive", ARCHIVED).unionByName(self._kept("quarantine", *QUARANTINED))
+        figures = (
+            self._judged.groupBy("delivery").agg(
+                count.alias("pending_files"), F.max("outcome").alias("outcome")
+            ),
+            summaries.groupBy("delivery").agg(count.alias("summary_rows")),
+            kept.groupBy("delivery").agg(count.alias("lines_kept")),
         )
+        report = self._area.deliveries.select("delivery", run_stamp_of("due_at").alias("run_stamp"))
+        for figure in figures:
+            report = report.join(figure, "delivery", "left")
+        return report.fillna(SKIPPED, "outcome").fillna(0)
 
     @cached_property
     def _checked(self) -> dict[str, StrictSummary]:
         """The paired upload files validated and summarised, then the download files."""
         checked = {}
+        paired = self._pending.where(F.col("outcome").isNull())
         for direction in (UL, DL):
-            files = self.paired_files.where(direction_of("file_path") == direction)
+            files = paired.where(direction_of("file_path") == direction)
             checked[direction] = summarise_strictly(data_lines(self._lines_of(files)))
         return checked
 
+    @cached_property
+    def _judged(self) -> DataFrame:
+        """The pending files, now that validation has also given the paired ones an outcome."""
+        unreadable = self._pending.where(~self._area.can_read("file_path"))
+        bad_files = (unreadable, self._checked[UL].failures, self._checked[DL].failures)
+        bad_paths = reduce(DataFrame.union, (files.select("file_path") for files in bad_files))
+        failed = self._pending.join(bad_paths, "file_path", "left_semi")
+        verdicts = failed.select("delivery", F.lit(FAILED).alias("verdict")).distinct()
+        return materialise(
+            self._pending.join(verdicts, "delivery", "left")
+            .withColumn("outcome", F.coalesce("outcome", "verdict", F.lit(ARCHIVED)))
+            .drop("verdict")
+        )
+
+    @cached_property
+    def _stamps(self) -> list[Row]:
+        return self._judged.select("run_stamp", "outcome").distinct().collect()
+
+    def _stamps_with(self, *outcomes: str) -> set[str]:
+        return {stamp for stamp, outcome in self._stamps if outcome in outcomes}
+
+    def _files_with(self, *outcomes: str) -> DataFrame:
+        """Quarantine is decided from the listing, so asking for that alone validates nothing."""
+        files = self._pending if set(outcomes) <= set(QUARANTINED) else self._judged
+        return files.where(F.col("outcome").isin(*outcomes))
+
     def _lines_of(self, files: DataFrame, *columns: str) -> DataFrame:
-        wanted = broadcast_if_small(files.select("file_path", *columns))
-        return self.area.lines_covering(files).join(wanted, "file_path")
+        wanted = broadcast_if_small(files).select("file_path", *columns)
+        return self._area.lines_covering(files).join(wanted, "file_path")
+
+    def _summaries(self, direction: str) -> DataFrame:
+        files = self._files_with(ARCHIVED).select("file_path", "run_stamp", "delivery")
+        return self._checked[direction].summaries.join(files, "file_path").drop("file_path")
 
     def _keep(self, files: DataFrame, table: str, *columns: str) -> None:
-        partition = ("run_stamp", "file_version")
-        lines = self._lines_of(files.where(is_csv("file_path")), *partition, "delivery", *columns)
-        replace_partitions(lines, f"{self.output_root}/{table}", *partition)
+        folders = ("run_stamp", "file_version")
+        lines = self._lines_of(files.where(is_csv("file_path")), *folders, "delivery", *columns)
+        replace_partitions(lines, f"{self._output_root}/{table}", *folders)
 
-    def _stored(self, table: str, stamps: list[str]) -> DataFrame:
-        schema = "line_no bigint, run_stamp string, file_version string"
-        return read_partitions(self.area.spark, f"{self.output_root}/{table}", schema, "run_stamp", stamps)
+    def _kept(self, table: str, *outcomes: str) -> DataFrame:
+        path, stamps = f"{self._output_root}/{table}", self._stamps_with(*outcomes)
+        stored = read_partitions(self._area.spark, path, _KEPT_LINE, "run_stamp", stamps)
+        files = broadcast_if_small(self._files_with(*outcomes))
+        return stored.join(files, "file_version", "left_semi")
 
 
 def run_deliveries(area: LandingArea, ledger_path: str, output_root: str) -> DataFrame:
@@ -159,8 +177,20 @@ def run_deliveries(area: LandingArea, ledger_path: str, output_root: str) -> Dat
     return run.report()
 
 
+def read_output(spark: SparkSession, output_root: str, table: str) -> DataFrame:
+    """Read the ``summaries``, ``archive`` or ``quarantine`` of all runs so far."""
+    rows = read_stored(spark, f"{output_root}/{table}", _OUTPUT_SCHEMAS[table])
+    # The landing folder itself is the delivery "", which a partition folder turns into null.
+    return rows.fillna("", "delivery")
+
+
+def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
+    """The file versions that runs have handled so far."""
+    return read_stored(spark, ledger_path, SCHEMAS["file_ledger"])
+
+
 def rehearsal(spark: SparkSession, data_dir: str) -> tuple[LandingArea, str, str]:
-    """A run's arguments for the captured landing area, with its ledger and output in scratch."""
+    """The captured landing area, a scratch copy of its ledger, and an output root in scratch."""
     ledger_path = scratch_path(spark, "ledger")
     read_table(spark, data_dir, "file_ledger").write.parquet(ledger_path)
     return CapturedLandingArea(spark, data_dir), ledger_path, scratch_path(spark, "deliveries")
@@ -182,36 +212,34 @@ def delivery_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archived_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw lines of every delivery that was summarised successfully, from the archive."""
-    run = DeliveryRun(*rehearsal(spark, data_dir))
-    run.archive()
-    archive = read_output(spark, run.output_root, "archive")
-    return archive.select("run_stamp", "file_path", "line_text")
+    area, ledger_path, output_root = rehearsal(spark, data_dir)
+    DeliveryRun(area, ledger_path, output_root).archive()
+    return read_output(spark, output_root, "archive").select("run_stamp", "file_path", "line_text")
 
 
 def quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw lines of incomplete, oversized or unpaired deliveries, from the quarantine."""
-    run = DeliveryRun(*rehearsal(spark, data_dir))
+    area, ledger_path, output_root = rehearsal(spark, data_dir)
+    run = DeliveryRun(area, ledger_path, output_root)
     run.quarantine()
-    run.enter_in_ledger(run.wrong_files)
-    quarantine = read_output(spark, run.output_root, "quarantine")
+    run.enter_in_ledger(*QUARANTINED)
+    quarantine = read_output(spark, output_root, "quarantine")
     return quarantine.select("run_stamp", "file_path", "reason", "line_text")
 
 
 def _settle_files(area: LandingArea, ledger: DataFrame) -> DataFrame:
-    """The pending files of expected deliveries; with a ``reason`` if the delivery is wrong."""
+    """The pending files of expected deliveries. Those of paired ones have no ``outcome`` yet."""
     files = pending(area.list_files(), ledger)
-    reason = F.when(F.col("decision") != "process", "file_count").when(~F.col("is_paired"), "unpaired")
-    version = F.sha2(F.concat_ws("|", *FILE_VERSION), 224)
+    outcome = F.when(F.col("decision") != "process", FILE_COUNT).when(~F.col("is_paired"), UNPAIRED)
     return files.join(gate(area.deliveries, files), "delivery").select(
-        *FILE_VERSION, version.alias("file_version"), "delivery", "run_stamp", reason.alias("reason")
+        *FILE_VERSION,
+        F.sha2(F.concat_ws("|", *FILE_VERSION), 224).alias("file_version"),
+        "delivery",
+        "run_stamp",
+        outcome.alias("outcome"),
     )
 
 
-def _rows_per_delivery(rows: DataFrame, files: DataFrame, file_key: str, name: str) -> DataFrame:
-    counts = rows.groupBy(file_key).count().join(files, file_key)
-    return counts.groupBy("delivery").agg(F.sum("count").alias(name))
-
-
 OUTCOMES_SQL = f"""{GATE_SQL}, {LINES_SQL},
 outcomes AS (
     SELECT delivery, run_stamp, pending_files,

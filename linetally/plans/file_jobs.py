@@ -7,7 +7,6 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from linetally.functions.dates import run_stamp_at
-from linetally.functions.paths import direction_of
 from linetally.operators.line_summaries import (
     LenientSummary,
     StrictSummary,
@@ -35,8 +34,7 @@ def summarise_files(
     failures, and nothing of it is published. With ``direction``, the other direction's files are
     not opened.
     """
-    only = None if direction is None else F.coalesce(direction_of("file_path") == direction, F.lit(True))
-    result = summarise_strictly(read_csv_lines(spark, input_path, only))
+    result = summarise_strictly(read_csv_lines(spark, input_path, direction))
     write_summary_text(result.summaries, output_path, run_stamp_at(run_time), "file_path")
     for failure in result.failures.toLocalIterator():
         _log.error("%s failed: %s in %d line(s)", *failure)

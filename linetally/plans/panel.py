@@ -33,6 +33,8 @@ def draw_panel(records: DataFrame, panel_path: str, share: float = PANEL_SHARE)
     return services.fillna(0.0, ["dl_mb", "ul_mb"])
 
 
-def service_panel_sample(spark: SparkSession, data_dir: str, share: float = PANEL_SHARE) -> DataFrame:
+def service_panel_sample(
+    spark: SparkSession, data_dir: str, share: float = PANEL_SHARE
+) -> DataFrame:
     """A stable tenth of the services, stored with their complete histories."""
     return draw_panel(read_valid_records(spark, data_dir), scratch_path(spark, "panel"), share)

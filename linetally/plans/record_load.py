@@ -2,8 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linetally.layout import RECORD_MEASURES
-from linetally.operators.lines import LINES_SQL, accepted, check_lines, csv_data_lines, rejected
+from linetally.functions.paths import direction_of
+from linetally.layout import DL, RECORD_MEASURES, UL, VOLUME_FIELDS
+from linetally.operators.lines import (
+    LINES_SQL,
+    accepted,
+    check_lines,
+    csv_data_lines,
+    rejected,
+    with_bad_field,
+)
+from linetally.operators.records import for_direction
 from linetally.sources.tables import read_table
 from linetally.storage.partitions import create_table
 from linetally.storage.scratch import scratch_path
@@ -17,9 +26,16 @@ def load_records(data_lines: DataFrame, output_path: str) -> DataFrame:
     return create_table(records, output_path, "direction")
 
 
+def direction_records(data_lines: DataFrame, direction: str) -> DataFrame:
+    """The valid lines of one direction's files as its 28 fields, under their feed names."""
+    own_lines = data_lines.where(direction_of("file_path") == direction)
+    records = accepted(check_lines(own_lines)).selectExpr(*RECORD_COLUMNS)
+    return for_direction(records.drop("file_path"), direction)
+
+
 def list_rejects(data_lines: DataFrame, output_path: str) -> DataFrame:
     """Write every invalid line, with its file and the reason, as a new table."""
-    return create_table(rejected(check_lines(data_lines)), output_path)
+    return create_table(with_bad_field(rejected(check_lines(data_lines))), output_path)
 
 
 def usage_records_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +44,16 @@ def usage_records_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_records(lines, scratch_path(spark, "records"))
 
 
+def dl_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid lines of the landed download files, as typed 28-field download records."""
+    return direction_records(csv_data_lines(read_table(spark, data_dir, "usage_lines")), DL)
+
+
+def ul_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid lines of the landed upload files, as typed 28-field upload records."""
+    return direction_records(csv_data_lines(read_table(spark, data_dir, "usage_lines")), UL)
+
+
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed line that would fail the daily job, so that its sender can repair it."""
     lines = csv_data_lines(read_table(spark, data_dir, "usage_lines"))
@@ -39,6 +65,20 @@ WITH {LINES_SQL}
 SELECT {", ".join(RECORD_COLUMNS)} FROM csv_lines WHERE is_valid
 """
 
+DL_RECORDS_SQL = f"""
+WITH {LINES_SQL}
+SELECT service_id, usage_date, peak_dl_kbps, offpeak_dl_kbps, {", ".join(VOLUME_FIELDS)}
+FROM csv_lines
+WHERE is_valid AND direction = 'DL'
+"""
+
+UL_RECORDS_SQL = f"""
+WITH {LINES_SQL}
+SELECT service_id, usage_date, peak_ul_kbps, offpeak_ul_kbps, {", ".join(VOLUME_FIELDS)}
+FROM csv_lines
+WHERE is_valid AND direction = 'UL'
+"""
+
 REJECTED_LINES_SQL = f"""
 WITH {LINES_SQL}
 SELECT file_path, line_text,

@@ -35,9 +35,9 @@ def replay_quarantine(quarantine: DataFrame, output_path: str) -> DataFrame:
 
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summaries recovered from the quarantine, with shards added up and copies counted once."""
-    run = DeliveryRun(*rehearsal(spark, data_dir))
-    run.quarantine()
-    quarantine = read_output(spark, run.output_root, "quarantine")
+    area, ledger_path, output_root = rehearsal(spark, data_dir)
+    DeliveryRun(area, ledger_path, output_root).quarantine()
+    quarantine = read_output(spark, output_root, "quarantine")
     return replay_quarantine(quarantine, scratch_path(spark, "recovered"))
 
 

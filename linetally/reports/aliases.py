@@ -42,7 +42,9 @@ def link_equal_readings(records: DataFrame) -> DataFrame:
 
 def group_aliases(records: DataFrame) -> DataFrame:
     """Every linked id with its group, however long the chain of links between two members."""
-    return connected_components(link_equal_readings(records)).withColumnRenamed("node", "service_id")
+    return connected_components(link_equal_readings(records)).withColumnRenamed(
+        "node", "service_id"
+    )
 
 
 def service_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,11 +63,10 @@ def _shared(readings: DataFrame, keys: list[str]) -> DataFrame:
 SERVICE_ALIAS_GROUPS_SQL = f"""
 WITH RECURSIVE {RECORDS_SQL},
 readings AS (
-    SELECT service_id,
-           min(service_id) OVER (PARTITION BY direction, usage_day, peak_kbps, offpeak_kbps, volumes)
-               AS least_id
+    SELECT service_id, min(service_id) OVER same AS least_id
     FROM named
     WHERE len([v FOR v IN volumes IF v > 0]) >= 12
+    WINDOW same AS (PARTITION BY direction, usage_day, peak_kbps, offpeak_kbps, volumes)
     QUALIFY service_id <> least_id
 ),
 links(node, neighbour) AS (

@@ -65,7 +65,9 @@ def busy_hour_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _BUSY_HOURS_SQL = """
-hours AS (SELECT direction, usage_day, hour_of_day, sum(mb) AS total FROM record_hours GROUP BY ALL),
+hours AS (
+    SELECT direction, usage_day, hour_of_day, sum(mb) AS total FROM record_hours GROUP BY ALL
+),
 busy_hours AS (
     SELECT direction, usage_day,
            first(hour_of_day ORDER BY round(total, 2) DESC, hour_of_day) AS busy_hour,

@@ -5,11 +5,11 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linetally.functions.dates import DAYS_PER_WEEK, calendar_window, dated_between
+from linetally.functions.dates import DAYS_PER_WEEK, calendar_window
 from linetally.functions.numbers import finite_or_null
 from linetally.functions.paths import direction_of
 from linetally.layout import DIRECTIONS, MEASURE_FIELDS
-from linetally.operators.records import RECORDS_SQL
+from linetally.operators.records import RECORDS_SQL, dated_between
 from linetally.sources.tables import read_dated_records, read_table
 
 CALENDAR_FIRST_DAY = date(2023, 11, 27)
@@ -57,7 +57,7 @@ def profile_measures(history: DataFrame) -> DataFrame:
 def lay_against_calendar(records: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """Judge every day of a range, in both directions, by the median count of the week before."""
     counts = (
-        records.where(dated_between(first_day - timedelta(DAYS_PER_WEEK), last_day))
+        dated_between(records, first_day - timedelta(DAYS_PER_WEEK), last_day)
         .groupBy("direction", "usage_day")
         .agg(F.count("*").alias("records"))
     )

@@ -67,7 +67,9 @@ def find_copies(lines: DataFrame, line_hash: Column | None = None) -> DataFrame:
             break
     files = reduce(DataFrame.unionByName, confirmed)
     groups = files.groupBy("first_path").agg(F.count("*").alias("copies")).where("copies > 1")
-    return files.join(groups, "first_path").select("file_path", "first_path", "copies", "data_lines")
+    return files.join(groups, "first_path").select(
+        "file_path", "first_path", "copies", "data_lines"
+    )
 
 
 def file_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +85,9 @@ def duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def _suspects(files: DataFrame) -> DataFrame:
     """The files that share line count and checksum with another, and the first of their kind."""
     kind = ["data_lines", "checksum"]
-    kinds = files.groupBy(*kind).agg(F.min("file_path").alias("first_path"), F.count("*").alias("n"))
+    kinds = files.groupBy(*kind).agg(
+        F.min("file_path").alias("first_path"), F.count("*").alias("n")
+    )
     return files.join(kinds.where("n > 1").drop("n"), kind)
 
 
@@ -119,7 +123,9 @@ GROUP BY file_path
 
 DUPLICATE_FILES_SQL = f"""
 WITH {LINES_SQL},
-files AS (SELECT file_path, list(line_text ORDER BY line_text) AS content FROM data_lines GROUP BY 1)
+files AS (
+    SELECT file_path, list(line_text ORDER BY line_text) AS content FROM data_lines GROUP BY ALL
+)
 SELECT file_path, min(file_path) OVER same AS first_path, count(*) OVER same AS copies,
        len(content) AS data_lines
 FROM files

@@ -123,7 +123,8 @@ TRAFFIC_CONCENTRATION_SQL = f"""
 WITH {RECORDS_SQL},
 services AS (SELECT direction, month_start, service_id, sum(volume) AS mb FROM named GROUP BY ALL),
 placed AS (
-    SELECT *, count(*) OVER m AS n, row_number() OVER (m ORDER BY round(mb, 2) DESC, service_id) AS r
+    SELECT *, count(*) OVER m AS n,
+           row_number() OVER (m ORDER BY round(mb, 2) DESC, service_id) AS r
     FROM services
     WINDOW m AS (PARTITION BY direction, month_start)
 ),

@@ -8,7 +8,7 @@ from linetally.functions.hours import for_each_hour, hour_mask, row_per_hour
 from linetally.functions.numbers import mbit_per_second, ratio
 from linetally.layout import HOURS
 from linetally.operators.hourly import hour_totals
-from linetally.operators.records import RECORD_KEY, RECORDS_SQL
+from linetally.operators.records import RECORD_KEY, RECORDS_SQL, named
 from linetally.sources.tables import read_dated_records
 
 COMPARED_WEEKS = 4
@@ -24,23 +24,29 @@ PERCENTILE_ACCURACY = 1000
 def load_series(records: DataFrame) -> DataFrame:
     """Each hour's volume and mean load, and the exact number of named services that moved data.
 
-    A service's active hours travel as one bit mask, so records are never repeated per hour.
+    Only a bit mask of its active hours is shuffled for each service and day. The volumes, which
+    need no row per service, are summed apart from that.
     """
-    active_hours = F.when(F.col("service_id") != "", hour_mask("{} > 0")).otherwise(0)
-    services = records.groupBy(*RECORD_KEY).agg(
-        F.bit_or(active_hours).alias("active_hours"), *for_each_hour("sum({})")
-    )
-    active_counts = ", ".join(f"sum(getbit(active_hours, {hour}))" for hour in HOURS)
-    days = services.groupBy("direction", "usage_day").agg(
-        F.expr(f"array({active_counts}) AS active_counts"), *for_each_hour("sum({})")
+    day = ["direction", "usage_day"]
+    counts = ", ".join(f"sum(getbit(active_hours, {hour}))" for hour in HOURS)
+    active = (
+        named(records)
+        .groupBy(*RECORD_KEY)
+        .agg(F.bit_or(hour_mask("{} > 0")).alias("active_hours"))
+        .groupBy(*day)
+        .agg(F.expr(f"array({counts}) AS active_counts"))
     )
     hour = F.col("hour_of_day")
-    return days.select("*", row_per_hour("volume_mb")).select(
-        "direction",
-        hour_start(F.col("usage_day"), hour).alias("hour_start"),
-        "volume_mb",
-        mbit_per_second(F.col("volume_mb")).alias("mean_mbit_s"),
-        F.get("active_counts", hour).alias("active_services"),
+    return (
+        hour_totals(records)
+        .join(active, day, "left")
+        .select(
+            "direction",
+            hour_start(F.col("usage_day"), hour).alias("hour_start"),
+            "volume_mb",
+            mbit_per_second(F.col("volume_mb")).alias("mean_mbit_s"),
+            F.coalesce(F.get("active_counts", hour), F.lit(0)).alias("active_services"),
+        )
     )
 
 
@@ -141,7 +147,9 @@ GROUP BY ALL
 
 HOURLY_TRAFFIC_ANOMALIES_SQL = f"""
 WITH {RECORDS_SQL},
-hours AS (SELECT direction, usage_day, hour_of_day, avg(mb) AS mean_mb FROM record_hours GROUP BY ALL),
+hours AS (
+    SELECT direction, usage_day, hour_of_day, avg(mb) AS mean_mb FROM record_hours GROUP BY ALL
+),
 judged AS (
     SELECT h.direction, h.usage_day, h.hour_of_day, h.mean_mb, median(e.mean_mb) AS usual_mb
     FROM hours h JOIN hours e USING (direction, hour_of_day)

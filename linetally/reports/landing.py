@@ -76,9 +76,11 @@ FROM pending
 DELIVERY_GATE_SQL = f"""
 WITH {GATE_SQL}
 SELECT delivery, pending_files,
-       CASE pending_files WHEN 0 THEN 'skip' WHEN 2 THEN 'process' ELSE 'quarantine' END AS decision,
+       CASE pending_files WHEN 0 THEN 'skip' WHEN 2 THEN 'process' ELSE 'quarantine' END
+           AS decision,
        max(file_path) FILTER (contains(file_name, 'UL')) AS ul_file,
-       max(file_path) FILTER (contains(file_name, 'DL') AND NOT contains(file_name, 'UL')) AS dl_file,
+       max(file_path) FILTER (contains(file_name, 'DL') AND NOT contains(file_name, 'UL'))
+           AS dl_file,
        is_paired
 FROM gated LEFT JOIN pending USING (delivery)
 GROUP BY ALL

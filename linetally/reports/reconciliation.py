@@ -85,7 +85,8 @@ counted AS (
     FROM valid
 )
 SELECT direction, usage_date, count(*) AS total_customers, count(*) - count(id) AS unnamed_records,
-       count(DISTINCT id) AS distinct_services, count(DISTINCT id) FILTER (n > 1) AS repeated_services,
+       count(DISTINCT id) AS distinct_services,
+       count(DISTINCT id) FILTER (n > 1) AS repeated_services,
        max(n) AS most_records, count(id) - count(DISTINCT id) AS surplus_records
 FROM counted
 GROUP BY ALL

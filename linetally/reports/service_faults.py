@@ -4,7 +4,7 @@ Each report first reduces a service's records to one row per day, so its windows
 the calendar even for the service on which unattributed traffic is booked.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.functions.dates import calendar_window, hour_start
@@ -21,6 +21,7 @@ from linetally.operators.records import (
     without_negative_zeros,
 )
 from linetally.sources.tables import read_dated_records
+from linetally.storage.scratch import broadcast_if_small, materialise
 
 MIN_STUCK_DAYS = 3
 MIN_SLOW_DAYS = 3
@@ -35,12 +36,19 @@ _METER = ("direction", "service_id")
 
 
 def find_stuck_counters(records: DataFrame, min_days: int = MIN_STUCK_DAYS) -> DataFrame:
-    """Runs of consecutive days whose latest records hold the same 24 volumes, not all zero."""
+    """Runs of consecutive days whose latest records hold the same 24 volumes, not all zero.
+
+    The runs are first sought among hashes of the volumes, which shuffles a fraction of the bytes.
+    Only the days found that way are then compared by their values.
+    """
     readings = without_negative_zeros(named(records), VOLUME_FIELDS)
-    days = current_records(readings.withColumn("volumes", hourly_volumes()), ["volumes", "volume_mb"])
-    moving = days.where((F.array_min("volumes") != 0) | (F.array_max("volumes") != 0))
-    runs = consecutive_days(moving, [*_METER, "volumes"], F.max("volume_mb").alias("daily_mb"))
-    return runs.where(F.col("days") >= min_days).drop("volumes")
+    by_hash = _runs_of_equal(readings, F.xxhash64(hourly_volumes()), min_days)
+    suspect_days = materialise(
+        by_hash.select(*_METER, F.explode(F.sequence("first_day", "last_day")).alias("usage_day"))
+    )
+    suspects = readings.join(broadcast_if_small(suspect_days), list(RECORD_KEY), "left_semi")
+    runs = _runs_of_equal(suspects, hourly_volumes(), min_days)
+    return runs.where(F.exists("reading", lambda volume: volume != 0)).drop("reading")
 
 
 def find_slowdowns(records: DataFrame, min_days: int = MIN_SLOW_DAYS) -> DataFrame:
@@ -131,6 +139,12 @@ def service_usage_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_usage_spikes(read_dated_records(spark, data_dir))
 
 
+def _runs_of_equal(records: DataFrame, reading: Column, min_days: int) -> DataFrame:
+    days = current_records(records.withColumn("reading", reading), ["reading", "volume_mb"])
+    runs = consecutive_days(days, [*_METER, "reading"], F.max("volume_mb").alias("daily_mb"))
+    return runs.where(F.col("days") >= min_days)
+
+
 STUCK_COUNTER_RUNS_SQL = f"""
 WITH {RECORDS_SQL},
 days AS (
@@ -139,7 +153,8 @@ days AS (
                                    ORDER BY loaded_at DESC, record_id DESC)
 ),
 marked AS (
-    SELECT *, if(lag(usage_day) OVER s = usage_day - 1 AND lag(volumes) OVER s = volumes, 0, 1) AS opens
+    SELECT *,
+           if(lag(usage_day) OVER s = usage_day - 1 AND lag(volumes) OVER s = volumes, 0, 1) AS opens
     FROM days
     WINDOW s AS (PARTITION BY direction, service_id ORDER BY usage_day)
 ),

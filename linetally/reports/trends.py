@@ -7,6 +7,7 @@ from linetally.functions.dates import DAYS_PER_WEEK, calendar_window, month_star
 from linetally.functions.numbers import ratio
 from linetally.operators.records import RECORDS_SQL, named
 from linetally.sources.tables import read_dated_records
+from linetally.storage.scratch import materialise
 
 
 def traffic_trend(records: DataFrame) -> DataFrame:
@@ -26,10 +27,10 @@ def traffic_trend(records: DataFrame) -> DataFrame:
 
 
 def service_movement(records: DataFrame) -> DataFrame:
-    """Each week's active services as new, kept or returned, and those lost since the week before."""
+    """Each week's active services as new, kept or returned, and those lost since the last."""
     last_active = F.lag("week_start").over(Window.partitionBy("service_id").orderBy("week_start"))
     days_away = F.col("days_away")
-    weeks = (
+    weeks = materialise(
         named(records)
         .select("service_id", week_start())
         .distinct()
@@ -42,11 +43,14 @@ def service_movement(records: DataFrame) -> DataFrame:
             F.count_if(days_away > DAYS_PER_WEEK).alias("returned_services"),
         )
     )
-    # By now there is one row per calendar week, so this window needs no partitioning.
-    by_week = Window.orderBy(F.unix_date("week_start"))
-    week_before = by_week.rangeBetween(-DAYS_PER_WEEK, -DAYS_PER_WEEK)
-    active_before = F.coalesce(F.max("active_services").over(week_before), F.lit(0))
-    return weeks.withColumn("lost_services", active_before - F.col("kept_services"))
+    week_before = weeks.select(
+        F.date_add("week_start", DAYS_PER_WEEK).alias("week_start"),
+        F.col("active_services").alias("active_before"),
+    )
+    lost = F.coalesce("active_before", F.lit(0)) - F.col("kept_services")
+    return weeks.join(week_before, "week_start", "left").select(
+        *weeks.columns, lost.alias("lost_services")
+    )
 
 
 def rolling_traffic_trend(spark: SparkSession, data_dir: str) -> DataFrame:

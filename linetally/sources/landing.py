@@ -1,17 +1,17 @@
 """The landing area, in which each site leaves an upload and a download file a day."""
 
-import re
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.functions.dates import days_between
+from linetally.functions.paths import base_name
 from linetally.sources.tables import SCHEMAS, read_table
 from linetally.sources.usage_files import logical_path, read_lines
-from linetally.storage.filesystem import Location
+from linetally.storage.filesystem import Location, escape_glob
 from linetally.storage.partitions import small_table
 
 POLL_TIME = time(11, 15)
@@ -34,6 +34,10 @@ class LandingArea(ABC):
     def lines_covering(self, files: DataFrame) -> DataFrame:
         """The lines of at least the files that ``files.file_path`` names."""
 
+    def can_read(self, path: str) -> Column:
+        """Whether the lines of the file in a column of paths can be had."""
+        return F.lit(True)
+
 
 class LandingFolder(LandingArea):
     """A landing area on a file system. A delivery is a folder, named relative to ``root``."""
@@ -43,24 +47,33 @@ class LandingFolder(LandingArea):
         self._root = root
 
     def list_files(self) -> DataFrame:
-        entries = [
-            (file.path, file.size_bytes, _EPOCH + timedelta(milliseconds=file.modified_millis))
-            for file in Location(self.spark, self._root).files()
-        ]
+        delivery = F.regexp_replace("file_path", r"/?[^/]*\z", "").alias("delivery")
         return (
-            small_table(self.spark, entries, "path string, size bigint, time timestamp_ntz")
-            .withColumn("file_path", logical_path(F.col("path")))
-            .groupBy("file_path", F.regexp_replace("file_path", r"/?[^/]*\z", "").alias("delivery"))
+            self._list_objects()
+            .groupBy("file_path", delivery)
             .agg(F.sum("size").alias("size_bytes"), F.max("time").alias("modified_at"))
         )
 
     def lines_covering(self, files: DataFrame) -> DataFrame:
         """Open just these files. Their names are collected, since Spark plans a scan from them."""
-        paths = [f"{self._root}/{path}" for (path,) in files.select("file_path").collect()]
-        if not paths:
+        objects = self._list_objects().join(files, "file_path", "left_semi")
+        names = objects.where(self.can_read("path")).select("path").collect()
+        if not names:
             return small_table(self.spark, [], SCHEMAS["usage_lines"])
-        literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
-        return read_lines(self.spark, literal_paths, self._root)
+        paths = [escape_glob(f"{self._root}/{path}") for (path,) in names]
+        return read_lines(self.spark, paths, self._root)
+
+    def can_read(self, path: str) -> Column:
+        """Spark silently skips hidden files, which must not pass for empty ones."""
+        return ~base_name(path).rlike("^[_.]")
+
+    def _list_objects(self) -> DataFrame:
+        objects = [
+            (file.path, file.size_bytes, _EPOCH + timedelta(milliseconds=file.modified_millis))
+            for file in Location(self.spark, self._root).files()
+        ]
+        listing = small_table(self.spark, objects, "path string, size bigint, time timestamp_ntz")
+        return listing.withColumn("file_path", logical_path(F.col("path")))
 
 
 class CapturedLandingArea(LandingArea):

@@ -17,7 +17,7 @@ from linetally.functions.literals import (
 )
 from linetally.layout import DL, SUMMARY_FIGURES, SUMMARY_MEASURES, UL, directed_name
 from linetally.operators.columns import with_columns_once
-from linetally.storage.partitions import replace_small_partitions
+from linetally.storage.partitions import replace_small_partitions, small_table
 
 _LINE = rf"^\{{'USAGE_DATE': ({STRING_LITERAL_PATTERN}), (.*)\}}$"
 
@@ -65,10 +65,11 @@ def write_summary_text(summaries: DataFrame, path: str, run_stamp: str, *sources
 
 
 def read_summary_text(spark: SparkSession, path: str, *sources: str) -> DataFrame:
-    """Read what ``write_summary_text`` published: each line, its folders' values and its figures."""
+    """Read what ``write_summary_text`` published: each line with its folders and figures."""
     folders = ("run_stamp", "direction", *sources)
     schema = ", ".join(f"{column} string" for column in ("line_text", *folders))
-    return parse_summaries(spark.read.schema(schema).text(path))
+    lines = spark.read.schema(schema).text(path)
+    return parse_summaries(lines if lines.inputFiles() else small_table(spark, [], schema))
 
 
 def _figure_keys() -> Column:

@@ -21,10 +21,24 @@ SCHEMAS = {
     ),
 }
 
+# By default a stream ignores any file whose time lies a week before that of the newest it has seen.
+STREAM_OPTIONS = {"maxFileAge": "36500d", "maxBytesPerTrigger": str(2**40)}
+
+
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies. It may be a single file or a folder of files."""
+    return f"{data_dir}/{name}.parquet"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the tables by its fixed schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def stream_table(spark: SparkSession, folder: str, name: str, file_glob: str = "*") -> DataFrame:
+    """Stream the Parquet files that arrive in a folder, by the schema of one of the tables."""
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**STREAM_OPTIONS)
+    return reader.parquet(folder, pathGlobFilter=file_glob)
 
 
 def read_valid_records(spark: SparkSession, data_dir: str) -> DataFrame:

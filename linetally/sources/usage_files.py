@@ -15,68 +15,75 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.functions.paths import is_csv
+from linetally.functions.paths import base_name, direction_of, is_csv
 from linetally.layout import FIELDS
-from linetally.operators.lines import data_lines, parse_lines
+from linetally.operators.columns import with_columns_once
+from linetally.operators.lines import csv_data_lines, parse_lines
+from linetally.sources.tables import STREAM_OPTIONS
 from linetally.storage.filesystem import Location
 
+_COMPRESSIONS = ("gz", "bz2", "deflate", "lz4", "snappy", "zst")
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
-_PART_OR_COMPRESSION = r"\.csv(/part-[^/]*|\.gz|\.bz2|\.deflate|\.lz4|\.snappy|\.zst)\z"
+_CSV_NAMES = f"{{*.csv,*.csv.{{{','.join(_COMPRESSIONS)}}},part-*}}"
 
 
-def read_lines(
-    spark: SparkSession, paths: Sequence[str], root: str, only: Column | None = None
-) -> DataFrame:
+def read_lines(spark: SparkSession, paths: Sequence[str], root: str) -> DataFrame:
     """Every line of some files, folders or globs, as ``file_path, line_no, line_text``.
 
-    ``file_path`` is relative for files below the folder ``root``. ``only`` is a test of
-    ``file_path``; files that fail it are not opened. ``line_no`` is 1 for the header and rises
-    through the file, with gaps where a large file was split between tasks.
+    ``file_path`` is relative for files below the folder ``root``. ``line_no`` is 1 for the header
+    and rises through the file, with gaps where a large file was split between tasks.
     """
-    return _as_lines(spark.read.options(**_TEXT_OPTIONS).text(list(paths)), root, only)
+    return _as_lines(spark.read.options(**_TEXT_OPTIONS).text(list(paths)), root)
 
 
-def read_csv_lines(spark: SparkSession, path: str, only: Column | None = None) -> DataFrame:
-    """The data lines of the ``.csv`` files at a path, which may be a file, folder or glob."""
-    wanted = is_csv("file_path") if only is None else is_csv("file_path") & only
-    return data_lines(read_lines(spark, [path], root=path, only=wanted))
+def read_csv_lines(spark: SparkSession, path: str, direction: str | None = None) -> DataFrame:
+    """The data lines of the ``.csv`` files at a path, which may be a file, folder or glob.
+
+    With ``direction``, files whose name gives the other direction are not opened.
+    """
+    text = spark.read.options(**_TEXT_OPTIONS).text(path, pathGlobFilter=_CSV_NAMES)
+    if direction is not None:
+        own_direction = direction_of(logical_path(F.col("_metadata.file_path")))
+        text = text.where(F.coalesce(own_direction, F.lit(direction)) == direction)
+    return csv_data_lines(_as_lines(text, root=path))
 
 
-def stream_csv_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+def stream_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The data lines of the ``.csv`` files that land below a folder, as a stream."""
-    text = spark.readStream.options(**_TEXT_OPTIONS, **options).text(folder)
-    return data_lines(_as_lines(text, folder, is_csv("file_path")))
+    reader = spark.readStream.options(**_TEXT_OPTIONS, **STREAM_OPTIONS)
+    return csv_data_lines(_as_lines(reader.text(folder, pathGlobFilter=_CSV_NAMES), root=folder))
 
 
 def scan_usage_files(spark: SparkSession, path: str) -> DataFrame:
     """The 33 typed fields of every data line, valid or not, with its file and direction."""
-    return parse_lines(read_csv_lines(spark, path)).select("file_path", "direction", *FIELDS)
+    return parse_lines(read_csv_lines(spark, path)).selectExpr("file_path", "direction", *FIELDS)
 
 
 def logical_path(path: Column) -> Column:
     """The ``.csv`` file that a part or a compressed file stands for; any other path unchanged."""
-    return F.regexp_replace(path, _PART_OR_COMPRESSION, ".csv")
+    name, extension = base_name(path), F.substring_index(path, ".", -1)
+    ending = F.when(name.startswith("part-"), name).when(extension.isin(*_COMPRESSIONS), extension)
+    stem = F.left(path, F.length(path) - F.length(ending) - 1)
+    return F.when(is_csv(stem), stem).otherwise(path)
 
 
-def _as_lines(text: DataFrame, root: str, only: Column | None) -> DataFrame:
+def _as_lines(text: DataFrame, root: str) -> DataFrame:
     uri, offset = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
-    lines = text.select(
-        _file_path(uri, Location(text.sparkSession, root).prefix).alias("file_path"),
-        F.xxhash64(uri, offset).alias("split"),
-        offset.alias("offset"),
-        "value",
-    )
-    if only is not None:
-        lines = lines.where(only)
     # A split has at most one line more than it has bytes, so doubled offsets never overlap.
-    line_no = 2 * F.col("offset") + _place_in_split(F.col("split"))
-    line_text = F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value)")
-    return lines.select("file_path", line_no.alias("line_no"), line_text.alias("line_text"))
-
-
-def _file_path(uri: Column, prefix: str) -> Column:
-    path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    return logical_path(F.replace(path, F.lit(prefix)))
+    line_no = 2 * offset + _place_in_split(F.xxhash64(uri, offset))
+    lines = text.select(logical_path(uri).alias("uri"), line_no.alias("line_no"), "value")
+    return with_columns_once(
+        lines,
+        file_path=F.replace(
+            _decoded(F.col("uri")), F.lit(Location(text.sparkSession, root).prefix)
+        ),
+        line_text=F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value)"),
+    ).select("file_path", "line_no", "line_text")
+
+
+def _decoded(uri: Column) -> Column:
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.when(uri.contains("%"), decoded).otherwise(uri)
 
 
 def _place_in_split(split: Column) -> Column:

@@ -1,5 +1,7 @@
 """The few operations on names and folders that the jobs need, on any store Spark can reach."""
 
+import re
+import uuid
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -56,13 +58,6 @@ class Location:
         if not self._store.mkdirs(self._path):
             raise OSError(f"could not make the folder {self}")
 
-    def make_temporary_folder(self) -> None:
-        """Make this folder, which must be new, and have it removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(str(self))
-        self.make_folder()
-        self._store.deleteOnExit(self._path)
-
     def move_to(self, path: str) -> None:
         """Give this file or folder a path that is not taken yet."""
         target = Location(self._spark, path)
@@ -86,3 +81,23 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
+
+
+class TemporaryFolder(Location):
+    """A new folder with a random name, removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/linetally-{uuid.uuid4().hex}")
+        if self.exists():
+            raise FileExistsError(str(self))
+        self.make_folder()
+        self._store.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now, with all that was put into it."""
+        self._store.delete(self._path, True)
+
+
+def escape_glob(text: str) -> str:
+    """A pattern that matches just this name or path, where Spark would read it as a glob."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", text)

@@ -4,20 +4,22 @@ import json
 import uuid
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.storage.filesystem import Location
-from linetally.storage.partitions import read_folders
+from linetally.storage.partitions import QUICK_WRITE, read_folders
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class _Version:
-    """The batches merged so far, and the folder that now holds each partition."""
+    """The columns, the batches merged so far, and the folder that now holds each partition."""
 
+    schema: str = ""
     batches: list[str] = field(default_factory=list)
     folders: dict[str, str] = field(default_factory=dict)
 
@@ -42,27 +44,36 @@ class MergeTable:
         name = F.lit("all") if period is None else period.cast("string")
         self._period = F.coalesce(name, F.lit("undated"))
 
+    @classmethod
+    def for_reading(cls, spark: SparkSession, path: str) -> Self:
+        """An existing table, by the schema that it was written with."""
+        schema = _current_version(spark, path).schema
+        if not schema:
+            raise FileNotFoundError(f"nothing has been merged into a table at {path}")
+        return cls(spark, path, schema)
+
     def read(self) -> DataFrame:
         """The table as of its last finished merge."""
-        return self._read(list(self._current_version().folders.values()))
+        return self._read(list(_current_version(self._spark, self.path).folders.values()))
 
     def merge(self, batch_name: str, batch: DataFrame, combine: Combine) -> bool:
         """Replace the partitions that the batch falls in by ``combine(their rows, batch)``.
 
         Returns False, without reading the batch, if one of this name was merged before.
         """
-        version = self._current_version()
+        version = _current_version(self._spark, self.path)
         if batch_name in version.batches:
             return False
         touched = self._touched_periods(batch, set(version.folders))
         merged = combine(self._read([version.folders[period] for period in touched]), batch)
         kept = {period: path for period, path in version.folders.items() if period not in touched}
-        self._commit(_Version([*version.batches, batch_name], kept | self._write(merged)))
+        folders = kept | self._write(merged)
+        self._commit(_Version(self._schema, [*version.batches, batch_name], folders))
         return True
 
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer uses. Removing them is left to the operator."""
-        in_use = set(self._current_version().folders.values())
+        in_use = set(_current_version(self._spark, self.path).folders.values())
         return [
             f"{self.path}/{folder}"
             for write in self._at("data").names()
@@ -82,19 +93,13 @@ class MergeTable:
     def _write(self, rows: DataFrame) -> dict[str, str]:
         write = f"data/{uuid.uuid4().hex}"
         by_period = rows.withColumn("period", self._period).write.partitionBy("period")
-        by_period.parquet(f"{self.path}/{write}")
+        by_period.options(**QUICK_WRITE).parquet(f"{self.path}/{write}")
         return self._folders_of(write)
 
     def _folders_of(self, write: str) -> dict[str, str]:
         names = (name for name in self._at(write).names() if name.startswith("period="))
         return {name.removeprefix("period="): f"{write}/{name}" for name in names}
 
-    def _current_version(self) -> _Version:
-        names = [name for name in self._at("versions").names() if name.endswith(".json")]
-        if not names:
-            return _Version()
-        return _Version(**json.loads(self._at(f"versions/{names[-1]}").read_text()))
-
     def _commit(self, version: _Version) -> None:
         draft = self._at(f"versions/{uuid.uuid4().hex}.draft")
         draft.write_text(json.dumps(asdict(version), indent=1))
@@ -116,3 +121,10 @@ def replace_by_key(*keys: str) -> Combine:
         return both.groupBy(*keys).agg(newest).select(*keys, "newest.*")
 
     return combine
+
+
+def _current_version(spark: SparkSession, path: str) -> _Version:
+    names = [name for name in Location(spark, f"{path}/versions").names() if name.endswith(".json")]
+    if not names:
+        return _Version()
+    return _Version(**json.loads(Location(spark, f"{path}/versions/{names[-1]}").read_text()))

@@ -1,6 +1,6 @@
 """Plain partitioned tables, in which writing a run again replaces only that run's partitions."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +9,15 @@ from pyspark.sql.types import StructType
 
 from linetally.storage.filesystem import Location
 
+# Without dictionaries, measures are written twice as fast. It suits files that are soon replaced.
+QUICK_WRITE = {"parquet.enable.dictionary": "false"}
 
-def create_table(rows: DataFrame, path: str, *partition_columns: str) -> DataFrame:
+
+def create_table(
+    rows: DataFrame, path: str, *partition_columns: str, options: Mapping[str, str] | None = None
+) -> DataFrame:
     """Write a Parquet table at a path that must not exist yet, and read it back."""
-    rows.write.partitionBy(*partition_columns).parquet(path)
+    rows.write.options(**(options or {})).partitionBy(*partition_columns).parquet(path)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.selectExpr(*rows.columns) if partition_columns else stored
 

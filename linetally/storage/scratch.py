@@ -1,36 +1,46 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.storage.filesystem import Location
-from linetally.storage.partitions import create_table
+from linetally.storage.filesystem import TemporaryFolder
+from linetally.storage.partitions import QUICK_WRITE, create_table
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
-BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 32 * 2**20
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """An unused path that all executors can reach, in a folder that lasts for the application."""
-    folder = Location(spark, f"{_scratch_root(spark)}/linetally-{uuid.uuid4().hex}")
-    folder.make_temporary_folder()
-    return folder.prefix + name
+    return TemporaryFolder(spark, _scratch_root(spark)).prefix + name
+
+
+@contextmanager
+def temporary_path(spark: SparkSession, name: str) -> Iterator[str]:
+    """Like ``scratch_path``, for large files that nothing reads after the ``with`` block."""
+    folder = TemporaryFolder(spark, _scratch_root(spark))
+    try:
+        yield folder.prefix + name
+    finally:
+        folder.remove()
 
 
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them as a scratch table, which outlives any executor."""
-    return create_table(rows, scratch_path(rows.sparkSession, "rows"))
+    return create_table(rows, scratch_path(rows.sparkSession, "rows"), options=QUICK_WRITE)
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark stored, narrow rows for broadcast if there are few enough.
+def broadcast_if_small(stored: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark rows of a stored table for broadcast if the size of its files allows it.
 
     Beyond the bound they are left to a shuffle join, whose hot keys adaptive execution splits.
     """
-    return F.broadcast(rows) if rows.count() <= max_rows else rows
+    size = stored._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    return F.broadcast(stored) if int(str(size)) <= max_bytes else stored
 
 
 def _scratch_root(spark: SparkSession) -> str:

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from linetally.functions.dates import month_start
 from linetally.functions.numbers import comparable_mb
 from linetally.layout import doubles_schema
-from linetally.operators.records import RECORDS_SQL, dated, named
+from linetally.operators.records import RECORDS_SQL, dated, named, valid_records
 from linetally.storage.merge_table import MergeTable
-from linetally.streaming.replay import replay_history
-from linetally.streaming.runner import merge_available, stream_valid_records
+from linetally.streaming.replay import replay
+from linetally.streaming.runner import merge_available
 
 ALLOWANCE_MB = 50_000.0
 
@@ -28,15 +28,15 @@ _SCHEMA = (
 
 
 def update_cap_alerts(
-    spark: SparkSession, inbox: str, output_path: str, allowance_mb: float = ALLOWANCE_MB
+    history: DataFrame, output_path: str, allowance_mb: float = ALLOWANCE_MB
 ) -> DataFrame:
-    """Take in the new history rows of ``inbox``, and return the alerts that now stand."""
+    """Take in a stream's new history rows, and return the alerts that now stand."""
     if allowance_mb <= 0:
         raise ValueError("the allowance must be positive")
-    usage = named(dated(stream_valid_records(spark, inbox))).select(
+    usage = named(dated(valid_records(history))).select(
         "service_id", month_start(), F.day("usage_day").alias("day"), "volume_mb"
     )
-    table = MergeTable(spark, output_path, _SCHEMA, period=F.col("month_start"))
+    table = MergeTable(history.sparkSession, output_path, _SCHEMA, period=F.col("month_start"))
     months = merge_available(usage, table, partial(_add_usage, allowance_mb=allowance_mb))
     return months.where(F.col("reached_day").isNotNull()).select(*_KEY, "reached_day", "used_mb")
 
@@ -45,11 +45,15 @@ def stream_usage_cap_alerts(
     spark: SparkSession, data_dir: str, allowance_mb: float = ALLOWANCE_MB
 ) -> DataFrame:
     """The day on which each service's usage of a month reached the fair-use allowance."""
-    return replay_history(spark, data_dir, partial(update_cap_alerts, allowance_mb=allowance_mb))
+    return replay(
+        spark, data_dir, "usage_history", partial(update_cap_alerts, allowance_mb=allowance_mb)
+    )
 
 
 def _add_usage(months: DataFrame, usage: DataFrame, allowance_mb: float) -> DataFrame:
-    by_day = (f"if(day = {day}, volume_mb, 0D) AS {name}" for day, name in enumerate(_DAY_VOLUMES, 1))
+    by_day = (
+        f"if(day = {day}, volume_mb, 0D) AS {name}" for day, name in enumerate(_DAY_VOLUMES, 1)
+    )
     tally = F.col("tally")
     reached = comparable_mb(tally.used_mb) >= allowance_mb
     return (

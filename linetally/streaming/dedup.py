@@ -1,46 +1,59 @@
 """Passing each record of a stream on once, however often and however late it is sent again.
 
 The table of records passed on is also the memory of them. A repeat has the same usage date as its
-original, so a batch is compared only with the stored records of the weeks that it touches.
+original, so a batch is compared only with the stored records of the days that it touches.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.functions.dates import parse_day, week_start
 from linetally.layout import RECORD_MEASURES, doubles_schema
-from linetally.operators.records import RECORDS_SQL
+from linetally.operators.columns import with_columns_once
+from linetally.operators.records import RECORDS_SQL, valid_records
 from linetally.storage.partitions import read_partitions, read_stored, replace_partitions
-from linetally.streaming.replay import replay_history
-from linetally.streaming.runner import run_available, stream_valid_records
+from linetally.streaming.replay import replay
+from linetally.streaming.runner import run_available
 
 _CONTENT = ["direction", "service_id", "usage_date", *RECORD_MEASURES]
 _SCHEMA = (
     f"direction string, service_id string, usage_date string, {doubles_schema(RECORD_MEASURES)}, "
-    "week string, batch_id bigint"
+    "day string, week string, batch_id bigint"
 )
 
 
-def pass_on_new_records(spark: SparkSession, inbox: str, output_path: str) -> DataFrame:
-    """Append the records of ``inbox`` that were never seen before to ``records``, and return it."""
+def pass_on_new_records(history: DataFrame, output_path: str) -> DataFrame:
+    """Append a stream's records that were never seen before to the table ``records``; return it."""
     table_path = f"{output_path}/records"
-
-    def append_unseen(batch: DataFrame, batch_id: int) -> None:
-        weeks = [week for (week,) in batch.select("week").distinct().collect()]
-        stored = read_partitions(spark, table_path, _SCHEMA, "week", weeks)
-        seen = stored.where(F.col("batch_id") < batch_id)
-        unseen = batch.distinct().join(seen, batch.columns, "left_anti")
-        replace_partitions(unseen.withColumn("batch_id", F.lit(batch_id)), table_path, "week", "batch_id")
-
-    week = F.coalesce(week_start(parse_day()).cast("string"), F.lit("undated"))
-    records = stream_valid_records(spark, inbox).selectExpr(*_CONTENT).withColumn("week", week)
-    run_available(records, output_path, append_unseen)
-    return read_stored(spark, table_path, _SCHEMA).drop("week", "batch_id")
+    undated = F.lit("undated")
+    records = with_columns_once(valid_records(history), usage_day=parse_day()).select(
+        *_CONTENT,
+        F.coalesce(F.col("usage_day").cast("string"), undated).alias("day"),
+        F.coalesce(week_start().cast("string"), undated).alias("week"),
+    )
+    run_available(records, output_path, partial(_append_unseen, table_path=table_path))
+    return read_stored(history.sparkSession, table_path, _SCHEMA).selectExpr(*_CONTENT)
 
 
 def stream_record_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each different record of the history once, with retried loads and resent lines dropped."""
-    return replay_history(spark, data_dir, pass_on_new_records)
+    return replay(spark, data_dir, "usage_history", pass_on_new_records)
+
+
+def _append_unseen(batch: DataFrame, batch_id: int, table_path: str) -> None:
+    """Store the records whose first batch is this one. A retry writes the same rows again."""
+    week_of_day = dict(batch.select("day", "week").distinct().collect())
+    stored = read_partitions(batch.sparkSession, table_path, _SCHEMA, "week", week_of_day.values())
+    unseen = (
+        stored.where(F.col("day").isin(*week_of_day) & (F.col("batch_id") < batch_id))
+        .unionByName(batch.withColumn("batch_id", F.lit(batch_id)))
+        .groupBy(*batch.columns)
+        .agg(F.min("batch_id").alias("batch_id"))
+        .where(F.col("batch_id") == batch_id)
+    )
+    replace_partitions(unseen, table_path, "week", "batch_id")
 
 
 DISTINCT_RECORDS_SQL = f"""

@@ -19,7 +19,7 @@ from linetally.plans.record_load import RECORD_COLUMNS
 from linetally.sources.usage_files import stream_csv_lines
 from linetally.storage.filesystem import Location
 from linetally.storage.partitions import read_stored, replace_partitions
-from linetally.streaming.runner import SOURCE_OPTIONS, run_available
+from linetally.streaming.runner import run_available
 
 _SUMMARY_KEY = ("file_path", "direction", "usage_date")
 _SUMMARY_SCHEMA = f"file_path string, direction string, usage_date string, {SUMMARY_SCHEMA}"
@@ -29,12 +29,12 @@ def ingest_new_files(
     spark: SparkSession, landing_folder: str, output_path: str, run_time: datetime | None = None
 ) -> None:
     """Ingest what has landed since the last run, and return. With nothing new, write nothing."""
-    lines = stream_csv_lines(spark, landing_folder, **SOURCE_OPTIONS)
+    lines = stream_csv_lines(spark, landing_folder)
     text_if_invalid = F.when(F.col("reason").isNotNull(), F.col("line_text"))
     checked = (
         check_lines(lines)
         .withColumn("line_text", text_if_invalid)
-        .selectExpr(*RECORD_COLUMNS, "line_text", "reason", "bad_field")
+        .selectExpr(*RECORD_COLUMNS, "line_text", "reason")
     )
     store = partial(_store_batch, output_path=output_path, run_stamp=run_stamp_at(run_time))
     run_available(checked, output_path, store)

@@ -11,7 +11,7 @@ from linetally.sources.tables import read_table
 from linetally.storage.merge_table import MergeTable
 from linetally.storage.scratch import broadcast_if_small
 from linetally.streaming.replay import replay
-from linetally.streaming.runner import stream_table, upsert_available
+from linetally.streaming.runner import upsert_available
 
 _SCHEMA = (
     "site string, poll_at timestamp_ntz, files bigint, overdue_files bigint, "
@@ -26,14 +26,11 @@ def next_poll(time: Column) -> Column:
     return F.when(time <= same_day, same_day).otherwise(same_day + F.expr("INTERVAL 1 DAY"))
 
 
-def watch_landing(
-    spark: SparkSession, inbox: str, output_path: str, deliveries: DataFrame
-) -> DataFrame:
-    """Take in the new listing rows of ``inbox``. Files of unexpected deliveries are left out."""
+def watch_landing(files: DataFrame, output_path: str, deliveries: DataFrame) -> DataFrame:
+    """Take in what is new in a stream of listed files. Those of unknown deliveries are left out."""
     landed_at = F.col("modified_at")
     polls = (
-        stream_table(spark, inbox, "landing_files")
-        .join(broadcast_if_small(deliveries), "delivery")
+        files.join(broadcast_if_small(deliveries), "delivery")
         .groupBy("site", next_poll(landed_at).alias("poll_at"))
         .agg(
             F.count("*").alias("files"),
@@ -42,13 +39,14 @@ def watch_landing(
             decision_for(F.count("*")).alias("decision"),
         )
     )
-    return upsert_available(polls, MergeTable(spark, output_path, _SCHEMA), "site", "poll_at")
+    table = MergeTable(files.sparkSession, output_path, _SCHEMA)
+    return upsert_available(polls, table, "site", "poll_at")
 
 
 def stream_landing_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each site's daily poll, what landed since the last one and if it passes the gate."""
     job = partial(watch_landing, deliveries=read_table(spark, data_dir, "deliveries"))
-    return replay(read_table(spark, data_dir, "landing_files"), "modified_at", job)
+    return replay(spark, data_dir, "landing_files", job)
 
 
 POLLED_ARRIVALS_SQL = """

@@ -3,25 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from linetally.layout import SUMMARY_SCHEMA
-from linetally.operators.records import RECORDS_SQL
+from linetally.operators.records import RECORDS_SQL, valid_records
 from linetally.operators.summary import SUMMARY_FIGURES_SQL, summarise
 from linetally.storage.merge_table import MergeTable
-from linetally.streaming.replay import replay_history
-from linetally.streaming.runner import stream_valid_records, upsert_available
+from linetally.streaming.replay import replay
+from linetally.streaming.runner import upsert_available
 
 _KEY = ("direction", "usage_date")
 _SCHEMA = f"direction string, usage_date string, {SUMMARY_SCHEMA}"
 
 
-def update_daily_summary(spark: SparkSession, inbox: str, output_path: str) -> DataFrame:
-    """Take in the new history rows of ``inbox``. A late record updates its date, however late."""
-    summary = summarise(stream_valid_records(spark, inbox), *_KEY)
-    return upsert_available(summary, MergeTable(spark, output_path, _SCHEMA), *_KEY)
+def update_daily_summary(history: DataFrame, output_path: str) -> DataFrame:
+    """Take in a stream's new history rows. A late record updates its date, however late."""
+    summary = summarise(valid_records(history), *_KEY)
+    return upsert_available(summary, MergeTable(history.sparkSession, output_path, _SCHEMA), *_KEY)
 
 
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily summaries of both directions, built from the history as a stream."""
-    return replay_history(spark, data_dir, update_daily_summary)
+    return replay(spark, data_dir, "usage_history", update_daily_summary)
 
 
 DAILY_SUMMARIES_SQL = f"""

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from linetally.functions.dates import week_start
 from linetally.layout import DL, UL
-from linetally.operators.records import RECORDS_SQL, dated, in_direction, named
+from linetally.operators.records import RECORDS_SQL, dated, in_direction, named, valid_records
 from linetally.storage.merge_table import MergeTable
-from linetally.streaming.replay import replay_history
-from linetally.streaming.runner import merge_available, stream_valid_records
+from linetally.streaming.replay import replay
+from linetally.streaming.runner import merge_available
 
 _SCHEMA = (
     "service_id string, usage_day date, dl_mb double, ul_mb double, dl_arrived_at timestamp_ntz, "
@@ -20,12 +20,12 @@ _SCHEMA = (
 )
 
 
-def update_matches(spark: SparkSession, inbox: str, output_path: str) -> DataFrame:
-    """Take in the new history rows of ``inbox``, and return the days that have both directions.
+def update_matches(history: DataFrame, output_path: str) -> DataFrame:
+    """Take in a stream's new history rows, and return the days that have both directions.
 
-    A side that is still waiting stays in the table, without ``matched_at``, for as long as it takes.
+    A side that is still waiting stays in the table, without ``matched_at``, however long it takes.
     """
-    sides = named(dated(stream_valid_records(spark, inbox))).select(
+    sides = named(dated(valid_records(history))).select(
         "service_id",
         "usage_day",
         in_direction(DL, "volume_mb").alias("dl_mb"),
@@ -33,14 +33,14 @@ def update_matches(spark: SparkSession, inbox: str, output_path: str) -> DataFra
         in_direction(DL, "loaded_at").alias("dl_arrived_at"),
         in_direction(UL, "loaded_at").alias("ul_arrived_at"),
     )
-    table = MergeTable(spark, output_path, _SCHEMA, period=week_start())
+    table = MergeTable(history.sparkSession, output_path, _SCHEMA, period=week_start())
     days = merge_available(sides, table, _add_sides)
     return days.where(F.col("matched_at").isNotNull()).drop("dl_arrived_at", "ul_arrived_at")
 
 
 def stream_ul_dl_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each service's matched days, and how long one direction waited for the other."""
-    return replay_history(spark, data_dir, update_matches)
+    return replay(spark, data_dir, "usage_history", update_matches)
 
 
 def _add_sides(stored: DataFrame, batch: DataFrame) -> DataFrame:

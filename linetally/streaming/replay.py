@@ -1,41 +1,54 @@
 """Replaying a stored table into a streaming job, to build the job's table from earlier data."""
 
 from collections.abc import Callable
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from linetally.sources.tables import read_table
-from linetally.storage.filesystem import Location
-from linetally.storage.scratch import scratch_path
+from linetally.sources.tables import read_table, stream_table, table_path
+from linetally.storage.filesystem import Location, escape_glob
+from linetally.storage.partitions import QUICK_WRITE
+from linetally.storage.scratch import scratch_path, temporary_path
 
-REPLAY_WAVES = 3
+REPLAY_RUNS = 3
 
-StreamJob = Callable[[SparkSession, str, str], DataFrame]
+# An early run names its files in one pattern. Whatever they leave is taken by the last run.
+_FILES_PER_EARLY_RUN = 1000
+_ROWS_PER_FILE = 100_000
 
+StreamJob = Callable[[DataFrame, str], DataFrame]
 
-def replay(rows: DataFrame, arrived_at: str, job: StreamJob, waves: int = REPLAY_WAVES) -> DataFrame:
-    """Deliver all rows to ``job(spark, inbox, output_path)`` in waves, and return its last result.
 
-    The waves cover equal spans of the column ``arrived_at``. The job is started anew for each,
-    so it has to resume from its checkpoint just as it would from day to day.
+def replay(
+    spark: SparkSession, data_dir: str, table: str, job: StreamJob, runs: int = REPLAY_RUNS
+) -> DataFrame:
+    """Stream a whole table through ``job(stream, output_path)``, and return its last result.
+
+    The job is started ``runs`` times and finds more of the table's files each time, so it resumes
+    from its checkpoint just as it does from day to day. The files are read where they lie; only a
+    table with too few of them is first copied into smaller ones.
     """
-    spark = rows.sparkSession
-    held, inbox, output_path = (scratch_path(spark, name) for name in ("held", "inbox", "output"))
-    day = F.unix_date(F.col(arrived_at).cast("date"))
-    first, last = rows.agg(F.min(day), F.max(day)).first()
-    wave = F.width_bucket(day, F.lit(first or 0), F.lit((last or 0) + 1), waves)
-    rows.withColumn("wave", wave).write.partitionBy("wave").parquet(held)
-
-    Location(spark, inbox).make_folder()
-    for number in range(1, waves + 1):
-        files = Location(spark, f"{held}/wave={number}")
-        if files.exists():
-            files.move_to(f"{inbox}/wave-{number}")
-        result = job(spark, inbox, output_path)
-    return result
-
-
-def replay_history(spark: SparkSession, data_dir: str, job: StreamJob) -> DataFrame:
-    """Replay the usage history in the order in which it was loaded."""
-    return replay(read_table(spark, data_dir, "usage_history"), "loaded_at", job)
+    folder = table_path(data_dir, table)
+    if len(_data_files(spark, folder)) >= runs:
+        return _run_over_files(spark, folder, table, job, runs)
+    with temporary_path(spark, table) as copy:
+        rows = read_table(spark, data_dir, table)
+        rows_per_file = min(ceil(rows.count() / runs), _ROWS_PER_FILE)
+        rows.write.options(**QUICK_WRITE, maxRecordsPerFile=rows_per_file).parquet(copy)
+        return _run_over_files(spark, copy, table, job, runs)
+
+
+def _run_over_files(
+    spark: SparkSession, folder: str, table: str, job: StreamJob, runs: int
+) -> DataFrame:
+    names = _data_files(spark, folder)
+    per_run = min(max(len(names) // runs, 1), _FILES_PER_EARLY_RUN)
+    output_path = scratch_path(spark, "stream")
+    for run in range(runs - 1):
+        arrivals = ",".join(map(escape_glob, names[run * per_run : (run + 1) * per_run]))
+        job(stream_table(spark, folder, table, file_glob=f"{{{arrivals}}}"), output_path)
+    return job(stream_table(spark, folder, table), output_path)
+
+
+def _data_files(spark: SparkSession, folder: str) -> list[str]:
+    return [name for name in Location(spark, folder).names() if name.endswith(".parquet")]

@@ -7,31 +7,19 @@ job's own table, of which a batch reads and rewrites just the periods that it to
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from linetally.operators.records import valid_records
-from linetally.sources.tables import SCHEMAS
 from linetally.storage.merge_table import Combine, MergeTable, replace_by_key
 
-# By default Spark ignores a file whose time lies a week before that of the newest one it has seen.
-SOURCE_OPTIONS = {"maxFileAge": "36500d", "maxBytesPerTrigger": str(2**40)}
 # Enough for a few rows per calendar day. Reading and partial aggregation are not limited by it.
 STATE_PARTITIONS = 2
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-
-def stream_table(spark: SparkSession, inbox: str, name: str) -> DataFrame:
-    """Stream the Parquet files that arrive below ``inbox`` by the fixed schema of a table."""
-    reader = spark.readStream.schema(SCHEMAS[name]).options(**SOURCE_OPTIONS)
-    return reader.parquet(inbox, recursiveFileLookup=True)
-
-
-def stream_valid_records(spark: SparkSession, inbox: str) -> DataFrame:
-    """Stream the valid records among the history rows that arrive below ``inbox``."""
-    return valid_records(stream_table(spark, inbox, "usage_history"))
+_settings_lock = Lock()
 
 
 def run_available(stream: DataFrame, output_path: str, handle: BatchHandler) -> None:
@@ -75,9 +63,10 @@ def _writer(stream: DataFrame, output_path: str, handle: BatchHandler) -> DataSt
 @contextmanager
 def _setting(spark: SparkSession, key: str, value: int) -> Iterator[None]:
     """Change a session setting for a moment. A stream keeps the settings that it starts with."""
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
+    with _settings_lock:
+        before = spark.conf.get(key)
+        spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(key, before)

@@ -9,26 +9,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.operators.intervals import merge_intervals
-from linetally.operators.records import RECORDS_SQL, dated, named
+from linetally.operators.records import RECORDS_SQL, dated, named, valid_records
 from linetally.storage.merge_table import MergeTable
-from linetally.streaming.replay import replay_history
-from linetally.streaming.runner import merge_available, stream_valid_records
+from linetally.streaming.replay import replay
+from linetally.streaming.runner import merge_available
 
 MAX_DAYS_APART = 3
 
 _SCHEMA = "service_id string, first_day date, last_day date, records bigint, volume_mb double"
 
 
-def update_spells(spark: SparkSession, inbox: str, output_path: str) -> DataFrame:
-    """Take in the new history rows of ``inbox``. A late record can extend a spell or unite two."""
-    records = named(dated(stream_valid_records(spark, inbox)))
-    table = MergeTable(spark, output_path, _SCHEMA)
+def update_spells(history: DataFrame, output_path: str) -> DataFrame:
+    """Take in a stream's new history rows. A late record can extend a spell or unite two."""
+    records = named(dated(valid_records(history)))
+    table = MergeTable(history.sparkSession, output_path, _SCHEMA)
     return merge_available(records.select("service_id", "usage_day", "volume_mb"), table, _extend)
 
 
 def stream_service_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each service's spells of reporting, in which days lie at most three apart."""
-    return replay_history(spark, data_dir, update_spells)
+    return replay(spark, data_dir, "usage_history", update_spells)
 
 
 def _extend(spells: DataFrame, records: DataFrame) -> DataFrame:
