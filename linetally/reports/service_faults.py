@@ -154,7 +154,8 @@ days AS (
 ),
 marked AS (
     SELECT *,
-           if(lag(usage_day) OVER s = usage_day - 1 AND lag(volumes) OVER s = volumes, 0, 1) AS opens
+           if(lag(usage_day) OVER s = usage_day - 1 AND lag(volumes) OVER s = volumes, 0, 1)
+               AS opens
     FROM days
     WINDOW s AS (PARTITION BY direction, service_id ORDER BY usage_day)
 ),

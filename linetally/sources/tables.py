@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linetally.layout import MEASURE_FIELDS, TEXT_FIELDS, doubles_schema
 from linetally.operators.records import dated, valid_records
+from linetally.sources.file_streams import file_stream_reader
 
 SCHEMAS = {
     "usage_history": (
@@ -21,9 +22,6 @@ SCHEMAS = {
     ),
 }
 
-# By default a stream ignores any file whose time lies a week before that of the newest it has seen.
-STREAM_OPTIONS = {"maxFileAge": "36500d", "maxBytesPerTrigger": str(2**40)}
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies. It may be a single file or a folder of files."""
@@ -37,7 +35,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, folder: str, name: str, file_glob: str = "*") -> DataFrame:
     """Stream the Parquet files that arrive in a folder, by the schema of one of the tables."""
-    reader = spark.readStream.schema(SCHEMAS[name]).options(**STREAM_OPTIONS)
+    reader = file_stream_reader(spark, folder).schema(SCHEMAS[name])
     return reader.parquet(folder, pathGlobFilter=file_glob)
 
 

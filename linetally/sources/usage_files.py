@@ -19,7 +19,7 @@ from linetally.functions.paths import base_name, direction_of, is_csv
 from linetally.layout import FIELDS
 from linetally.operators.columns import with_columns_once
 from linetally.operators.lines import csv_data_lines, parse_lines
-from linetally.sources.tables import STREAM_OPTIONS
+from linetally.sources.file_streams import file_stream_reader
 from linetally.storage.filesystem import Location
 
 _COMPRESSIONS = ("gz", "bz2", "deflate", "lz4", "snappy", "zst")
@@ -50,7 +50,7 @@ def read_csv_lines(spark: SparkSession, path: str, direction: str | None = None)
 
 def stream_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The data lines of the ``.csv`` files that land below a folder, as a stream."""
-    reader = spark.readStream.options(**_TEXT_OPTIONS, **STREAM_OPTIONS)
+    reader = file_stream_reader(spark, folder).options(**_TEXT_OPTIONS)
     return csv_data_lines(_as_lines(reader.text(folder, pathGlobFilter=_CSV_NAMES), root=folder))
 
 

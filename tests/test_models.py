@@ -168,7 +168,8 @@ def test_imputation_covers_all_gaps_and_trials(spark, data_dir):
 
 def test_imputation_beats_the_mean_of_the_other_hours(spark, large_dir):
     totals = select_from_records("SELECT DISTINCT record_id, volume FROM dated", large_dir)
-    trials = to_pandas(imputation.missing_volume_imputation(spark, large_dir)).dropna().merge(totals)
+    estimates = to_pandas(imputation.missing_volume_imputation(spark, large_dir))
+    trials = estimates.dropna().merge(totals)
     guess = (trials.volume - trials.actual_mb) / 23
     error = (trials.estimated_mb - trials.actual_mb).abs().mean()
     assert error < 0.8 * (guess - trials.actual_mb).abs().mean()

@@ -100,14 +100,17 @@ def test_late_records_move_an_alert_and_negative_ones_withdraw_it(deliver):
     assert run(history_row(on=1, mb=-2.0)).isEmpty()
 
 
-@pytest.mark.parametrize("files", [1, 7])
-def test_a_replay_delivers_every_row_once_in_several_batches(spark, tmp_path, files):
+@pytest.mark.parametrize(
+    ("files", "name", "batch_count"),
+    [(1, "%d.parquet", 3), (7, "%d.parquet", 3), (7, "[%d].parquet", 7)],
+)
+def test_a_replay_delivers_every_row_once(spark, tmp_path, files, name, batch_count):
     folder = tmp_path / "usage_history.parquet"
     folder.mkdir()
     rows = [history_row(record_id=number) for number in range(21)]
     for file in range(files):
         pq.write_table(
-            arrow_table("usage_history", rows[file::files]), folder / f"[{file}].parquet"
+            arrow_table("usage_history", rows[file::files]), folder / (name % file)
         )
     batches = []
 
@@ -117,7 +120,7 @@ def test_a_replay_delivers_every_row_once_in_several_batches(spark, tmp_path, fi
         )
 
     replay(spark, str(tmp_path), "usage_history", job)
-    assert len(batches) == 3
+    assert len(batches) == batch_count
     assert sorted(sum(batches, [])) == list(range(21))
 
 
@@ -143,3 +146,10 @@ def test_ingest_takes_each_file_once_under_the_stamp_of_its_run(spark, tmp_path,
     written = stored_files(tmp_path / "out")
     ingest(3)
     assert stored_files(tmp_path / "out") == written
+
+
+def test_a_name_that_looks_like_a_glob_does_not_double_the_batch(spark, tmp_path):
+    for name in (DL_NAME, "A_B_DL_[1].csv"):
+        write_csv(tmp_path / "in" / name, [csv_line()])
+    ingest_new_files(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert values(read_ingested_summaries(spark, f"{tmp_path}/out"), "total_customers") == [1, 1]
