@@ -28,6 +28,11 @@ def ratio(part: Column, whole: Column) -> Column:
     return F.when(whole > 0, F.try_divide(part, whole))
 
 
+def clamp(value: Column, least: Column | float, greatest: Column | float) -> Column:
+    """The value brought into a range that holds 0, which also stands in for a missing one."""
+    return F.greatest(F.lit(least), F.least(F.lit(greatest), F.coalesce(value, F.lit(0.0))))
+
+
 def mbit_per_second(hourly_mb: Column) -> Column:
     """The mean load that moves this many megabytes in an hour."""
     return hourly_mb * BITS_PER_BYTE / SECONDS_PER_HOUR

@@ -12,7 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.functions.numbers import finite_or_null, ratio
+from linetally.functions.numbers import clamp, finite_or_null, ratio
 from linetally.layout import DL, UL
 from linetally.operators.records import in_direction, named
 from linetally.sources.tables import read_dated_records
@@ -49,27 +49,28 @@ def describe_services(records: DataFrame, cutoff: date) -> DataFrame:
             ratio(F.sum("peak_kbps"), F.sum("offpeak_kbps")).alias("speed_kept"),
         )
     )
-    day = F.col("from_cutoff") + F.col("days_back")
+    day = F.col("day")
 
-    def before(column: Column | str) -> Column:
-        return F.when(day.between(-FEATURE_DAYS, -1), F.coalesce(column))
+    def before(column: str) -> Column:
+        return F.when(day < 0, F.col(column))
 
     def trend(column: str) -> Column:
         spread = F.regr_sxx(before(column), day) + _TREND_DAMPING
-        return _clamp(F.regr_sxy(before(column), day) / spread, -_MAX_TREND, _MAX_TREND)
+        return clamp(F.regr_sxy(before(column), day) / spread, -_MAX_TREND, _MAX_TREND)
 
     return (
         days.withColumn("days_back", F.explode(F.lit([0, *TRAINING_DAYS_BACK])))
         .where((F.col("days_back") == 0) | (F.col("from_cutoff") < 0))
+        .withColumn("day", F.col("from_cutoff") + F.col("days_back"))
         .where(day.between(-FEATURE_DAYS, OUTCOME_DAYS[1]))
         .groupBy("service_id", "days_back")
         .agg(
-            (-F.max(before(day))).alias("idle_days"),
-            F.try_divide(F.lit(1.0), F.count(before(day))).alias("newness"),
+            (-F.max(before("day"))).alias("idle_days"),
+            F.try_divide(F.lit(1.0), F.count(before("day"))).alias("newness"),
             trend("dl").alias("dl_trend"),
             trend("ul").alias("ul_trend"),
             F.coalesce(F.avg(before("dl")), F.lit(0.0)).alias("dl_level"),
-            _clamp(F.avg(before("speed_kept")), 0.0, 1.0).alias("speed_kept"),
+            clamp(F.avg(before("speed_kept")), 0.0, 1.0).alias("speed_kept"),
             (F.count_if(day.between(*OUTCOME_DAYS)) == 0).alias("churned"),
         )
         .where(F.col("idle_days") <= ACTIVE_DAYS)
@@ -107,8 +108,3 @@ def service_churn_scores(
 ) -> DataFrame:
     """Active services scored by how likely they are to stop reporting."""
     return score_churn(read_dated_records(spark, data_dir), cutoff)
-
-
-def _clamp(value: Column, least: float, greatest: float) -> Column:
-    """The value brought into a range that holds 0, which also stands in for a missing one."""
-    return F.greatest(F.lit(least), F.least(F.lit(greatest), F.coalesce(value, F.lit(0.0))))

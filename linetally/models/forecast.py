@@ -1,19 +1,22 @@
 """Forecasting a week of hourly network volume for capacity planning.
 
-A forecast is *shape* times *level*, nudged towards last week. The shape is an hour's usual volume
-per record, on working days or at weekends. The level is how many such usual records a recent day
-has amounted to. Both are medians, so a missing file, a doubled one or an absurd reading does not
-carry over into the forecast as it does when last week is simply repeated.
+A forecast is *shape* times *level* times *growth*, nudged towards last week. The shape is an
+hour's usual volume per record on that kind of day. The level is how many such usual records a
+recent day has amounted to, and the growth is how fast that has risen. All rest on medians, so a
+missing file, a doubled one or an absurd reading does not carry over into the forecast as it does
+when last week is simply repeated.
+
+The model is fitted to network totals, of which there are 24 per direction and day.
 """
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linetally.functions.dates import DAYS_PER_WEEK, days_between, is_weekend
+from linetally.functions.dates import DAYS_PER_WEEK, is_weekend
 from linetally.functions.hours import all_hours
-from linetally.functions.numbers import finite_or_null, ratio
+from linetally.functions.numbers import clamp, finite_or_null, ratio
 from linetally.operators.hourly import hour_totals
 from linetally.sources.tables import read_dated_records
 from linetally.storage.partitions import create_table
@@ -22,32 +25,49 @@ from linetally.storage.scratch import materialise, scratch_path
 FORECAST_CUTOFF = date(2024, 1, 29)
 SHAPE_DAYS = 56
 LEVEL_DAYS = 14
+# A faster change, which would triple the traffic within a year, is a passing swing and no trend.
+MAX_DAILY_GROWTH = 0.003
 # How much of last week's departure from the model is expected again, and up to what relative size.
 LAST_WEEK_WEIGHT = 0.3
 LAST_WEEK_LIMIT = 0.5
 
 _HOUR = ["direction", "usage_day", "hour_of_day"]
-_SLOT = ["direction", "weekend", "hour_of_day"]
+_SLOT = ["direction", "weekday", "hour_of_day"]
 
 
 def fit_traffic_model(hours: DataFrame) -> DataFrame:
-    """``expected_mb`` of each direction, kind of day and hour, from the latest hourly totals."""
+    """For each direction, weekday and hour: ``usual_mb`` as of ``level_day``, and daily ``growth``.
+
+    The shape is the mean of two medians. That of the same weekday follows its habits, while that
+    of all working days or all weekend days is steadier.
+    """
+
+    def median(value: Column, *keys: Column | str) -> Column:
+        return F.percentile(value, 0.5).over(Window.partitionBy("direction", *keys))
+
+    def recent_and_earlier(value: Column) -> tuple[Column, Column]:
+        is_recent = F.col("age") <= LEVEL_DAYS
+        return median(F.when(is_recent, value)), median(F.when(~is_recent, value))
+
     age = F.dense_rank().over(Window.partitionBy("direction").orderBy(F.desc("usage_day")))
-    shape = F.percentile(F.col("volume_mb") / F.col("records"), 0.5).over(
-        Window.partitionBy(*_SLOT)
-    )
+    per_record = F.col("volume_mb") / F.col("records")
+    shape = sum(median(per_record, days, "hour_of_day") for days in ("weekday", is_weekend())) / 2
     day = Window.partitionBy("direction", "usage_day")
-    day_level = ratio(F.sum("volume_mb").over(day), F.sum("shape").over(day))
-    recent_level = F.when(F.col("age") <= LEVEL_DAYS, F.col("day_level"))
-    level = F.percentile(recent_level, 0.5).over(Window.partitionBy("direction"))
+    level, earlier_level = recent_and_earlier(F.col("day_level"))
+    level_day, earlier_day = recent_and_earlier(F.unix_date("usage_day"))
+    growth = ratio(level - earlier_level, level * (level_day - earlier_day))
     return (
-        hours.withColumns({"age": age, "weekend": is_weekend()})
+        hours.withColumns({"age": age, "weekday": F.weekday("usage_day")})
         .where(F.col("age") <= SHAPE_DAYS)
         .withColumn("shape", shape)
-        .withColumn("day_level", day_level)
-        .withColumn("level", level)
-        .groupBy(*_SLOT)
-        .agg(F.max(F.col("shape") * F.col("level")).alias("expected_mb"))
+        .withColumn("day_level", ratio(F.sum("volume_mb").over(day), F.sum("shape").over(day)))
+        .select(
+            *_SLOT,
+            (F.col("shape") * level).alias("usual_mb"),
+            level_day.alias("level_day"),
+            clamp(growth, -MAX_DAILY_GROWTH, MAX_DAILY_GROWTH).alias("growth"),
+        )
+        .distinct()
     )
 
 
@@ -59,25 +79,29 @@ def forecast_week(records: DataFrame, cutoff: date) -> DataFrame:
     """
     hours = materialise(hour_totals(records))
     past = hours.where(F.col("usage_day") < cutoff)
-    week = days_between(cutoff, cutoff + timedelta(DAYS_PER_WEEK - 1))
+    week = F.sequence(F.lit(cutoff), F.lit(cutoff + timedelta(DAYS_PER_WEEK - 1)))
     grid = (
         past.select("direction")
         .distinct()
-        .withColumn("usage_day", F.explode(F.lit(week)))
+        .withColumn("usage_day", F.explode(week))
         .withColumn("hour_of_day", F.explode(all_hours()))
-        .withColumn("weekend", is_weekend())
+        .withColumn("weekday", F.weekday("usage_day"))
     )
     volumes = hours.select(*_HOUR, "volume_mb")
     a_week_on = volumes.withColumn("usage_day", F.date_add("usage_day", DAYS_PER_WEEK))
 
-    expected = F.greatest(finite_or_null(F.col("expected_mb")), F.lit(0.0))
+    on_other_weekdays = F.avg("usual_mb").over(Window.partitionBy("direction", "hour_of_day"))
+    grown = 1 + F.col("growth") * (F.unix_date("usage_day") - F.col("level_day"))
+    modelled = finite_or_null(F.coalesce(F.col("usual_mb") * grown, on_other_weekdays))
+    expected = F.col("expected_mb")
     limit = LAST_WEEK_LIMIT * expected
-    departure = F.greatest(-limit, F.least(limit, F.col("baseline_mb") - expected))
+    departure = clamp(F.col("baseline_mb") - expected, -limit, limit)
     return (
         grid.join(volumes.withColumnRenamed("volume_mb", "actual_mb"), _HOUR, "left")
         .join(a_week_on.withColumnRenamed("volume_mb", "baseline_mb"), _HOUR, "left")
         .join(fit_traffic_model(past), _SLOT, "left")
         .fillna(0.0, ["actual_mb", "baseline_mb"])
+        .withColumn("expected_mb", F.greatest(modelled, F.lit(0.0)))
         .withColumn("forecast_mb", expected + LAST_WEEK_WEIGHT * departure)
         .select(*_HOUR, "actual_mb", "baseline_mb", "forecast_mb")
     )

@@ -22,6 +22,8 @@ HOURS_PER_STARTING_GROUP = 5
 # The search ends once at most this share of the services would still change groups.
 MAX_MOVING_SHARE = 0.01
 
+_SEGMENT_SCHEMA = "cluster_id int, services bigint, mean_profile array<double>"
+
 
 class Segment(NamedTuple):
     """A group's number of services and its mean share of each hour."""
@@ -33,6 +35,7 @@ class Segment(NamedTuple):
 
 def download_profiles(records: DataFrame) -> DataFrame:
     """Each downloading service's ``profile``: the share of each hour. Negative volumes count 0."""
+    shares = F.transform(hourly_volumes(), lambda volume: volume / F.col("total"))
     return (
         named(records)
         .where(F.col("direction") == DL)
@@ -40,10 +43,7 @@ def download_profiles(records: DataFrame) -> DataFrame:
         .agg(*for_each_hour("sum(greatest({}, 0D))"))
         .withColumn("total", day_volume())
         .where(F.col("total") > 0)
-        .select(
-            "service_id",
-            F.transform(hourly_volumes(), lambda mb: mb / F.col("total")).alias("profile"),
-        )
+        .select("service_id", shares.alias("profile"))
     )
 
 
@@ -53,21 +53,19 @@ def segment_services(records: DataFrame, segments_path: str) -> DataFrame:
     peak_hour = F.array_position("profile", F.array_max("profile")) - 1
     membership = F.floor(peak_hour / HOURS_PER_STARTING_GROUP).cast("int")
     segments, _ = _regroup(profiles, membership, membership)
-    while segments:
+    services = sum(segment.services for segment in segments)
+    while True:
+        ids = F.lit([segment.cluster_id for segment in segments]).cast("array<int>")
         distances = _distances_to(segments)
-        nearest = F.array_min(F.arrays_zip(distances, _ids_of(segments).alias("id")))["id"]
+        nearest = F.array_min(F.arrays_zip(distances, ids.alias("id")))["id"]
         regrouped, moving = _regroup(profiles, nearest, membership)
-        if moving <= MAX_MOVING_SHARE * sum(segment.services for segment in segments):
+        if moving <= MAX_MOVING_SHARE * services:
             break
         segments, membership = regrouped, nearest
 
-    _write(records.sparkSession, segments, segments_path)
-    own_distance = F.element_at(
-        F.map_from_arrays(_ids_of(segments), _distances_to(segments)), membership
-    )
-    return profiles.select(
-        "service_id", membership.alias("cluster_id"), own_distance.alias("distance")
-    )
+    small_table(records.sparkSession, segments, _SEGMENT_SCHEMA).write.parquet(segments_path)
+    distance = F.element_at(F.map_from_arrays(ids, distances), membership)
+    return profiles.select("service_id", membership.alias("cluster_id"), distance.alias("distance"))
 
 
 def usage_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,10 +89,6 @@ def _regroup(profiles: DataFrame, membership: Column, before: Column) -> tuple[l
     return sorted(Segment(*group[:3]) for group in groups), sum(group.moving for group in groups)
 
 
-def _ids_of(segments: list[Segment]) -> Column:
-    return F.lit([segment.cluster_id for segment in segments]).cast("array<int>")
-
-
 def _distances_to(segments: list[Segment]) -> Column:
     centres = np.reshape([segment.mean_profile for segment in segments], (-1, HOURS_PER_DAY))
 
@@ -105,8 +99,3 @@ def _distances_to(segments: list[Segment]) -> Column:
         return pa.ListArray.from_arrays(np.arange(len(points) + 1) * len(centres), lengths.ravel())
 
     return distances("profile")
-
-
-def _write(spark: SparkSession, segments: list[Segment], path: str) -> None:
-    schema = "cluster_id int, services bigint, mean_profile array<double>"
-    small_table(spark, segments, schema).coalesce(1).write.parquet(path)

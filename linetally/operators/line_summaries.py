@@ -31,9 +31,8 @@ class LenientSummary(NamedTuple):
 def summarise_strictly(data_lines: DataFrame) -> StrictSummary:
     """Summarise each file by usage date. A single invalid line fails its file, but no other."""
     is_valid = F.col("reason").isNull()
-    checked = check_lines(data_lines).withColumn(
-        "usage_date", F.when(is_valid, F.col("usage_date"))
-    )
+    date_if_valid = F.when(is_valid, F.col("usage_date"))
+    checked = check_lines(data_lines).withColumn("usage_date", date_if_valid)
     groups = materialise(summarise(checked, "file_path", "direction", "usage_date", "reason"))
     failures = groups.where(~is_valid).select(
         "file_path", "reason", F.col("total_customers").alias("invalid_lines")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.functions.dates import calendar_window, month_start
@@ -39,15 +39,13 @@ class ServiceSketches:
 
     def estimate(self, spans: Sequence[int] = SPANS_IN_DAYS) -> DataFrame:
         """For each stored day, the different services of the spans of days that end on it."""
-        estimates = (
-            F.hll_sketch_estimate(
-                F.hll_union_agg("services").over(
-                    calendar_window("direction", first=1 - days, last=0)
-                )
-            ).alias(f"services_{days}d")
-            for days in spans
-        )
-        return self._table.read().select(*_DAY, "records", *estimates)
+
+        def services_within(days: int) -> Column:
+            span = calendar_window("direction", first=1 - days, last=0)
+            united = F.hll_union_agg("services").over(span)
+            return F.hll_sketch_estimate(united).alias(f"services_{days}d")
+
+        return self._table.read().select(*_DAY, "records", *map(services_within, spans))
 
 
 def approx_active_services(spark: SparkSession, data_dir: str) -> DataFrame:

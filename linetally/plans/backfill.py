@@ -21,10 +21,8 @@ _SCHEMA = f"direction string, usage_day date, backfilled boolean, {SUMMARY_SCHEM
 
 def store_days(records: DataFrame, table_path: str, backfilled: bool = False) -> None:
     """Write the summary of dated records, replacing the days that they cover and no others."""
-    summary = summarise(records, "direction", "usage_day").withColumn(
-        "backfilled", F.lit(backfilled)
-    )
-    replace_small_partitions(summary, table_path, "usage_day")
+    days = summarise(records, "direction", "usage_day").withColumn("backfilled", F.lit(backfilled))
+    replace_small_partitions(days, table_path, "usage_day")
 
 
 def backfill(records: DataFrame, table_path: str, first_day: date, last_day: date) -> DataFrame:
@@ -43,9 +41,8 @@ def summary_backfill(
     """The summary as first published, with a range of days recomputed after late data came."""
     records = read_dated_records(spark, data_dir)
     table_path = scratch_path(spark, "daily-summary")
-    store_days(
-        records.where(F.col("loaded_at") < F.lit(published_on).cast("timestamp_ntz")), table_path
-    )
+    was_loaded = F.col("loaded_at") < F.lit(published_on).cast("timestamp_ntz")
+    store_days(records.where(was_loaded), table_path)
     return backfill(records, table_path, first_day, last_day)
 
 

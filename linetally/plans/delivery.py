@@ -32,6 +32,7 @@ from linetally.storage.partitions import (
     read_stored,
     replace_partitions,
     replace_small_partitions,
+    spread_if_small,
 )
 from linetally.storage.scratch import broadcast_if_small, materialise, scratch_path
 
@@ -156,7 +157,8 @@ class DeliveryRun:
     def _keep(self, files: DataFrame, table: str, *columns: str) -> None:
         folders = ("run_stamp", "file_version")
         lines = self._lines_of(files.where(is_csv("file_path")), *folders, "delivery", *columns)
-        replace_partitions(lines, f"{self._output_root}/{table}", *folders)
+        path = f"{self._output_root}/{table}"
+        replace_partitions(spread_if_small(lines, *folders), path, *folders)
 
     def _kept(self, table: str, *outcomes: str) -> DataFrame:
         path, stamps = f"{self._output_root}/{table}", self._stamps_with(*outcomes)

@@ -42,9 +42,8 @@ def link_equal_readings(records: DataFrame) -> DataFrame:
 
 def group_aliases(records: DataFrame) -> DataFrame:
     """Every linked id with its group, however long the chain of links between two members."""
-    return connected_components(link_equal_readings(records)).withColumnRenamed(
-        "node", "service_id"
-    )
+    groups = connected_components(link_equal_readings(records))
+    return groups.withColumnRenamed("node", "service_id")
 
 
 def service_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from linetally.functions.literals import (
 )
 from linetally.layout import DL, SUMMARY_FIGURES, SUMMARY_MEASURES, UL, directed_name
 from linetally.operators.columns import with_columns_once
+from linetally.storage.filesystem import Location
 from linetally.storage.partitions import replace_small_partitions, small_table
 
 _LINE = rf"^\{{'USAGE_DATE': ({STRING_LITERAL_PATTERN}), (.*)\}}$"
@@ -69,7 +70,8 @@ def read_summary_text(spark: SparkSession, path: str, *sources: str) -> DataFram
     folders = ("run_stamp", "direction", *sources)
     schema = ", ".join(f"{column} string" for column in ("line_text", *folders))
     lines = spark.read.schema(schema).text(path)
-    return parse_summaries(lines if lines.inputFiles() else small_table(spark, [], schema))
+    has_runs = any(name.startswith("run_stamp=") for name in Location(spark, path).names())
+    return parse_summaries(lines if has_runs else small_table(spark, [], schema))
 
 
 def _figure_keys() -> Column:

@@ -117,7 +117,7 @@ def replace_by_key(*keys: str) -> Combine:
         both = stored.withColumn("is_new", F.lit(False)).unionByName(
             batch.withColumn("is_new", F.lit(True))
         )
-        newest = F.max_by(F.struct(*values), "is_new").alias("newest")
+        newest = F.expr(f"max_by(struct({', '.join(values)}), is_new) AS newest")
         return both.groupBy(*keys).agg(newest).select(*keys, "newest.*")
 
     return combine

@@ -11,6 +11,7 @@ from linetally.storage.filesystem import Location
 
 # Without dictionaries, measures are written twice as fast. It suits files that are soon replaced.
 QUICK_WRITE = {"parquet.enable.dictionary": "false"}
+SMALL_INPUT_BYTES = 16 * 2**20
 
 
 def create_table(
@@ -50,6 +51,17 @@ def spread_by(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
 
 
+def spread_if_small(rows: DataFrame, *columns: str) -> DataFrame:
+    """Like ``spread_by`` if the rows come from so little data that one task would read them all."""
+    return spread_by(rows, *columns) if input_bytes(rows) <= SMALL_INPUT_BYTES else rows
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all the files and local tables that the rows are computed from."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(inputs.apply(i).stats().sizeInBytes())) for i in range(inputs.size()))
+
+
 def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a Parquet table, which is empty until its first write."""
     return read_folders(spark, [path] if Location(spark, path).exists() else [], schema)

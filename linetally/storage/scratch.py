@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.storage.filesystem import TemporaryFolder
-from linetally.storage.partitions import QUICK_WRITE, create_table
+from linetally.storage.partitions import QUICK_WRITE, create_table, input_bytes
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 BROADCAST_BYTES = 32 * 2**20
@@ -39,8 +39,7 @@ def broadcast_if_small(stored: DataFrame, max_bytes: int = BROADCAST_BYTES) -> D
 
     Beyond the bound they are left to a shuffle join, whose hot keys adaptive execution splits.
     """
-    size = stored._jdf.queryExecution().analyzed().stats().sizeInBytes()
-    return F.broadcast(stored) if int(str(size)) <= max_bytes else stored
+    return F.broadcast(stored) if input_bytes(stored) <= max_bytes else stored
 
 
 def _scratch_root(spark: SparkSession) -> str:

@@ -45,9 +45,8 @@ def stream_usage_cap_alerts(
     spark: SparkSession, data_dir: str, allowance_mb: float = ALLOWANCE_MB
 ) -> DataFrame:
     """The day on which each service's usage of a month reached the fair-use allowance."""
-    return replay(
-        spark, data_dir, "usage_history", partial(update_cap_alerts, allowance_mb=allowance_mb)
-    )
+    job = partial(update_cap_alerts, allowance_mb=allowance_mb)
+    return replay(spark, data_dir, "usage_history", job)
 
 
 def _add_usage(months: DataFrame, usage: DataFrame, allowance_mb: float) -> DataFrame:

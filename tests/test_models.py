@@ -81,6 +81,20 @@ def test_the_forecast_ignores_faulty_days_and_the_future(spark):
     assert week.count() == 7
 
 
+def test_the_forecast_follows_steady_growth_and_weekday_habits(spark):
+    rows = [
+        history_row(on=on, mb=(100 + on / 5) * (1.06 if on % 7 == 5 else 1)) for on in range(1, 64)
+    ]
+    week = forecast.forecast_week(records_of(spark, rows), day(57))
+    errors = forecast.forecast_errors(week).first()
+    assert errors.forecast_error_mb < errors.baseline_error_mb / 2
+
+
+def test_a_weekday_never_seen_is_forecast_from_the_others(spark):
+    week = forecast.forecast_week(records_of(spark, [history_row(on=1, mb=10.0)]), day(3))
+    assert set(values(week, "forecast_mb")) == {8.5, 10.0}
+
+
 def test_the_regression_equals_numpys_least_squares(spark, data_dir):
     points = select_from_records(
         """SELECT direction, ln(peak_kbps) AS y, 1.0::DOUBLE, ln(offpeak_kbps), ln(1 + volume),
