@@ -15,11 +15,14 @@ from linetally.plans.delivery import FAILED, read_ledger, read_output, run_deliv
 from linetally.plans.file_jobs import summarise_files, summarise_folder
 from linetally.plans.recovery import replay_quarantine
 from linetally.plans.warehouse import load_warehouse, read_published
+from linetally.reports.file_checks import find_copies, validate_files
 from linetally.reports.landing import dry_run
 from linetally.session import build_session
 from linetally.sources.landing import LandingFolder, daily_deliveries
 from linetally.sources.tables import read_dated_records, stream_table
+from linetally.sources.usage_files import read_lines
 from linetally.storage.merge_table import MergeTable
+from linetally.storage.scratch import materialise
 from linetally.streaming.cap_alerts import update_cap_alerts
 from linetally.streaming.dedup import pass_on_new_records
 from linetally.streaming.file_ingest import ingest_new_files
@@ -49,6 +52,15 @@ def main(argv: Sequence[str] | None = None) -> int:
     return args.run(build_session(), args) or 0
 
 
+def _check(spark: SparkSession, args: Namespace) -> int:
+    """Account for every line of some files, and list the files that are copies of one another."""
+    lines = read_lines(spark, [args.input], root=args.input)
+    files = materialise(validate_files(lines))
+    _put_out(files.orderBy("passes", "file_path"))
+    _put_out(find_copies(lines).orderBy("first_path", "file_path"))
+    return 0 if files.where(~files.passes).isEmpty() else EXIT_INVALID_INPUT
+
+
 def _summarise(spark: SparkSession, args: Namespace) -> int:
     """Summarise each usage file as text. A file with an invalid line fails."""
     result = summarise_files(spark, args.input, args.output, args.direction, args.run_time)
@@ -129,6 +141,7 @@ def _build_parser() -> ArgumentParser:
         command.add_argument("--run-time", type=datetime.fromisoformat, help="default: now, in UTC")
         return command
 
+    add("check", _check, "input")
     add_file_job("summarise", _summarise).add_argument("--direction", choices=DIRECTIONS)
     add_file_job("summarise-folder", _summarise_folder)
     add_file_job("ingest", _ingest)

@@ -3,6 +3,9 @@
 In each pass every node joins whichever of itself and its neighbours has the least hash, and the
 links are rewritten between those. A fixed share of the nodes is expected to go each time, so even
 a long chain takes a logarithmic number of passes, and the number of links never grows.
+
+The first pass goes by the nodes' own order instead. That finishes off the commonest shape at once:
+a star, of any size, around its least node.
 """
 
 from itertools import count
@@ -49,7 +52,8 @@ def _distinct_links(links: DataFrame) -> DataFrame:
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
     ends = ("node", "neighbour")
-    bids = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in ends)
+    luck = {end: F.xxhash64(F.lit(seed), end) if seed else F.lit(0) for end in ends}
+    bids = (F.struct(luck[end].alias("luck"), F.col(end).alias("id")) for end in ends)
     offers = links.select(F.least(*bids).alias("bid"), F.explode(F.array(*ends)).alias("end"))
     return offers.groupBy(F.col("end").alias("node")).agg(F.min("bid")["id"].alias("leader"))
 

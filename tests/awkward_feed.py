@@ -37,7 +37,7 @@ ODD_DATES = [
 GOOD_NUMBERS = ["1e3", "+2", "-3", ".5", "5.", " 0.71 ", "2.5E-1", "-0", "007", "1e-999"]
 BAD_NUMBERS = [
     *("", " ", "n/a", "1_000", "NaN", "nan", "inf", "-Infinity", "1e999", "9" * 400, "1.5d", "2f"),
-    *("0x1p3", "1.2.3", "1 2", "\t1", "1e", "e1", ".", "-", "+-1", "٣", '"1"'),
+    *("0x1p3", "1.2.3", "1 2", "\t1", "1\r", "1e", "e1", ".", "-", "+-1", "٣", '"1"'),
 ]
 
 

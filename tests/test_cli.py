@@ -15,6 +15,13 @@ def run(spark, monkeypatch):
     return lambda *words: cli.main([str(word) for word in words])
 
 
+def test_check_passes_valid_files_and_shows_copies(run, tmp_path, capsys):
+    for name in ("A_B_DL_0.csv", "A_B_DL_1.csv"):
+        write_csv(tmp_path / name, [csv_line()])
+    assert run("check", tmp_path) == 0
+    assert "|A_B_DL_1.csv|A_B_DL_0.csv|2 " in capsys.readouterr().out
+
+
 def test_summarise_reports_a_failed_file_in_its_exit_status(run, tmp_path, capsys):
     good = write_csv(tmp_path / DL_NAME, [csv_line()])
     bad = write_csv(tmp_path / UL_NAME, ["short"])

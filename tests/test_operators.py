@@ -2,14 +2,15 @@
 
 import random
 import statistics
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from linetally.operators import components
 from linetally.operators.batches import split_into_batches
 from linetally.operators.clipping import clip_outliers
-from linetally.operators.components import connected_components
 from linetally.operators.intervals import consecutive_days, merge_intervals
 from linetally.operators.ranking import exact_percentiles, with_ranks
 from linetally.storage.partitions import small_table
@@ -81,10 +82,20 @@ def test_components_equal_those_found_by_merging_sets(spark):
             united = groups.get(a, {a}) | groups.get(b, {b})
             groups.update(dict.fromkeys(united, united))
 
-    found = connected_components(small_table(spark, links, "node string, neighbour string"))
+    found = components.connected_components(
+        small_table(spark, links, "node string, neighbour string")
+    )
     assert values(found) == sorted((node, min(group), len(group)) for node, group in groups.items())
 
 
+def test_a_star_around_its_least_node_takes_a_single_pass(spark):
+    star = spark.range(1, 20_000).selectExpr("id AS node", "0L AS neighbour")
+    with patch.object(components, "_choose_leaders", wraps=components._choose_leaders) as passes:
+        groups = components.connected_components(star).select("group_id", "group_size").distinct()
+    assert values(groups) == [(0, 20_000)]
+    assert passes.call_count == 1
+
+
 @pytest.mark.parametrize("max_values_in_task", [1, 10, 1000])
 def test_clipping_inside_and_across_tasks_follows_the_rule(spark, max_values_in_task):
     rng = random.Random(4)
