@@ -48,7 +48,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, and return its exit status."""
     args = _build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    logging.getLogger("linetally").setLevel(logging.INFO)
     return args.run(build_session(), args) or 0
 
 
@@ -157,9 +156,10 @@ def _build_parser() -> ArgumentParser:
     days = add("backfill", _backfill, "data_dir", "table")
     days.add_argument("first_day", type=date.fromisoformat)
     days.add_argument("last_day", type=date.fromisoformat)
-    add("stream", _stream, "inbox", "output").add_argument(
-        "--job", choices=STREAM_JOBS, required=True
-    )
+
+    stream = add("stream", _stream, "inbox", "output")
+    stream.add_argument("--job", choices=STREAM_JOBS, required=True)
+
     table = add("table", _table, "table").add_mutually_exclusive_group()
     table.add_argument("--output", help="a new Parquet table for all rows")
     table.add_argument("--superseded", action="store_true", help="list the folders no longer used")

@@ -31,7 +31,7 @@ def score_records(records: DataFrame, model: Gaussians) -> DataFrame:
     means, precisions = model
 
     @F.arrow_udf("struct<score: double, position: long, expected: double>")
-    def judge(directions: pa.Array, measures: pa.Array) -> pa.Array:
+    def assess(directions: pa.Array, measures: pa.Array) -> pa.Array:
         direction, row = directions.to_numpy(), np.arange(len(directions))
         values = measures.flatten().to_numpy().reshape(-1, len(RECORD_MEASURES))
         centred = values - means[direction]
@@ -44,9 +44,9 @@ def score_records(records: DataFrame, model: Gaussians) -> DataFrame:
             [score, position, expected], ["score", "position", "expected"]
         )
 
-    judged = records.withColumn("verdict", judge(direction_index(), log_scaled(RECORD_MEASURES)))
+    assessed = records.withColumn("verdict", assess(direction_index(), log_scaled(RECORD_MEASURES)))
     position = F.col("verdict.position").cast("int")
-    return judged.select(
+    return assessed.select(
         "record_id",
         "direction",
         "service_id",

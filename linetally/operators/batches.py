@@ -1,13 +1,36 @@
-"""Cutting a large load into batches that can be applied, and retried, one at a time."""
+"""Cutting a large load into named batches that can be applied, and retried, one at a time.
+
+The batches together hold every row once, and rows with the same key stay together.
+"""
+
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+Batches = list[tuple[str, DataFrame]]
 
-def split_into_batches(rows: DataFrame, key: str, batches: int) -> list[tuple[str, DataFrame]]:
-    """Named batches that together hold every row once. Rows with the same key stay together."""
-    if batches < 1:
-        raise ValueError("there must be at least one batch")
-    names = [f"batch-{number}-of-{batches}" for number in range(1, batches + 1)]
+
+def split_by_hash(rows: DataFrame, key: str, batches: int) -> Batches:
+    """Share the keys out evenly, whatever their type."""
+    names = _names(batches)
     batch_of_row = F.get(F.lit(names), F.pmod(F.hash(key), F.lit(batches)))
     return [(name, rows.where(batch_of_row == name)) for name in names]
+
+
+def split_by_range(rows: DataFrame, key: str, batches: int) -> Batches:
+    """Cut a whole-number key without nulls into equal ranges, lowest first.
+
+    If the rows are stored roughly in key order, each batch reads only its own part of them.
+    """
+    names = _names(batches)
+    least, greatest = (bound or 0 for bound in rows.agg(F.min(key), F.max(key)).first())
+    cuts = [least + (greatest + 1 - least) * cut // batches for cut in range(batches + 1)]
+    ranges = (F.col(key).between(start, end - 1) for start, end in pairwise(cuts))
+    return [(name, rows.where(is_inside)) for name, is_inside in zip(names, ranges, strict=True)]
+
+
+def _names(batches: int) -> list[str]:
+    if batches < 1:
+        raise ValueError("there must be at least one batch")
+    return [f"batch-{number}-of-{batches}" for number in range(1, batches + 1)]

@@ -4,6 +4,7 @@ Parsing is by far the dearest step of a file job. Both operators here therefore
 form groups of their own beside the summary rows, store the grouped result, and split that.
 """
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,8 @@ from linetally.operators.lines import REJECT_COLUMNS, check_lines
 from linetally.operators.summary import summarise
 from linetally.storage.scratch import materialise
 
+_log = logging.getLogger(__name__)
+
 
 class StrictSummary(NamedTuple):
     """Summaries of the wholly valid files, and ``file_path, reason, invalid_lines`` of the rest."""
@@ -40,6 +43,12 @@ def summarise_strictly(data_lines: DataFrame) -> StrictSummary:
     return StrictSummary(groups.join(failures, "file_path", "left_anti").drop("reason"), failures)
 
 
+def log_failures(failures: DataFrame) -> None:
+    """Name each failed file in the log."""
+    for failure in failures.toLocalIterator():
+        _log.error("%s failed: %s (%d invalid lines)", *failure)
+
+
 def summarise_leniently(
     data_lines: DataFrame, *keys: str, weight: str | None = None
 ) -> LenientSummary:

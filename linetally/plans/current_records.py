@@ -4,9 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linetally.functions.dates import week_start
 from linetally.layout import RECORD_MEASURES, doubles_schema
-from linetally.operators.batches import split_into_batches
-from linetally.operators.records import RECORD_KEY, RECORDS_SQL, current_records, named
-from linetally.sources.tables import read_dated_records
+from linetally.operators.batches import split_by_range
+from linetally.operators.records import (
+    RECORD_KEY,
+    RECORDS_SQL,
+    current_records,
+    dated,
+    named,
+    valid_records,
+)
+from linetally.sources.tables import read_table
 from linetally.storage.merge_table import MergeTable
 from linetally.storage.scratch import scratch_path
 
@@ -40,11 +47,11 @@ class CurrentRecords:
 
 
 def current_records_upsert(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
-    """The current records, from the history applied in unordered batches, one of them twice."""
+    """The current records, from the history applied in batches: newest first, one twice."""
     table = CurrentRecords(spark, scratch_path(spark, "current-records"))
-    arrivals = split_into_batches(read_dated_records(spark, data_dir), "record_id", batches)
-    for name, records in [*arrivals, arrivals[0]]:
-        table.upsert(name, records)
+    loads = split_by_range(read_table(spark, data_dir, "usage_history"), "record_id", batches)
+    for name, history in [*reversed(loads), loads[-1]]:
+        table.upsert(name, dated(valid_records(history)))
     return table.read()
 
 

@@ -13,7 +13,7 @@ A delivery's run stamp comes from its due time, each write replaces only its own
 the ledger is written last. A run that stops anywhere is therefore simply started again.
 """
 
-from functools import cached_property, reduce
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from linetally.functions.dates import run_stamp_of
 from linetally.functions.paths import direction_of, is_csv
 from linetally.layout import DL, SUMMARY_SCHEMA, UL
 from linetally.operators.gate import FILE_VERSION, GATE_SQL, gate, pending
-from linetally.operators.line_summaries import StrictSummary, summarise_strictly
+from linetally.operators.line_summaries import StrictSummary, log_failures, summarise_strictly
 from linetally.operators.lines import LINES_SQL, data_lines
 from linetally.operators.summary import SUMMARY_FIGURES_SQL
 from linetally.sources.landing import CapturedLandingArea, LandingArea
@@ -61,6 +61,7 @@ class DeliveryRun:
         self._ledger_path = ledger_path
         self._output_root = output_root
         self._pending = materialise(_settle_files(area, read_ledger(area.spark, ledger_path)))
+        self._paired = self._pending.where(F.col("outcome").isNull())
 
     def complete(self) -> None:
         """Take all steps that have work to do, in the order that makes a restart safe."""
@@ -93,13 +94,20 @@ class DeliveryRun:
         entries = self._files_with(*outcomes).repartition("delivery")
         entries.select(*FILE_VERSION, "run_stamp").write.mode("append").parquet(self._ledger_path)
 
+    def failures(self) -> DataFrame:
+        """``file_path, reason, invalid_lines`` of the paired files that fail their delivery."""
+        unreadable = self._paired.where(~self._area.can_read("file_path")).select(
+            "file_path", F.lit("unreadable"), F.lit(0)
+        )
+        return self._checked[UL].failures.union(self._checked[DL].failures).union(unreadable)
+
     def report(self) -> DataFrame:
         """What became of each expected delivery. ``lines_kept`` is counted in what was stored."""
         count = F.count("*")
         summaries = self._summaries(UL).unionByName(self._summaries(DL))
         kept = self._kept("archive", ARCHIVED).unionByName(self._kept("quarantine", *QUARANTINED))
         figures = (
-            self._judged.groupBy("delivery").agg(
+            self._decided.groupBy("delivery").agg(
                 count.alias("pending_files"), F.max("outcome").alias("outcome")
             ),
             summaries.groupBy("delivery").agg(count.alias("summary_rows")),
@@ -114,19 +122,15 @@ class DeliveryRun:
     def _checked(self) -> dict[str, StrictSummary]:
         """The paired upload files validated and summarised, then the download files."""
         checked = {}
-        paired = self._pending.where(F.col("outcome").isNull())
         for direction in (UL, DL):
-            files = paired.where(direction_of("file_path") == direction)
+            files = self._paired.where(direction_of("file_path") == direction)
             checked[direction] = summarise_strictly(data_lines(self._lines_of(files)))
         return checked
 
     @cached_property
-    def _judged(self) -> DataFrame:
+    def _decided(self) -> DataFrame:
         """The pending files, now that validation has also given the paired ones an outcome."""
-        unreadable = self._pending.where(~self._area.can_read("file_path"))
-        bad_files = (unreadable, self._checked[UL].failures, self._checked[DL].failures)
-        bad_paths = reduce(DataFrame.union, (files.select("file_path") for files in bad_files))
-        failed = self._pending.join(bad_paths, "file_path", "left_semi")
+        failed = self._paired.join(self.failures(), "file_path", "left_semi")
         verdicts = failed.select("delivery", F.lit(FAILED).alias("verdict")).distinct()
         return materialise(
             self._pending.join(verdicts, "delivery", "left")
@@ -136,14 +140,14 @@ class DeliveryRun:
 
     @cached_property
     def _stamps(self) -> list[Row]:
-        return self._judged.select("run_stamp", "outcome").distinct().collect()
+        return self._decided.select("run_stamp", "outcome").distinct().collect()
 
     def _stamps_with(self, *outcomes: str) -> set[str]:
         return {stamp for stamp, outcome in self._stamps if outcome in outcomes}
 
     def _files_with(self, *outcomes: str) -> DataFrame:
         """Quarantine is decided from the listing, so asking for that alone validates nothing."""
-        files = self._pending if set(outcomes) <= set(QUARANTINED) else self._judged
+        files = self._pending if set(outcomes) <= set(QUARANTINED) else self._decided
         return files.where(F.col("outcome").isin(*outcomes))
 
     def _lines_of(self, files: DataFrame, *columns: str) -> DataFrame:
@@ -171,11 +175,12 @@ def run_deliveries(area: LandingArea, ledger_path: str, output_root: str) -> Dat
     """Handle every expected delivery of a landing area, and report what happened to each.
 
     The ``outcome`` is ``archived``, ``skipped``, ``failed``, or the reason for quarantine:
-    ``file_count`` or ``unpaired``. A failed delivery's files stay pending. One run at a time may
-    use a ledger.
+    ``file_count`` or ``unpaired``. A failed delivery's files stay pending, and those at fault are
+    logged. One run at a time may use a ledger.
     """
     run = DeliveryRun(area, ledger_path, output_root)
     run.complete()
+    log_failures(run.failures())
     return run.report()
 
 

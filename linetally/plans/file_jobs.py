@@ -1,6 +1,5 @@
 """The daily jobs that turn usage files into summaries."""
 
-import logging
 from datetime import datetime
 
 from pyspark.sql import SparkSession
@@ -10,6 +9,7 @@ from linetally.functions.dates import run_stamp_at
 from linetally.operators.line_summaries import (
     LenientSummary,
     StrictSummary,
+    log_failures,
     summarise_leniently,
     summarise_strictly,
 )
@@ -17,8 +17,6 @@ from linetally.sources.summary_text import write_summary_text
 from linetally.sources.usage_files import read_csv_lines
 from linetally.storage.partitions import replace_partitions, replace_small_partitions
 
-_log = logging.getLogger(__name__)
-
 
 def summarise_files(
     spark: SparkSession,
@@ -36,8 +34,7 @@ def summarise_files(
     """
     result = summarise_strictly(read_csv_lines(spark, input_path, direction))
     write_summary_text(result.summaries, output_path, run_stamp_at(run_time), "file_path")
-    for failure in result.failures.toLocalIterator():
-        _log.error("%s failed: %s in %d line(s)", *failure)
+    log_failures(result.failures)
     return result
 
 

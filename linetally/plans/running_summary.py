@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from linetally.layout import RECORD_MEASURES, SUMMARY_SCHEMA
-from linetally.operators.batches import split_into_batches
+from linetally.operators.batches import split_by_hash
 from linetally.operators.lines import LINES_SQL, accepted, check_lines, csv_data_lines
 from linetally.operators.records import RECORDS_SQL
 from linetally.operators.summary import SUMMARY_FIGURES_SQL, merge_summaries, summarise
@@ -39,7 +39,7 @@ def summary_incremental_merge(spark: SparkSession, data_dir: str, batches: int =
     summary = RunningSummary(spark, scratch_path(spark, "running-summary"))
     summary.add("history", read_valid_records(spark, data_dir))
     lines = csv_data_lines(read_table(spark, data_dir, "usage_lines"))
-    arrivals = split_into_batches(accepted(check_lines(lines)), "file_path", batches)
+    arrivals = split_by_hash(accepted(check_lines(lines)), "file_path", batches)
     for name, records in [*arrivals, arrivals[0]]:
         summary.add(name, records)
     return summary.read()

@@ -55,7 +55,7 @@ def profile_measures(history: DataFrame) -> DataFrame:
 
 
 def lay_against_calendar(records: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """Judge every day of a range, in both directions, by the median count of the week before."""
+    """Rate every day of a range, in both directions, by the median count of the week before."""
     counts = (
         dated_between(records, first_day - timedelta(DAYS_PER_WEEK), last_day)
         .groupBy("direction", "usage_day")
@@ -141,7 +141,7 @@ calendar AS (
     SELECT unnest(['UL', 'DL']) AS direction, d::DATE AS usage_day
     FROM generate_series(DATE '2023-11-27', DATE '2024-02-04', INTERVAL 1 DAY) days(d)
 ),
-judged AS (
+compared AS (
     SELECT c.direction, c.usage_day,
            coalesce(max(n) FILTER (o.usage_day = c.usage_day), 0) AS records,
            median(n) FILTER (o.usage_day < c.usage_day) AS usual_records
@@ -153,5 +153,5 @@ judged AS (
 SELECT *, CASE WHEN records = 0 THEN 'missing' WHEN usual_records IS NULL THEN 'ok'
                WHEN records < 0.75 * usual_records THEN 'low'
                WHEN records > 1.25 * usual_records THEN 'high' ELSE 'ok' END AS status
-FROM judged
+FROM compared
 """

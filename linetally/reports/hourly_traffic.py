@@ -150,7 +150,7 @@ WITH {RECORDS_SQL},
 hours AS (
     SELECT direction, usage_day, hour_of_day, avg(mb) AS mean_mb FROM record_hours GROUP BY ALL
 ),
-judged AS (
+compared AS (
     SELECT h.direction, h.usage_day, h.hour_of_day, h.mean_mb, median(e.mean_mb) AS usual_mb
     FROM hours h JOIN hours e USING (direction, hour_of_day)
     WHERE h.usage_day - e.usage_day IN (7, 14, 21, 28)
@@ -158,6 +158,6 @@ judged AS (
     HAVING count(*) >= 2 AND usual_mb > 0
 )
 SELECT *, mean_mb / usual_mb AS ratio, if(ratio > 1, 'surge', 'drop') AS kind
-FROM judged
+FROM compared
 WHERE round(ratio, 6) >= 2 OR round(ratio, 6) <= 0.5
 """

@@ -4,7 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linetally.functions.dates import days_between
@@ -73,7 +73,10 @@ class LandingFolder(LandingArea):
             for file in Location(self.spark, self._root).files()
         ]
         listing = small_table(self.spark, objects, "path string, size bigint, time timestamp_ntz")
-        return listing.withColumn("file_path", logical_path(F.col("path")))
+        path, stands_for = F.col("path"), logical_path(F.col("path"))
+        # Beside name.csv, name.csv.gz is a file of its own, which the gate must count.
+        has_plain_twin = F.bool_or(path == stands_for).over(Window.partitionBy(stands_for))
+        return listing.withColumn("file_path", F.when(has_plain_twin, path).otherwise(stands_for))
 
 
 class CapturedLandingArea(LandingArea):

@@ -72,11 +72,10 @@ def _as_lines(text: DataFrame, root: str) -> DataFrame:
     # A split has at most one line more than it has bytes, so doubled offsets never overlap.
     line_no = 2 * offset + _place_in_split(F.xxhash64(uri, offset))
     lines = text.select(logical_path(uri).alias("uri"), line_no.alias("line_no"), "value")
+    prefix = F.lit(Location(text.sparkSession, root).prefix)
     return with_columns_once(
         lines,
-        file_path=F.replace(
-            _decoded(F.col("uri")), F.lit(Location(text.sparkSession, root).prefix)
-        ),
+        file_path=F.replace(_decoded(F.col("uri")), prefix),
         line_text=F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value)"),
     ).select("file_path", "line_no", "line_text")
 

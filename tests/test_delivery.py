@@ -6,7 +6,7 @@ import pytest
 
 from linetally.plans.delivery import DeliveryRun, read_ledger, read_output, run_deliveries
 from linetally.plans.recovery import replay_quarantine
-from linetally.reports.landing import take_stock
+from linetally.reports.landing import dry_run, take_stock
 from linetally.sources.landing import LandingFolder, daily_deliveries
 from tests.compare import stored_files, values
 from tests.feed import DL_NAME, HEADER, UL_NAME, csv_line, day, write_csv
@@ -132,10 +132,18 @@ def test_compressed_and_parted_files_with_odd_names_are_delivered(site):
     assert site.run() == {1: (2, "archived", 3, 7)}
 
 
-def test_a_file_that_spark_cannot_open_fails_its_delivery(site):
+def test_a_file_beside_its_compressed_copy_does_not_pass_the_gate(site):
+    for name in (UL_NAME, DL_NAME, f"{DL_NAME}.gz"):
+        site.land(1, name)
+    decisions = dry_run(site.area, site.read("ledger")).where("pending_files > 0")
+    assert values(decisions, "pending_files", "decision") == [(3, "quarantine")]
+
+
+def test_a_file_that_spark_cannot_open_fails_its_delivery(site, caplog):
     site.land(1, UL_NAME)
     site.land(1, "_B_DL_0.csv")
     assert site.run() == {1: (2, "failed", 0, 0)}
+    assert "_B_DL_0.csv failed: unreadable" in caplog.text
 
 
 def test_taking_stock_lists_empty_and_hidden_objects_too(site):

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linetally.operators import components
-from linetally.operators.batches import split_into_batches
+from linetally.operators.batches import split_by_hash, split_by_range
 from linetally.operators.clipping import clip_outliers
 from linetally.operators.intervals import consecutive_days, merge_intervals
 from linetally.operators.ranking import exact_percentiles, with_ranks
@@ -125,8 +125,12 @@ def test_clipping_inside_and_across_tasks_follows_the_rule(spark, max_values_in_
     assert {key: figures for key, *figures in found} == expected
 
 
-def test_batches_hold_every_row_once(spark):
-    rows = small_table(spark, [(n,) for n in [None, *range(50)]], "key int")
-    batches = [batch.collect() for _, batch in split_into_batches(rows, "key", 3)]
+@pytest.mark.parametrize(
+    ("split", "keys"),
+    [(split_by_hash, [None, *range(50)]), (split_by_range, [-(2**63), -1, 0, 0, 2**63 - 1])],
+)
+def test_batches_hold_every_row_once(spark, split, keys):
+    rows = small_table(spark, [(key,) for key in keys], "key bigint")
+    batches = [values(batch) for _, batch in split(rows, "key", 3)]
     assert all(batches)
-    assert sorted(sum(batches, []), key=str) == sorted(rows.collect(), key=str)
+    assert sorted(sum(batches, []), key=str) == sorted(keys, key=str)

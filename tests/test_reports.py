@@ -58,7 +58,7 @@ def test_copies_are_told_by_their_lines_even_if_all_hashes_collide(spark, hashes
     ]
 
 
-def test_the_calendar_judges_a_day_by_the_days_before_it_that_have_records(spark):
+def test_the_calendar_rates_a_day_by_the_days_before_it_that_have_records(spark):
     counts = {0: 4, 1: 3, 3: 2, 4: 4}
     rows = [history_row(on=on) for on, count in counts.items() for _ in range(count)]
     calendar = feed_quality.lay_against_calendar(records_of(spark, rows), day(1), day(4))
