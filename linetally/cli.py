@@ -20,7 +20,7 @@ from linetally.reports.landing import dry_run
 from linetally.session import build_session
 from linetally.sources.landing import LandingFolder, daily_deliveries
 from linetally.sources.tables import read_dated_records, stream_table
-from linetally.sources.usage_files import read_lines
+from linetally.sources.usage_files import folder_of, read_lines
 from linetally.storage.merge_table import MergeTable
 from linetally.storage.scratch import materialise
 from linetally.streaming.cap_alerts import update_cap_alerts
@@ -53,7 +53,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _check(spark: SparkSession, args: Namespace) -> int:
     """Account for every line of some files, and list the files that are copies of one another."""
-    lines = read_lines(spark, [args.input], root=args.input)
+    lines = read_lines(spark, [args.input], folder_of(spark, args.input))
     files = materialise(validate_files(lines))
     _put_out(files.orderBy("passes", "file_path"))
     _put_out(find_copies(lines).orderBy("first_path", "file_path"))

@@ -9,6 +9,7 @@ record for the header after a blank first line, and does not return a line as it
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from linetally.layout import FIELDS
 from linetally.operators.columns import with_columns_once
 from linetally.operators.lines import csv_data_lines, parse_lines
 from linetally.sources.file_streams import file_stream_reader
-from linetally.storage.filesystem import Location
+from linetally.storage.filesystem import Location, escape_glob
 
 _COMPRESSIONS = ("gz", "bz2", "deflate", "lz4", "snappy", "zst")
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
@@ -39,13 +40,14 @@ def read_lines(spark: SparkSession, paths: Sequence[str], root: str) -> DataFram
 def read_csv_lines(spark: SparkSession, path: str, direction: str | None = None) -> DataFrame:
     """The data lines of the ``.csv`` files at a path, which may be a file, folder or glob.
 
-    With ``direction``, files whose name gives the other direction are not opened.
+    ``file_path`` is relative to ``folder_of`` the path. With ``direction``, files whose name gives
+    the other direction are not opened.
     """
     text = spark.read.options(**_TEXT_OPTIONS).text(path, pathGlobFilter=_CSV_NAMES)
     if direction is not None:
         own_direction = direction_of(logical_path(F.col("_metadata.file_path")))
         text = text.where(F.coalesce(own_direction, F.lit(direction)) == direction)
-    return csv_data_lines(_as_lines(text, root=path))
+    return csv_data_lines(_as_lines(text, folder_of(spark, path)))
 
 
 def stream_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,6 +61,16 @@ def scan_usage_files(spark: SparkSession, path: str) -> DataFrame:
     return parse_lines(read_csv_lines(spark, path)).selectExpr("file_path", "direction", *FIELDS)
 
 
+def folder_of(spark: SparkSession, path: str) -> str:
+    """The folder that a path names, or in which a ``.csv`` file or a glob lies.
+
+    A file is therefore known by the same name whether it is given itself or through its folder.
+    """
+    names = str(Location(spark, path)).split("/")
+    folders = takewhile(lambda name: escape_glob(name) == name and ".csv" not in name, names)
+    return "".join(f"{name}/" for name in folders)
+
+
 def logical_path(path: Column) -> Column:
     """The ``.csv`` file that a part or a compressed file stands for; any other path unchanged."""
     name, extension = base_name(path), F.substring_index(path, ".", -1)

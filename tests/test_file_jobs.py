@@ -1,7 +1,10 @@
 """The strict and the lenient job, from files on disk to published summaries."""
 
+import ast
 from datetime import datetime
 
+import pytest
+
 from linetally.layout import SPEED_EXTREMES, SPEED_MEANS
 from linetally.plans.file_jobs import summarise_files, summarise_folder
 from linetally.plans.warehouse import load_warehouse, read_published
@@ -44,6 +47,24 @@ def test_upload_and_download_jobs_publish_hand_computed_figures_side_by_side(spa
     ]
 
 
+def test_a_day_of_twenty_records_is_published_in_the_expected_form(spark, tmp_path):
+    figures = [(479, 224, 51, 48), (4425, 4749, 51, 48), (2825, 2276, 53.18, 48.08)]
+    figures += [(2826, 2283, 51, 48)] * 17
+    lines = [
+        csv_line("S1", "21/01/2022", (peak, offpeak, "", ""), volumes + [0] * 22)
+        for peak, offpeak, *volumes in figures
+    ]
+    summarise_files(spark, str(write_csv(tmp_path / DL_NAME, lines)), f"{tmp_path}/out")
+
+    (published,) = tmp_path.glob(f"out/*/direction=DL/file_path={DL_NAME}/*.txt")
+    assert published.read_text().startswith(
+        "{'USAGE_DATE': '21/01/2022', 'TOTAL_CUSTOMERS': 20, 'PEAK_DL_AVG_SPEED': 2788.55, "
+    )
+    assert list(ast.literal_eval(published.read_text()).values())[3:10] == pytest.approx(
+        [2303.0, 479.0, 4425.0, 224.0, 4749.0, 1022.18, 960.08], rel=1e-12
+    )
+
+
 def test_a_bad_file_is_named_and_not_published_while_others_go_on(spark, tmp_path, caplog):
     write_csv(tmp_path / "in" / "A_B_DL_good.csv", [csv_line()])
     write_csv(tmp_path / "in" / "A_B_DL_same.csv", [csv_line()])

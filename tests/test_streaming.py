@@ -112,6 +112,7 @@ def test_a_replay_delivers_every_row_once(spark, tmp_path, files, name, batch_co
         pq.write_table(
             arrow_table("usage_history", rows[file::files]), folder / (name % file)
         )
+        os.utime(folder / (name % file), (0, 0))
     batches = []
 
     def job(stream, output_path):

@@ -61,13 +61,15 @@ def test_paths_come_back_as_they_are_named(spark, tmp_path):
     assert values(scanned, "file_path", "direction") == [(name, "UL")]
 
 
-def test_each_file_of_a_glob_has_its_own_direction(spark, tmp_path):
-    paths = [write_csv(tmp_path / name, [HEADER]) for name in (DL_NAME, UL_NAME)]
-    scanned = scan_usage_files(spark, f"{tmp_path}/AAA1_*.csv")
-    assert values(scanned, "file_path", "direction") == [
-        (f"file:{paths[0]}", "DL"),
-        (f"file:{paths[1]}", "UL"),
-    ]
+def test_a_file_has_one_name_and_direction_however_it_is_given(spark, tmp_path):
+    def files_at(path):
+        return values(scan_usage_files(spark, str(path)), "file_path", "direction")
+
+    for name in (DL_NAME, UL_NAME):
+        write_csv(tmp_path / name, [HEADER])
+    assert files_at(tmp_path) == [(DL_NAME, "DL"), (UL_NAME, "UL")]
+    assert files_at(tmp_path / "AAA1_*") == [(DL_NAME, "DL"), (UL_NAME, "UL")]
+    assert files_at(tmp_path / UL_NAME) == [(UL_NAME, "UL")]
 
 
 def test_the_other_directions_files_are_not_opened(spark, tmp_path):
