@@ -9,6 +9,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from linetally.catalog import QUERIES
+from linetally.functions.paths import is_csv
 from linetally.layout import DIRECTIONS
 from linetally.plans.backfill import backfill
 from linetally.plans.delivery import FAILED, read_ledger, read_output, run_deliveries
@@ -57,7 +58,8 @@ def _check(spark: SparkSession, args: Namespace) -> int:
     files = materialise(validate_files(lines))
     _put_out(files.orderBy("passes", "file_path"))
     _put_out(find_copies(lines).orderBy("first_path", "file_path"))
-    return 0 if files.where(~files.passes).isEmpty() else EXIT_INVALID_INPUT
+    failing = files.where(is_csv("file_path") & ~files.passes)
+    return 0 if failing.isEmpty() else EXIT_INVALID_INPUT
 
 
 def _summarise(spark: SparkSession, args: Namespace) -> int:

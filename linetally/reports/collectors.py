@@ -39,10 +39,8 @@ def find_file_gaps(history: DataFrame) -> DataFrame:
         .select(
             *feed,
             "file_day",
-            *(
-                F.when(was_sent, F.col(name)).otherwise(0).alias(name)
-                for name in ("files", "records")
-            ),
+            F.when(was_sent, F.col("files")).otherwise(0).alias("files"),
+            F.when(was_sent, F.col("records")).otherwise(0).alias("records"),
         )
     )
 

@@ -67,9 +67,8 @@ def find_copies(lines: DataFrame, line_hash: Column | None = None) -> DataFrame:
             break
     files = reduce(DataFrame.unionByName, confirmed)
     groups = files.groupBy("first_path").agg(F.count("*").alias("copies")).where("copies > 1")
-    return files.join(groups, "first_path").select(
-        "file_path", "first_path", "copies", "data_lines"
-    )
+    copies = files.join(groups, "first_path")
+    return copies.select("file_path", "first_path", "copies", "data_lines")
 
 
 def file_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,13 +96,13 @@ def _compare_with_first(lines: DataFrame, suspects: DataFrame) -> DataFrame:
         .groupBy("first_path", "file_path", "line_text")
         .count()
     )
-    firsts = counts.where(F.col("file_path") == F.col("first_path"))
+    is_first = F.col("file_path") == F.col("first_path")
     shared = (
-        counts.join(firsts, ["first_path", "line_text", "count"], "left_semi")
+        counts.join(counts.where(is_first), ["first_path", "line_text", "count"], "left_semi")
         .groupBy("file_path")
         .agg(F.sum("count").alias("shared_lines"))
     )
-    is_copy = F.col("shared_lines").eqNullSafe(F.col("data_lines"))
+    is_copy = is_first | F.col("shared_lines").eqNullSafe(F.col("data_lines"))
     return suspects.join(shared, "file_path", "left").withColumn("is_copy", is_copy)
 
 

@@ -18,6 +18,7 @@ def run(spark, monkeypatch):
 def test_check_passes_valid_files_and_shows_copies(run, tmp_path, capsys):
     for name in ("A_B_DL_0.csv", "A_B_DL_1.csv"):
         write_csv(tmp_path / name, [csv_line()])
+    write_csv(tmp_path / "notes.txt", ["not usage"])
     assert run("check", tmp_path) == 0
     assert "|A_B_DL_1.csv|A_B_DL_0.csv|2 " in capsys.readouterr().out
 
