@@ -34,6 +34,19 @@ def materialise(rows: DataFrame) -> DataFrame:
     return create_table(rows, scratch_path(rows.sparkSession, "rows"), options=QUICK_WRITE)
 
 
+def checkpoint_and_release(rows: DataFrame) -> DataFrame:
+    """Checkpoint a small result of a large shuffle, and have Spark free that shuffle at once.
+
+    Left alone, it would keep the shuffle until the next full garbage collection.
+    """
+    root, context = _scratch_root(rows.sparkSession), rows.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    stored = rows.checkpoint()
+    rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+    return stored
+
+
 def broadcast_if_small(stored: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Mark rows of a stored table for broadcast if the size of its files allows it.
 
