@@ -24,7 +24,7 @@ from linetally.llm.keys import id_of, rank_of
 from linetally.llm.tiles import part_of, tiles_of
 from linetally.operators.components import connected_components
 from linetally.storage.partitions import small_table
-from linetally.storage.scratch import materialise
+from linetally.storage.scratch import checkpoint_and_release, materialise
 
 _EDGES = "node bigint, neighbour bigint, cosine double"
 _BLOCK_ROWS = 2048
@@ -195,7 +195,7 @@ class _NeighbourGraph:
         proposals = map_groups(seats, "tile", lambda *tiles: _propose(*tiles, descent), _EDGES)
 
         by_nearness = Window.partitionBy("node").orderBy(F.desc("cosine"), "neighbour")
-        self._edges = materialise(
+        self._edges = checkpoint_and_release(
             self._edges.selectExpr("node", "neighbour", "cosine", "false AS is_new")
             .union(proposals.withColumn("is_new", F.lit(True)))
             .groupBy("node", "neighbour")

@@ -33,7 +33,7 @@ from linetally.llm.keys import DOC_TYPE, id_of, keyed, recurring_keys, unpack_ro
 from linetally.llm.texts import Texts, byte_set, shingles_of, split_words, translate
 from linetally.llm.tiles import part_of, tiles_of
 from linetally.operators.components import connected_components
-from linetally.storage.scratch import materialise
+from linetally.storage.scratch import checkpoint_and_release, materialise
 
 _IS_IN_WORD = (~byte_set(b" \t\n\v\f\r")).astype(np.uint8)
 _SHINGLES_PER_MEMBER = 256
@@ -97,7 +97,7 @@ def _with_group(rows: DataFrame, similarity: Similarity) -> DataFrame:
 
     members = materialise(_bucket_members(sets, similarity))
     candidates = sets.join(members, "doc", "left_semi").select("doc", "halves")
-    candidates = materialise(texts.dropDuplicates(["doc"]).join(candidates, "doc"))
+    candidates = checkpoint_and_release(texts.dropDuplicates(["doc"]).join(candidates, "doc"))
     groups = connected_components(_verified_links(members, candidates, similarity))
 
     firsts = sets.select("digest", F.col("doc").alias("node")).join(groups, "node", "left")
