@@ -1,17 +1,19 @@
 """Scoring active services by how likely they are to stop reporting.
 
 A service has churned, as seen from a date, if it sends nothing in the third and fourth week after
-it. A logistic regression learns this from two earlier dates, whose outcomes are followed only up
-to the cutoff, and is then applied to the services that are active at the cutoff.
+it. A logistic regression learns this from every earlier week whose four following weeks lie wholly
+before the cutoff, and is then applied to the services that are active at the cutoff. The features
+are running figures over all of a service's days so far.
 """
 
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linetally.functions.dates import DAYS_PER_WEEK
 from linetally.functions.numbers import clamp, finite_or_null, ratio
 from linetally.layout import DL, UL
 from linetally.operators.records import in_direction, named
@@ -19,11 +21,8 @@ from linetally.sources.tables import read_dated_records
 from linetally.storage.scratch import materialise
 
 CHURN_CUTOFF = date(2024, 1, 8)
-ACTIVE_DAYS = 7
-FEATURE_DAYS = 28
-# The first and last day, counted from the date of scoring, on which silence means churn.
-OUTCOME_DAYS = (14, 27)
-TRAINING_DAYS_BACK = (21, 28)
+# The first and last week, counted from an active one, in which silence means churn.
+OUTCOME_WEEKS = (3, 4)
 
 # A daily change of log volume beyond this is a fault rather than a trend.
 _MAX_TREND = 0.1
@@ -34,7 +33,10 @@ _FEATURES = ("idle_days", "newness", "dl_trend", "ul_trend", "dl_level", "speed_
 
 
 def describe_services(records: DataFrame, cutoff: date) -> DataFrame:
-    """Features and outcome of the active services, ``days_back`` from the cutoff or at it (0)."""
+    """Features and outcome at the end of each ``week`` in which a service was active.
+
+    Weeks are counted from the cutoff, so the last one before it is -1.
+    """
 
     def log_volume(direction: str) -> Column:
         volume = F.avg(in_direction(direction, "volume_mb"))
@@ -42,38 +44,36 @@ def describe_services(records: DataFrame, cutoff: date) -> DataFrame:
 
     days = (
         named(records)
-        .groupBy("service_id", F.datediff("usage_day", F.lit(cutoff)).alias("from_cutoff"))
+        .groupBy("service_id", F.datediff("usage_day", F.lit(cutoff)).alias("day"))
         .agg(
             log_volume(DL).alias("dl"),
             log_volume(UL).alias("ul"),
             ratio(F.sum("peak_kbps"), F.sum("offpeak_kbps")).alias("speed_kept"),
         )
     )
-    day = F.col("day")
-
-    def before(column: str) -> Column:
-        return F.when(day < 0, F.col(column))
+    day, week, service = F.col("day"), F.col("week"), Window.partitionBy("service_id")
+    so_far, outcome = service.orderBy(day), service.orderBy(week).rangeBetween(*OUTCOME_WEEKS)
 
     def trend(column: str) -> Column:
-        spread = F.regr_sxx(before(column), day) + _TREND_DAMPING
-        return clamp(F.regr_sxy(before(column), day) / spread, -_MAX_TREND, _MAX_TREND)
+        spread = F.regr_sxx(column, day).over(so_far) + _TREND_DAMPING
+        return clamp(F.regr_sxy(column, day).over(so_far) / spread, -_MAX_TREND, _MAX_TREND)
 
     return (
-        days.withColumn("days_back", F.explode(F.lit([0, *TRAINING_DAYS_BACK])))
-        .where((F.col("days_back") == 0) | (F.col("from_cutoff") < 0))
-        .withColumn("day", F.col("from_cutoff") + F.col("days_back"))
-        .where(day.between(-FEATURE_DAYS, OUTCOME_DAYS[1]))
-        .groupBy("service_id", "days_back")
-        .agg(
-            (-F.max(before("day"))).alias("idle_days"),
-            F.try_divide(F.lit(1.0), F.count(before("day"))).alias("newness"),
+        days.withColumn("week", F.floor(day / DAYS_PER_WEEK))
+        .select(
+            "service_id",
+            week,
+            ((week + 1) * DAYS_PER_WEEK - day).cast("int").alias("idle_days"),
+            (1 / F.count("*").over(so_far)).alias("newness"),
             trend("dl").alias("dl_trend"),
             trend("ul").alias("ul_trend"),
-            F.coalesce(F.avg(before("dl")), F.lit(0.0)).alias("dl_level"),
-            clamp(F.avg(before("speed_kept")), 0.0, 1.0).alias("speed_kept"),
-            (F.count_if(day.between(*OUTCOME_DAYS)) == 0).alias("churned"),
+            F.coalesce(F.avg("dl").over(so_far), F.lit(0.0)).alias("dl_level"),
+            clamp(F.avg("speed_kept").over(so_far), 0.0, 1.0).alias("speed_kept"),
+            (F.count("*").over(outcome) == 0).alias("churned"),
+            F.lead(week).over(so_far).alias("next_week"),
         )
-        .where(F.col("idle_days") <= ACTIVE_DAYS)
+        .where((week < 0) & ~week.eqNullSafe(F.col("next_week")))
+        .drop("next_week")
     )
 
 
@@ -98,8 +98,8 @@ def fit_churn_model(examples: DataFrame) -> Column:
 def score_churn(records: DataFrame, cutoff: date) -> DataFrame:
     """Score the services active in the week before the cutoff, and show who did churn."""
     services = materialise(describe_services(records, cutoff))
-    score = fit_churn_model(services.where(F.col("days_back") > 0))
-    current = services.where(F.col("days_back") == 0)
+    score = fit_churn_model(services.where(F.col("week") + OUTCOME_WEEKS[1] < 0))
+    current = services.where(F.col("week") == -1)
     return current.select("service_id", "idle_days", "churned", score.alias("score"))
 
 

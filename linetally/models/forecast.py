@@ -6,7 +6,7 @@ recent day has amounted to, and the growth is how fast that has risen. All rest
 missing file, a doubled one or an absurd reading does not carry over into the forecast as it does
 when last week is simply repeated.
 
-The model is fitted to network totals, of which there are 24 per direction and day.
+The model is fitted to the network totals of all earlier days, 24 per direction and day.
 """
 
 from datetime import date, timedelta
@@ -23,7 +23,6 @@ from linetally.storage.partitions import create_table
 from linetally.storage.scratch import materialise, scratch_path
 
 FORECAST_CUTOFF = date(2024, 1, 29)
-SHAPE_DAYS = 56
 LEVEL_DAYS = 14
 # A faster change, which would triple the traffic within a year, is a passing swing and no trend.
 MAX_DAILY_GROWTH = 0.003
@@ -58,7 +57,6 @@ def fit_traffic_model(hours: DataFrame) -> DataFrame:
     growth = ratio(level - earlier_level, level * (level_day - earlier_day))
     return (
         hours.withColumns({"age": age, "weekday": F.weekday("usage_day")})
-        .where(F.col("age") <= SHAPE_DAYS)
         .withColumn("shape", shape)
         .withColumn("day_level", ratio(F.sum("volume_mb").over(day), F.sum("shape").over(day)))
         .select(

@@ -6,8 +6,6 @@ The result is therefore repeatable, and never worse than that simple grouping.
 
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,12 +88,9 @@ def _regroup(profiles: DataFrame, membership: Column, before: Column) -> tuple[l
 
 
 def _distances_to(segments: list[Segment]) -> Column:
-    centres = np.reshape([segment.mean_profile for segment in segments], (-1, HOURS_PER_DAY))
+    def distance(centre: list[float]) -> str:
+        squares = (f"pow(profile[{hour}] - double('{x!r}'), 2)" for hour, x in enumerate(centre))
+        return f"sqrt({' + '.join(squares)})"
 
-    @F.arrow_udf("array<double>")
-    def distances(profiles: pa.Array) -> pa.Array:
-        points = profiles.flatten().to_numpy().reshape(-1, 1, HOURS_PER_DAY)
-        lengths = np.linalg.norm(points - centres, axis=2)
-        return pa.ListArray.from_arrays(np.arange(len(points) + 1) * len(centres), lengths.ravel())
-
-    return distances("profile")
+    distances = ", ".join(distance(segment.mean_profile) for segment in segments)
+    return F.expr(f"array({distances})").cast("array<double>")

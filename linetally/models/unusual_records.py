@@ -2,7 +2,8 @@
 
 The score is the record's Mahalanobis distance under a normal model of the log-scaled measures,
 scaled so that ordinary records get about 1. A heavy user whose hours are all high is ordinary; a
-single wild hour, a negative volume or a peak speed unlike the off-peak speed is not.
+single wild hour or a peak speed unlike the off-peak speed is not. No meter can report a negative
+measure, however small, so one always lifts the score to unusual.
 """
 
 import numpy as np
@@ -37,8 +38,10 @@ def score_records(records: DataFrame, model: Gaussians) -> DataFrame:
         centred = values - means[direction]
         pull = (centred @ precisions)[direction, row]
         stiffness = precisions.diagonal(axis1=1, axis2=2)[direction]
-        score = np.sqrt(np.abs((centred * pull).mean(axis=1)))
-        position = np.argmax(pull**2 / stiffness, axis=1)
+        has_negative = values.min(axis=1) < 0
+        score = np.sqrt(np.abs((centred * pull).mean(axis=1))) + UNUSUAL_SCORE * has_negative
+        misfit = np.where(has_negative[:, None], -values, pull**2 / stiffness)
+        position = np.argmax(misfit, axis=1)
         expected = (values - pull / stiffness)[row, position]
         return pa.StructArray.from_arrays(
             [score, position, expected], ["score", "position", "expected"]

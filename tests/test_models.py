@@ -20,7 +20,7 @@ from linetally.models import (
 from linetally.models.gaussian import fit_gaussians
 from linetally.sources.tables import read_dated_records, read_valid_records
 from tests.compare import assert_same_rows, select_from_records, to_pandas, values
-from tests.feed import day, frame, history_row, records_of
+from tests.feed import day, frame, history_row, records_of, write_tables
 
 
 def area_under_curve(scores, outcomes):
@@ -229,3 +229,44 @@ def test_every_valid_record_gets_a_finite_score(spark, data_dir):
     valid = select_from_records("SELECT record_id FROM valid", data_dir)
     assert sorted(scores.record_id) == sorted(valid.record_id)
     assert np.isfinite(scores[["score", "expected_value"]]).all(axis=None)
+
+
+def test_even_a_small_negative_volume_is_unusual(spark):
+    records = records_of(spark, [history_row()] * 20 + [history_row("odd", mb_usage_07=-0.01)])
+    scores = unusual_records.score_records(records, fit_gaussians(records, RECORD_MEASURES))
+    flagged = values(scores.where("is_unusual"), "service_id", "oddest_measure")
+    assert flagged == [("odd", "mb_usage_07")]
+
+
+def test_forecast_errors_are_mean_absolute_errors(spark, tmp_path):
+    volumes = dict.fromkeys(range(1, 29), 10.0) | {22: 3.0} | dict.fromkeys(range(29, 36), 12.0)
+    rows = [history_row(on=on, mb=mb) for on, mb in volumes.items()]
+    errors = forecast.hourly_forecast_errors(spark, write_tables(tmp_path, usage_history=rows))
+    # Six days are forecast as 10 by both; the seventh as 8.5, and as 3 by repeating last week.
+    assert errors.first()[1:] == pytest.approx(((6 * 2 + 3.5) / 7, (6 * 2 + 9) / 7))
+
+
+def test_the_forecast_learns_from_days_however_old(spark):
+    mornings = [48.0, *[0.0] * 23]
+    rows = [history_row(on=on, mb=mornings if on <= 70 else 2.0) for on in range(1, 127)]
+    week = forecast.forecast_week(records_of(spark, rows), day(127))
+    assert min(values(week.where("hour_of_day = 0"), "forecast_mb")) > 24
+
+
+def test_churn_is_learnt_only_from_weeks_whose_whole_outcome_is_known(spark, monkeypatch):
+    days_of = {"left": [1], "paused": [1, 35, 70], "recent": [42, 43]}
+    rows = [history_row(service, on) for service, days in days_of.items() for on in days]
+    examples = []
+
+    def note(training):
+        examples.extend(values(training, "service_id", "week", "churned"))
+        return F.lit(0.5)
+
+    monkeypatch.setattr(churn, "fit_churn_model", note)
+    churn.score_churn(records_of(spark, rows), day(71))
+    assert examples == [
+        ("left", -10, True),
+        ("paused", -10, False),
+        ("paused", -6, True),
+        ("recent", -5, True),
+    ]
