@@ -5,44 +5,56 @@ A file's name starts with its collector and holds the day that it was sent for,
 day, this names the file to ask for, or to take out.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linetally.functions.paths import base_name, direction_of
-from linetally.operators.records import RECORDS_SQL
+from linetally.functions.paths import DIRECTION_SQL, base_name, direction_of
+from linetally.layout import FIELDS
 from linetally.sources.tables import read_table
 
 _NAME = "^([^_]*)_[^_]*_[^_]*_([1-9][0-9]{3}_[0-9]{2}_[0-9]{2})_"
 
 
 def find_file_gaps(history: DataFrame) -> DataFrame:
-    """The days with no file, or with several, between each collector's first and last."""
+    """Each ``missing`` range of days between a collector's files, and each ``repeated`` day.
+
+    A file has come again if it was loaded before under its name, or if an earlier file of its day
+    holds the same records. Shards, which differ in both, are no repeats.
+    """
     feed = ("collector", "direction")
     collector, day = (F.regexp_extract(base_name("file_name"), _NAME, part) for part in (1, 2))
-    sent = (
-        history.groupBy("file_name")
-        .count()
-        .groupBy(
-            collector.alias("collector"),
-            direction_of("file_name").alias("direction"),
-            F.translate(day, "_", "-").try_cast("date").alias("sent_for"),
-        )
-        .agg(F.count("*").alias("files"), F.sum("count").alias("records"))
+    # A hash skips nulls, so it is told where they are.
+    content = F.xxhash64(*FIELDS, *map(F.isnull, FIELDS)).cast("decimal(28, 0)")
+    loads = history.groupBy("file_name", "loaded_at").agg(
+        collector.alias("collector"),
+        direction_of("file_name").alias("direction"),
+        F.translate(day, "_", "-").try_cast("date").alias("sent_for"),
+        F.count("*").alias("records"),
+        F.sum(content).alias("content"),
     )
+
+    def follows_same(column: str) -> Column:
+        same = Window.partitionBy(*feed, "sent_for", column).orderBy("loaded_at", "file_name")
+        return F.row_number().over(same) > 1
+
     sent_for = F.col("sent_for")
-    next_sent_for = F.lead(sent_for).over(Window.partitionBy(*feed).orderBy(sent_for))
-    was_sent = F.col("file_day") == sent_for
-    return (
-        sent.withColumn("days", F.sequence(sent_for, F.coalesce(next_sent_for - 1, sent_for)))
-        .withColumn("file_day", F.explode("days"))
-        .where(~was_sent | (F.col("files") > 1))
-        .select(
-            *feed,
-            "file_day",
-            F.when(was_sent, F.col("files")).otherwise(0).alias("files"),
-            F.when(was_sent, F.col("records")).otherwise(0).alias("records"),
+    days = (
+        loads.where(sent_for.isNotNull())
+        .withColumn("is_repeat", follows_same("file_name") | follows_same("content"))
+        .groupBy(*feed, sent_for)
+        .agg(
+            F.count_if("is_repeat").alias("files"),
+            F.sum(F.when(F.col("is_repeat"), F.col("records"))).alias("records"),
         )
+        .withColumn("next_day", F.lead(sent_for).over(Window.partitionBy(*feed).orderBy(sent_for)))
+    )
+    problems = F.expr(
+        """stack(2,
+            if(files > 0, 'repeated', NULL), sent_for, sent_for, files, records,
+            if(datediff(next_day, sent_for) > 1, 'missing', NULL), sent_for + 1, next_day - 1, 0L, 0L
+        ) AS (problem, first_day, last_day, surplus_files, surplus_records)"""
     )
+    return days.select(*feed, problems).where(F.col("problem").isNotNull())
 
 
 def collector_file_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,22 +63,30 @@ def collector_file_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COLLECTOR_FILE_GAPS_SQL = f"""
-WITH {RECORDS_SQL},
-sent AS (
-    SELECT file_name, direction, split_part(file_name, '/', -1) AS base,
-           split_part(base, '_', 1) AS collector,
-           try_strptime(regexp_extract(base, '{_NAME}', 2), '%Y_%m_%d')::DATE AS file_day
-    FROM history
-    WHERE file_day IS NOT NULL
+WITH loads AS (
+    SELECT file_name, loaded_at, split_part(file_name, '/', -1) AS base, count(*) AS records,
+           list_sort(list(row({", ".join(FIELDS)})::VARCHAR)) AS content
+    FROM usage_history GROUP BY file_name, loaded_at
 ),
-calendar AS (
-    SELECT collector, direction,
-           unnest(generate_series(min(file_day), max(file_day), INTERVAL 1 DAY))::DATE AS file_day
-    FROM sent GROUP BY collector, direction
+named AS (
+    SELECT *, split_part(base, '_', 1) AS collector,
+           {DIRECTION_SQL.format(path="file_name")} AS direction,
+           try_strptime(regexp_extract(base, '{_NAME}', 2), '%Y_%m_%d')::DATE AS sent_for
+    FROM loads WHERE sent_for IS NOT NULL
 )
-SELECT collector, direction, file_day, count(DISTINCT file_name) AS files,
-       count(file_name) AS records
-FROM calendar LEFT JOIN sent USING (collector, direction, file_day)
+SELECT collector, direction, 'repeated' AS problem, sent_for AS first_day, sent_for AS last_day,
+       count(*) AS surplus_files, sum(records)::BIGINT AS surplus_records
+FROM named later
+WHERE EXISTS (
+    FROM named e
+    WHERE (e.collector, e.direction, e.sent_for) = (later.collector, later.direction, later.sent_for)
+      AND (e.loaded_at, e.file_name) < (later.loaded_at, later.file_name)
+      AND (e.file_name = later.file_name OR e.content = later.content))
 GROUP BY ALL
-HAVING files <> 1
+UNION ALL
+SELECT collector, direction, 'missing', a.sent_for + 1, min(b.sent_for) - 1, 0, 0
+FROM named a JOIN named b USING (collector, direction)
+WHERE b.sent_for > a.sent_for
+GROUP BY collector, direction, a.sent_for
+HAVING min(b.sent_for) > a.sent_for + 1
 """

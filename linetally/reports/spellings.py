@@ -14,10 +14,11 @@ from linetally.sources.tables import read_valid_records
 _DAY_FIRST = "([0-9]{1,2})[-./]([0-9]{1,2})[-./]([1-9][0-9]{3})"
 _YEAR_FIRST = "([1-9][0-9]{3})[-./]([0-9]{1,2})[-./]([0-9]{1,2})"
 
-# Lower-case and full-width letters and digits, and the plain characters that they stand for.
-_PLAIN = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-_FULL_WIDTH = "".join(chr(ord(character) - ord("A") + ord("Ａ")) for character in _PLAIN)
-_VARIANTS = _PLAIN.lower() + _FULL_WIDTH + _FULL_WIDTH.lower()
+# The printable ASCII characters, and their full-width forms.
+_PLAIN = "".join(map(chr, range(0x21, 0x7F)))
+_FULL_WIDTH = "".join(map(chr, range(0xFF01, 0xFF5F)))
+# Spaces of any width, control and invisible characters, and plain and typographic quotes.
+_WRAPPING = r"""[\p{Z}\p{Cc}\p{Cf}\p{Pi}\p{Pf}"']"""
 
 
 def find_misspelled_dates(records: DataFrame) -> DataFrame:
@@ -45,7 +46,8 @@ def find_misspelled_dates(records: DataFrame) -> DataFrame:
 
 def find_id_variants(records: DataFrame) -> DataFrame:
     """The ids that differ from another only in case, character width, padding or quotes."""
-    plain_id = F.translate(F.btrim("service_id", F.lit(' "')), _VARIANTS, _PLAIN * 3)
+    narrow = F.translate("service_id", _FULL_WIDTH, _PLAIN)
+    plain_id = F.upper(F.regexp_extract(narrow, f"(?s)^{_WRAPPING}*+(.*)(?<!{_WRAPPING})", 1))
     ids = named(records).groupBy("service_id").agg(
         plain_id.alias("plain_id"), F.count("*").alias("records")
     )
@@ -83,10 +85,14 @@ FROM tidied
 GROUP BY ALL
 """
 
-SERVICE_ID_VARIANTS_SQL = f"""
+SERVICE_ID_VARIANTS_SQL = rf"""
 WITH {RECORDS_SQL},
 ids AS (
-    SELECT service_id, translate(trim(service_id, ' "'), '{_VARIANTS}', '{_PLAIN * 3}') AS plain_id,
+    SELECT service_id,
+           upper(regexp_replace(
+               array_to_string([if(unicode(c) BETWEEN 65281 AND 65374, chr(unicode(c) - 65248), c)
+                                FOR c IN regexp_extract_all(service_id, '(?s).')], ''),
+               '^[\pZ\pC"''«»‘’“”]+|[\pZ\pC"''«»‘’“”]+$', '', 'g')) AS plain_id,
            count(*) AS records
     FROM valid WHERE service_id <> '' GROUP BY service_id
 )
