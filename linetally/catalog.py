@@ -114,6 +114,7 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
         trends.rolling_traffic_trend,
         trends.weekly_service_movement,
         unusual_records.unusual_record_scores,
+        warehouse.delivery_warehouse_run,
         warehouse.summary_warehouse_load,
     )
 }

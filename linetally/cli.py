@@ -9,19 +9,20 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from linetally.catalog import QUERIES
-from linetally.functions.paths import is_csv
+from linetally.functions.paths import is_csv, logical_path
 from linetally.layout import DIRECTIONS
 from linetally.plans.backfill import backfill
 from linetally.plans.delivery import FAILED, read_ledger, read_output, run_deliveries
 from linetally.plans.file_jobs import summarise_files, summarise_folder
 from linetally.plans.recovery import replay_quarantine
-from linetally.plans.warehouse import load_warehouse, read_published
+from linetally.plans.warehouse import load_deliveries, load_warehouse, read_published
 from linetally.reports.file_checks import find_copies, validate_files
 from linetally.reports.landing import dry_run
 from linetally.session import build_session
 from linetally.sources.landing import LandingFolder, daily_deliveries
-from linetally.sources.tables import read_dated_records, stream_table
+from linetally.sources.tables import read_dated_records
 from linetally.sources.usage_files import folder_of, read_lines
+from linetally.storage.filesystem import Location
 from linetally.storage.merge_table import MergeTable
 from linetally.storage.scratch import materialise
 from linetally.streaming.cap_alerts import update_cap_alerts
@@ -29,6 +30,7 @@ from linetally.streaming.dedup import pass_on_new_records
 from linetally.streaming.file_ingest import ingest_new_files
 from linetally.streaming.live_summary import update_daily_summary
 from linetally.streaming.matching import update_matches
+from linetally.streaming.replay import feed
 from linetally.streaming.spells import update_spells
 
 SHOWN_ROWS = 100
@@ -56,9 +58,10 @@ def _check(spark: SparkSession, args: Namespace) -> int:
     """Account for every line of some files, and list the files that are copies of one another."""
     lines = read_lines(spark, [args.input], folder_of(spark, args.input))
     files = materialise(validate_files(lines))
-    _put_out(files.orderBy("passes", "file_path"))
-    _put_out(find_copies(lines).orderBy("first_path", "file_path"))
-    failing = files.where(is_csv("file_path") & ~files.passes)
+    copies = find_copies(lines).orderBy("first_path", "file_path")
+    _put_out(files.orderBy("passes", "file_path"), args.report and f"{args.report}/files")
+    _put_out(copies, args.report and f"{args.report}/copies")
+    failing = files.where(is_csv(logical_path(files.file_path)) & ~files.passes)
     return 0 if failing.isEmpty() else EXIT_INVALID_INPUT
 
 
@@ -83,10 +86,10 @@ def _deliver(spark: SparkSession, args: Namespace) -> int:
     expected = daily_deliveries(spark, args.site, args.day, args.last_day or args.day)
     area = LandingFolder(args.landing, expected)
     if args.dry_run:
-        _put_out(dry_run(area, read_ledger(spark, args.ledger)).orderBy("delivery"))
+        _put_out(dry_run(area, read_ledger(spark, args.ledger)).orderBy("delivery"), args.report)
         return 0
     report = run_deliveries(area, args.ledger, args.output)
-    _put_out(report.orderBy("delivery"))
+    _put_out(report.orderBy("delivery"), args.report)
     return 0 if report.where(report.outcome == FAILED).isEmpty() else EXIT_INVALID_INPUT
 
 
@@ -96,8 +99,11 @@ def _recover(spark: SparkSession, args: Namespace) -> None:
 
 
 def _load_warehouse(spark: SparkSession, args: Namespace) -> None:
-    """Upsert the text that the summarise command has published into a typed table."""
-    load_warehouse(read_published(spark, args.published), args.table)
+    """Load the text in the output folder of summarise or deliver into a typed table."""
+    if Location(spark, f"{args.published}/text").exists():
+        load_deliveries(spark, args.published, args.table)
+    else:
+        load_warehouse(read_published(spark, args.published), args.table)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
@@ -107,7 +113,7 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Bring a streaming job's table up to date with the history files in a folder."""
-    STREAM_JOBS[args.job](stream_table(spark, args.inbox, "usage_history"), args.output)
+    feed(spark, args.inbox, "usage_history", STREAM_JOBS[args.job], args.output)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -142,7 +148,7 @@ def _build_parser() -> ArgumentParser:
         command.add_argument("--run-time", type=datetime.fromisoformat, help="default: now, in UTC")
         return command
 
-    add("check", _check, "input")
+    add("check", _check, "input").add_argument("--report", help="a new folder for both reports")
     add_file_job("summarise", _summarise).add_argument("--direction", choices=DIRECTIONS)
     add_file_job("summarise-folder", _summarise_folder)
     add_file_job("ingest", _ingest)
@@ -151,6 +157,7 @@ def _build_parser() -> ArgumentParser:
     deliver.add_argument("--site", action="append", required=True, help="may be repeated")
     deliver.add_argument("--day", type=date.fromisoformat, required=True)
     deliver.add_argument("--last-day", type=date.fromisoformat, help="to catch up on several days")
+    deliver.add_argument("--report", help="a new Parquet table for the whole report")
     deliver.add_argument("--dry-run", action="store_true", help="only show the gate's decisions")
 
     add("recover", _recover, "deliver_output", "output")

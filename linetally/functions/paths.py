@@ -1,10 +1,12 @@
 """What a file's path says about it."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 from linetally.layout import DL, UL
 
+COMPRESSIONS = ("gz", "bz2", "deflate", "lz4", "snappy", "zst")
+
 
 def base_name(path: Column | str) -> Column:
     """What follows the last slash, or the whole path if it has none."""
@@ -22,6 +24,33 @@ def is_csv(path: Column | str) -> Column:
     return F.endswith(path, F.lit(".csv"))
 
 
+def logical_path(path: Column, like: Column | None = None) -> Column:
+    """The ``.csv`` file that a part or a compressed file stands for; any other path unchanged.
+
+    Where ``path`` is dear to compute, ``like`` can be a plain column that ends in the same way.
+    """
+    like = path if like is None else like
+    is_part = F.substring_index(like, "/", -2).contains(".csv/part-")
+    is_compressed = F.substring_index(like, ".csv.", -1).isin(*COMPRESSIONS)
+    stem = F.regexp_replace(path, r"(\.csv)(/part-[^/]*|\.\w+)\z", "$1")
+    return F.when(is_part | (~is_csv(like) & is_compressed), stem).otherwise(path)
+
+
+def known_path(column: str) -> Column:
+    """``logical_path`` among listed paths: beside name.csv, name.csv.gz is a file of its own."""
+    path, stands_for = F.col(column), logical_path(F.col(column))
+    is_plain = (path == stands_for) | path.startswith(F.concat(stands_for, F.lit("/")))
+    has_plain_twin = ~is_plain & F.bool_or(is_plain).over(Window.partitionBy(stands_for))
+    return F.when(has_plain_twin, path).otherwise(stands_for)
+
+
+def folder_key(path: Column | str) -> Column:
+    """The path if, once escaped, it fits into a folder's name; otherwise its end and its hash."""
+    escaped_bytes = F.octet_length(path) + 2 * F.regexp_count(path, F.lit(r"[^\w.-]"))
+    shortened = F.concat(F.right(path, F.lit(32)), F.lit("~"), F.sha2(path, 224))
+    return F.when(escaped_bytes > 200, shortened).otherwise(F.concat(path))
+
+
 DIRECTION_SQL = """CASE
     WHEN string_split(split_part({path}, '/', -1), '_')[3] = 'UL' THEN 'UL'
     WHEN len(string_split(split_part({path}, '/', -1), '_')) >= 3 THEN 'DL'

@@ -5,12 +5,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linetally.functions.dates import days_between
 from linetally.layout import SUMMARY_SCHEMA
 from linetally.operators.records import RECORDS_SQL, dated_between
 from linetally.operators.summary import SUMMARY_FIGURES_SQL, summarise
 from linetally.sources.tables import read_dated_records
-from linetally.storage.partitions import read_stored, replace_small_partitions
-from linetally.storage.scratch import scratch_path
+from linetally.storage.partitions import (
+    read_partitions,
+    read_stored,
+    replace_partition,
+    replace_small_partitions,
+)
+from linetally.storage.scratch import materialise, scratch_path
 
 FIRST_PUBLISHED_ON = date(2024, 1, 15)
 BACKFILL_FIRST_DAY = date(2024, 1, 8)
@@ -19,16 +25,23 @@ BACKFILL_LAST_DAY = date(2024, 1, 21)
 _SCHEMA = f"direction string, usage_day date, backfilled boolean, {SUMMARY_SCHEMA}"
 
 
-def store_days(records: DataFrame, table_path: str, backfilled: bool = False) -> None:
+def store_days(records: DataFrame, table_path: str) -> None:
     """Write the summary of dated records, replacing the days that they cover and no others."""
-    days = summarise(records, "direction", "usage_day").withColumn("backfilled", F.lit(backfilled))
-    replace_small_partitions(days, table_path, "usage_day")
+    replace_small_partitions(_summarise_days(records, False), table_path, "usage_day")
 
 
 def backfill(records: DataFrame, table_path: str, first_day: date, last_day: date) -> DataFrame:
-    """Recompute an inclusive range of days from all records, and return the whole table."""
-    store_days(dated_between(records, first_day, last_day), table_path, backfilled=True)
-    return read_stored(records.sparkSession, table_path, _SCHEMA)
+    """Recompute an inclusive range of days from all records, and return the whole table.
+
+    A day of the range that no longer has any record loses its rows.
+    """
+    spark, in_range = records.sparkSession, days_between(first_day, last_day)
+    days = materialise(_summarise_days(dated_between(records, first_day, last_day), True))
+    stored = read_partitions(spark, table_path, _SCHEMA, "usage_day", in_range)
+    for emptied in stored.select("usage_day").subtract(days.select("usage_day")).collect():
+        replace_partition(days.limit(0), table_path, emptied.asDict())
+    replace_small_partitions(days, table_path, "usage_day")
+    return read_stored(spark, table_path, _SCHEMA)
 
 
 def summary_backfill(
@@ -46,6 +59,10 @@ def summary_backfill(
     return backfill(records, table_path, first_day, last_day)
 
 
+def _summarise_days(records: DataFrame, backfilled: bool) -> DataFrame:
+    return summarise(records, "direction", "usage_day").withColumn("backfilled", F.lit(backfilled))
+
+
 BACKFILLED_SUMMARY_SQL = f"""
 WITH {RECORDS_SQL}
 SELECT direction, usage_day, usage_day BETWEEN '2024-01-08' AND '2024-01-21' AS backfilled,

@@ -4,45 +4,53 @@ A complete delivery is summarised and archived, a wrong one is quarantined unpar
 one is skipped. All deliveries are handled together, by joins, and none affects another. Landed
 files are never moved or removed: the ledger keeps a later run from taking them again.
 
-The output root holds three Parquet tables:
+The output root holds:
 
-* ``summaries``, by run stamp, delivery and direction;
+* ``summaries`` in Parquet and ``text`` as keyed lines, by run stamp, delivery and direction;
 * ``archive`` and ``quarantine``, by run stamp and file version, with every line as it was sent.
 
 A delivery's run stamp comes from its due time, each write replaces only its own partitions, and
-the ledger is written last. A run that stops anywhere is therefore simply started again.
+the ledger is written last. Just before that, whatever was written for file versions that will not
+be entered as archived is taken back. A run that stops anywhere is therefore simply started again.
 """
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.functions.dates import run_stamp_of
-from linetally.functions.paths import direction_of, is_csv
+from linetally.functions.paths import folder_key, is_csv, logical_path
 from linetally.layout import DL, SUMMARY_SCHEMA, UL
 from linetally.operators.gate import FILE_VERSION, GATE_SQL, gate, pending
 from linetally.operators.line_summaries import StrictSummary, log_failures, summarise_strictly
 from linetally.operators.lines import LINES_SQL, data_lines
 from linetally.operators.summary import SUMMARY_FIGURES_SQL
 from linetally.sources.landing import CapturedLandingArea, LandingArea
+from linetally.sources.summary_text import parse_summaries, read_text_folders, write_text_folders
 from linetally.sources.tables import SCHEMAS, read_table
+from linetally.storage.filesystem import Location
 from linetally.storage.partitions import (
     read_partitions,
     read_stored,
+    replace_partition,
     replace_partitions,
     replace_small_partitions,
-    spread_if_small,
+    small_table,
 )
 from linetally.storage.scratch import broadcast_if_small, materialise, scratch_path
 
 ARCHIVED = "archived"
 FAILED = "failed"
+CHANGED = "changed"
 SKIPPED = "skipped"
 FILE_COUNT = "file_count"
 UNPAIRED = "unpaired"
 QUARANTINED = (FILE_COUNT, UNPAIRED)
 
+_TEXT_FOLDERS = ("run_stamp", "delivery", "direction")
+_SUMMARY_FOLDERS = ("run_stamp", "delivery_key", "direction")
+_LINE_FOLDERS = ("run_stamp", "file_version")
 _KEPT_LINE = f"run_stamp string, delivery string, file_version string, {SCHEMAS['usage_lines']}"
 _OUTPUT_SCHEMAS = {
     "summaries": (
@@ -54,83 +62,85 @@ _OUTPUT_SCHEMAS = {
 
 
 class DeliveryRun:
-    """The steps of one run. A file that lands after the run is created waits for the next."""
+    """The steps of one run, over one listing of the expected folders.
+
+    A file that lands after the run is created waits for the next. A delivery one of whose listed
+    files is replaced or removed meanwhile stays pending, with nothing published.
+    """
 
     def __init__(self, area: LandingArea, ledger_path: str, output_root: str):
-        self._area = area
-        self._ledger_path = ledger_path
-        self._output_root = output_root
-        self._pending = materialise(_settle_files(area, read_ledger(area.spark, ledger_path)))
-        self._paired = self._pending.where(F.col("outcome").isNull())
+        self._spark, self._ledger_path, self._output_root = area.spark, ledger_path, output_root
+        self._expected = area.deliveries.select("delivery", run_stamp_of("due_at").alias("run_stamp"))
+        self._listing, self._ledger = area.list_expected(), read_ledger(area.spark, ledger_path)
+        self._pending = materialise(_settle(area.deliveries, self._listing.files, self._ledger))
+        self._changed: set[str] = set()
+        self._follows_other_runs = Location(area.spark, output_root).exists()
 
     def complete(self) -> None:
         """Take all steps that have work to do, in the order that makes a restart safe."""
-        if self._stamps_with(ARCHIVED):
-            self.publish_summaries(UL)
-            self.publish_summaries(DL)
+        if self._settled_with(ARCHIVED):
+            self.publish_summaries(UL, DL)
             self.archive()
-        if self._stamps_with(*QUARANTINED):
+        if self._settled_with(*QUARANTINED):
             self.quarantine()
-        if self._stamps_with(ARCHIVED, *QUARANTINED):
-            self.enter_in_ledger(ARCHIVED, *QUARANTINED)
+        self.enter_in_ledger(ARCHIVED, *QUARANTINED)
 
-    def publish_summaries(self, direction: str) -> None:
-        """Write one direction's summaries. Nothing is published of a delivery that failed."""
-        path = f"{self._output_root}/summaries"
-        folders = ("run_stamp", "delivery", "direction")
-        replace_small_partitions(self._summaries(direction), path, *folders)
+    def publish_summaries(self, *directions: str) -> None:
+        """Write summaries as a table and as text. Nothing is published of a failed delivery."""
+        summaries = self._summaries().where(F.col("direction").isin(*directions))
+        keyed = summaries.withColumn("delivery_key", folder_key("delivery"))
+        replace_small_partitions(keyed, self._path("summaries"), *_SUMMARY_FOLDERS)
+        write_text_folders(summaries, self._path("text"), *_TEXT_FOLDERS)
 
     def archive(self) -> None:
         """Keep the ``.csv`` files of the deliveries for which both summaries succeeded."""
-        self._keep(self._files_with(ARCHIVED), "archive")
+        self._notice_changes()
+        self._keep("archive", (ARCHIVED,))
 
     def quarantine(self) -> None:
         """Set the ``.csv`` files of the wrong deliveries aside, whole and with the reason."""
-        files = self._files_with(*QUARANTINED).withColumnRenamed("outcome", "reason")
-        self._keep(files, "quarantine", "reason")
+        self._notice_changes()
+        self._keep("quarantine", QUARANTINED, F.col("outcome").alias("reason"))
 
     def enter_in_ledger(self, *outcomes: str) -> None:
         """Mark files of any name as handled. A delivery's entries are written as one."""
-        entries = self._files_with(*outcomes).repartition("delivery")
-        entries.select(*FILE_VERSION, "run_stamp").write.mode("append").parquet(self._ledger_path)
+        self._notice_changes()
+        if self._changed or self._follows_other_runs:
+            self._take_back_stale_output()
+        if self._settled_with(*outcomes):
+            entries = self._files_with(*outcomes).repartition("delivery")
+            entries.select(*FILE_VERSION, "run_stamp").write.parquet(self._ledger_path, "append")
 
     def failures(self) -> DataFrame:
         """``file_path, reason, invalid_lines`` of the paired files that fail their delivery."""
-        unreadable = self._paired.where(~self._area.can_read("file_path")).select(
-            "file_path", F.lit("unreadable"), F.lit(0)
-        )
-        return self._checked[UL].failures.union(self._checked[DL].failures).union(unreadable)
+        return self._checked.failures
 
     def report(self) -> DataFrame:
         """What became of each expected delivery. ``lines_kept`` is counted in what was stored."""
-        count = F.count("*")
-        summaries = self._summaries(UL).unionByName(self._summaries(DL))
+        count, outcome = F.count("*"), F.when(self._has_changed(), CHANGED)
         kept = self._kept("archive", ARCHIVED).unionByName(self._kept("quarantine", *QUARANTINED))
         figures = (
             self._decided.groupBy("delivery").agg(
-                count.alias("pending_files"), F.max("outcome").alias("outcome")
+                count.alias("pending_files"), outcome.otherwise(F.max("outcome")).alias("outcome")
             ),
-            summaries.groupBy("delivery").agg(count.alias("summary_rows")),
+            self._summaries().groupBy("delivery").agg(count.alias("summary_rows")),
             kept.groupBy("delivery").agg(count.alias("lines_kept")),
         )
-        report = self._area.deliveries.select("delivery", run_stamp_of("due_at").alias("run_stamp"))
+        report = self._expected
         for figure in figures:
             report = report.join(figure, "delivery", "left")
         return report.fillna(SKIPPED, "outcome").fillna(0)
 
     @cached_property
-    def _checked(self) -> dict[str, StrictSummary]:
-        """The paired upload files validated and summarised, then the download files."""
-        checked = {}
-        for direction in (UL, DL):
-            files = self._paired.where(direction_of("file_path") == direction)
-            checked[direction] = summarise_strictly(data_lines(self._lines_of(files)))
-        return checked
+    def _checked(self) -> StrictSummary:
+        """The paired files, validated and summarised."""
+        paths = [file.file_path for file in self._pending_files if file.outcome is None]
+        return summarise_strictly(data_lines(self._listing.lines(paths)))
 
     @cached_property
     def _decided(self) -> DataFrame:
         """The pending files, now that validation has also given the paired ones an outcome."""
-        failed = self._paired.join(self.failures(), "file_path", "left_semi")
+        failed = self._pending.join(self.failures(), "file_path", "left_semi")
         verdicts = failed.select("delivery", F.lit(FAILED).alias("verdict")).distinct()
         return materialise(
             self._pending.join(verdicts, "delivery", "left")
@@ -139,44 +149,80 @@ class DeliveryRun:
         )
 
     @cached_property
-    def _stamps(self) -> list[Row]:
-        return self._decided.select("run_stamp", "outcome").distinct().collect()
+    def _pending_files(self) -> list[Row]:
+        """This run's files by name, from which Spark plans its scans."""
+        return self._pending.collect()
 
-    def _stamps_with(self, *outcomes: str) -> set[str]:
-        return {stamp for stamp, outcome in self._stamps if outcome in outcomes}
+    @cached_property
+    def _decided_files(self) -> list[Row]:
+        return self._decided.collect()
 
-    def _files_with(self, *outcomes: str) -> DataFrame:
+    def _settled_with(self, *outcomes: str) -> list[Row]:
         """Quarantine is decided from the listing, so asking for that alone validates nothing."""
-        files = self._pending if set(outcomes) <= set(QUARANTINED) else self._decided
-        return files.where(F.col("outcome").isin(*outcomes))
+        files = self._decided_files if ARCHIVED in outcomes else self._pending_files
+        return [f for f in files if f.outcome in outcomes and f.delivery not in self._changed]
+
+    def _files_with(self, *outcomes: str) -> DataFrame:
+        files = self._decided if ARCHIVED in outcomes else self._pending
+        return files.where(F.col("outcome").isin(*outcomes) & ~self._has_changed())
 
-    def _lines_of(self, files: DataFrame, *columns: str) -> DataFrame:
-        wanted = broadcast_if_small(files).select("file_path", *columns)
-        return self._area.lines_covering(files).join(wanted, "file_path")
+    def _has_changed(self) -> Column:
+        return F.col("delivery").isin(sorted(self._changed))
 
-    def _summaries(self, direction: str) -> DataFrame:
-        files = self._files_with(ARCHIVED).select("file_path", "run_stamp", "delivery")
-        return self._checked[direction].summaries.join(files, "file_path").drop("file_path")
+    def _notice_changes(self) -> None:
+        now = self._listing.look_again([file.file_path for file in self._pending_files])
+        gone = self._pending.join(now, list(FILE_VERSION), "left_anti")
+        self._changed.update(file.delivery for file in gone.collect())
 
-    def _keep(self, files: DataFrame, table: str, *columns: str) -> None:
-        folders = ("run_stamp", "file_version")
-        lines = self._lines_of(files.where(is_csv("file_path")), *folders, "delivery", *columns)
-        path = f"{self._output_root}/{table}"
-        replace_partitions(spread_if_small(lines, *folders), path, *folders)
+    def _summaries(self) -> DataFrame:
+        files = self._files_with(ARCHIVED).select("file_path", *_LINE_FOLDERS, "delivery")
+        return self._checked.summaries.join(files, "file_path").drop("file_path")
+
+    def _keep(self, table: str, outcomes: tuple[str, ...], *columns: Column) -> None:
+        files = broadcast_if_small(self._files_with(*outcomes))
+        files = files.where(is_csv(logical_path(F.col("file_path"))))
+        paths = [file.file_path for file in self._settled_with(*outcomes) if ".csv" in file.file_path]
+        described = files.select("file_path", *_LINE_FOLDERS, "delivery", *columns)
+        lines = self._listing.lines(paths).join(described, "file_path")
+        replace_partitions(lines, self._path(table), *_LINE_FOLDERS)
 
     def _kept(self, table: str, *outcomes: str) -> DataFrame:
-        path, stamps = f"{self._output_root}/{table}", self._stamps_with(*outcomes)
-        stored = read_partitions(self._area.spark, path, _KEPT_LINE, "run_stamp", stamps)
+        stamps = {file.run_stamp for file in self._settled_with(*outcomes)}
+        stored = read_partitions(self._spark, self._path(table), _KEPT_LINE, "run_stamp", stamps)
         files = broadcast_if_small(self._files_with(*outcomes))
         return stored.join(files, "file_version", "left_semi")
 
+    def _take_back_stale_output(self) -> None:
+        """Empty the expected deliveries' partitions that neither the ledger nor this run backs."""
+        stamps = {delivery.run_stamp for delivery in self._expected.collect()}
+        entered = self._ledger.select(_file_version())
+        no_text = small_table(self._spark, [], "line_text string")
+        for table, outcomes, folders, more_columns in (
+            ("summaries", (ARCHIVED,), _SUMMARY_FOLDERS, ", file_version string, delivery_key string"),
+            ("archive", (ARCHIVED,), _LINE_FOLDERS, ""),
+            ("quarantine", QUARANTINED, _LINE_FOLDERS, ""),
+        ):
+            schema = _OUTPUT_SCHEMAS[table] + more_columns
+            stored = read_partitions(self._spark, self._path(table), schema, "run_stamp", stamps)
+            backed = entered.union(self._files_with(*outcomes).select("file_version"))
+            own = stored.join(self._expected, ["delivery", "run_stamp"], "left_semi")
+            stale = own.join(backed, "file_version", "left_anti").select(*folders)
+            for partition in stale.distinct().fillna("").collect():
+                if table == "summaries":
+                    folder = dict(zip(_TEXT_FOLDERS, partition, strict=True))
+                    replace_partition(no_text, self._path("text"), folder, file_format="text")
+                replace_partition(stored.limit(0), self._path(table), partition.asDict())
+
+    def _path(self, table: str) -> str:
+        return f"{self._output_root}/{table}"
+
 
 def run_deliveries(area: LandingArea, ledger_path: str, output_root: str) -> DataFrame:
     """Handle every expected delivery of a landing area, and report what happened to each.
 
-    The ``outcome`` is ``archived``, ``skipped``, ``failed``, or the reason for quarantine:
-    ``file_count`` or ``unpaired``. A failed delivery's files stay pending, and those at fault are
-    logged. One run at a time may use a ledger.
+    The ``outcome`` is ``archived``, ``skipped``, ``failed``, ``changed`` in mid-run, or the reason
+    for quarantine: ``file_count`` or ``unpaired``. The files of a failed or changed delivery stay
+    pending, and invalid ones are logged. One run at a time may use a ledger.
     """
     run = DeliveryRun(area, ledger_path, output_root)
     run.complete()
@@ -186,9 +232,14 @@ def run_deliveries(area: LandingArea, ledger_path: str, output_root: str) -> Dat
 
 def read_output(spark: SparkSession, output_root: str, table: str) -> DataFrame:
     """Read the ``summaries``, ``archive`` or ``quarantine`` of all runs so far."""
-    rows = read_stored(spark, f"{output_root}/{table}", _OUTPUT_SCHEMAS[table])
+    return read_stored(spark, f"{output_root}/{table}", _OUTPUT_SCHEMAS[table])
+
+
+def read_delivered_text(spark: SparkSession, output_root: str) -> DataFrame:
+    """The keyed lines that all runs so far have published, with their folders and figures."""
+    lines = read_text_folders(spark, f"{output_root}/text", *_TEXT_FOLDERS)
     # The landing folder itself is the delivery "", which a partition folder turns into null.
-    return rows.fillna("", "delivery")
+    return parse_summaries(lines.fillna("", "delivery"))
 
 
 def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
@@ -234,16 +285,16 @@ def quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.select("run_stamp", "file_path", "reason", "line_text")
 
 
-def _settle_files(area: LandingArea, ledger: DataFrame) -> DataFrame:
+def _file_version() -> Column:
+    return F.sha2(F.concat_ws("|", *FILE_VERSION), 224).alias("file_version")
+
+
+def _settle(deliveries: DataFrame, listed: DataFrame, ledger: DataFrame) -> DataFrame:
     """The pending files of expected deliveries. Those of paired ones have no ``outcome`` yet."""
-    files = pending(area.list_files(), ledger)
+    files = pending(listed, ledger)
     outcome = F.when(F.col("decision") != "process", FILE_COUNT).when(~F.col("is_paired"), UNPAIRED)
-    return files.join(gate(area.deliveries, files), "delivery").select(
-        *FILE_VERSION,
-        F.sha2(F.concat_ws("|", *FILE_VERSION), 224).alias("file_version"),
-        "delivery",
-        "run_stamp",
-        outcome.alias("outcome"),
+    return files.join(gate(deliveries, files), "delivery").select(
+        *FILE_VERSION, _file_version(), "delivery", "run_stamp", outcome.alias("outcome")
     )
 
 

@@ -2,10 +2,11 @@
 
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.functions.dates import run_stamp_at
+from linetally.functions.paths import folder_key
 from linetally.operators.line_summaries import (
     LenientSummary,
     StrictSummary,
@@ -13,9 +14,10 @@ from linetally.operators.line_summaries import (
     summarise_leniently,
     summarise_strictly,
 )
-from linetally.sources.summary_text import write_summary_text
-from linetally.sources.usage_files import read_csv_lines
-from linetally.storage.partitions import replace_partitions, replace_small_partitions
+from linetally.sources.summary_text import read_text_folders, write_summary_text
+from linetally.sources.usage_files import UsageFiles, folder_of, read_csv_lines
+from linetally.storage.filesystem import Location
+from linetally.storage.partitions import replace_partition
 
 
 def summarise_files(
@@ -30,10 +32,14 @@ def summarise_files(
     Every file is a run of its own, with its own folder under ``output_path``. A file that holds
     an invalid line, or whose name gives no direction, fails: it is logged and returned among the
     failures, and nothing of it is published. With ``direction``, the other direction's files are
-    not opened.
+    not opened. A rerun under the same stamp replaces all that was published for its files.
     """
-    result = summarise_strictly(read_csv_lines(spark, input_path, direction))
-    write_summary_text(result.summaries, output_path, run_stamp_at(run_time), "file_path")
+    files = UsageFiles.at(spark, [input_path], folder_of(spark, input_path))
+    result, run_stamp = summarise_strictly(files.csv_lines(direction)), run_stamp_at(run_time)
+    if Location(spark, f"{output_path}/run_stamp={run_stamp}").exists():
+        without_rows = files.csv_paths(direction).join(result.summaries, "file_path", "left_anti")
+        _withdraw(without_rows, output_path, run_stamp)
+    write_summary_text(result.summaries, output_path, run_stamp, "file_path")
     log_failures(result.failures)
     return result
 
@@ -44,11 +50,20 @@ def summarise_folder(
     """Summarise all ``.csv`` files of a folder together, setting bad lines aside.
 
     Writes the Parquet tables ``summaries``, by run stamp and direction, and ``rejects``, by run
-    stamp. The customers of the one and the occurrences of the other add up to the data lines.
+    stamp. The customers of the one and the occurrences of the other add up to the data lines. A
+    rerun under the same stamp replaces both in full.
     """
     result = summarise_leniently(read_csv_lines(spark, input_folder), "direction", "usage_date")
-    run_stamp = F.lit(run_stamp_at(run_time))
-    summaries, rejects = (rows.withColumn("run_stamp", run_stamp) for rows in result)
-    replace_partitions(rejects, f"{output_path}/rejects", "run_stamp")
-    replace_small_partitions(summaries, f"{output_path}/summaries", "run_stamp", "direction")
+    run = {"run_stamp": run_stamp_at(run_time)}
+    replace_partition(result.rejects, f"{output_path}/rejects", run)
+    replace_partition(result.summaries, f"{output_path}/summaries", run, "direction")
     return result
+
+
+def _withdraw(files: DataFrame, output_path: str, run_stamp: str) -> None:
+    """Replace the text that an earlier attempt published for some files by none."""
+    lines = read_text_folders(files.sparkSession, output_path, "run_stamp", "direction", "file_path")
+    stale = lines.where(F.col("run_stamp") == run_stamp).join(files, "file_path", "left_semi")
+    folders = stale.select("run_stamp", "direction", folder_key("file_path").alias("file_path"))
+    for folder in folders.distinct().collect():
+        replace_partition(lines.limit(0), output_path, folder.asDict(), file_format="text")

@@ -10,9 +10,9 @@ from linetally.layout import DL
 from linetally.operators.records import RECORDS_SQL
 from linetally.operators.summary import DL_SUMMARY_FIGURES_SQL, summarise
 from linetally.reports.daily_summary import daily_summary
-from linetally.sources.summary_text import read_summary_text, write_summary_text
+from linetally.sources.summary_text import read_summary_text, render_summaries
 from linetally.sources.tables import read_valid_records
-from linetally.storage.partitions import create_table
+from linetally.storage.partitions import create_table, replace_partition
 from linetally.storage.scratch import scratch_path
 
 PREVIEW_ROWS = 20
@@ -29,9 +29,13 @@ def preview(summary: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
 def export_summary_text(
     records: DataFrame, output_path: str, run_time: datetime | None = None
 ) -> DataFrame:
-    """Publish both directions' daily summaries as keyed text, and read this run's lines back."""
+    """Publish both directions' daily summaries as keyed text, and read this run's lines back.
+
+    They replace all that was published under the run's stamp, and nothing else.
+    """
     run_stamp = run_stamp_at(run_time)
-    write_summary_text(summarise(records, "direction", "usage_date"), output_path, run_stamp)
+    lines = render_summaries(summarise(records, "direction", "usage_date"))
+    replace_partition(lines, output_path, {"run_stamp": run_stamp}, "direction", file_format="text")
     return (
         read_summary_text(records.sparkSession, output_path)
         .where(F.col("run_stamp") == run_stamp)

@@ -9,6 +9,8 @@ from linetally.functions.dates import month_start, parse_day, run_stamp_at
 from linetally.layout import SUMMARY_FIGURES, SUMMARY_SCHEMA
 from linetally.operators.records import RECORDS_SQL
 from linetally.operators.summary import SUMMARY_FIGURES_SQL, summarise
+from linetally.plans.delivery import DeliveryRun, read_delivered_text, rehearsal
+from linetally.sources.landing import LandingArea
 from linetally.sources.summary_text import read_summary_text, write_summary_text
 from linetally.sources.tables import read_valid_records
 from linetally.storage.merge_table import MergeTable, replace_by_key
@@ -16,6 +18,11 @@ from linetally.storage.scratch import materialise, scratch_path
 
 _KEY = ("file_name", "usage_date")
 _SCHEMA = f"file_name string, usage_date string, direction string, usage_day date, {SUMMARY_SCHEMA}"
+_DELIVERED_KEY = ("delivery", "direction", "usage_date")
+_DELIVERED_SCHEMA = (
+    f"delivery string, run_stamp string, direction string, usage_date string, {SUMMARY_SCHEMA}, "
+    "line_text string"
+)
 
 
 def read_published(spark: SparkSession, text_path: str) -> DataFrame:
@@ -32,10 +39,52 @@ def read_published(spark: SparkSession, text_path: str) -> DataFrame:
 def load_warehouse(rows: DataFrame, table_path: str) -> DataFrame:
     """Upsert rows by file and usage date, so that loading them again adds nothing."""
     table = MergeTable(rows.sparkSession, table_path, _SCHEMA, period=month_start())
-    table.merge(f"load-{uuid.uuid4().hex}", rows, replace_by_key(*_KEY))
+    table.merge(f"load-{uuid.uuid4().hex}", rows, replace_by_key(*_KEY), forget_earlier=True)
     return table.read()
 
 
+def load_deliveries(spark: SparkSession, output_root: str, table_path: str) -> DataFrame:
+    """Bring a warehouse in line with the text of the gated runs, and return it.
+
+    Rows whose text was replaced or taken back go too. Only the days of runs in which text and
+    table differ are rewritten, so loading again writes nothing.
+    """
+    run_day = F.substring("run_stamp", 1, len("yyyyMMdd"))
+    table = MergeTable(spark, table_path, _DELIVERED_SCHEMA, period=run_day)
+    loaded = table.read()
+    published = materialise(read_delivered_text(spark, output_root).select(*loaded.columns))
+    differing = materialise(
+        published.union(loaded)
+        .groupBy("run_stamp", *_DELIVERED_KEY, "line_text")
+        .count()
+        .where("count = 1")
+        .select(run_day.alias("run_stamp"))
+        .distinct()
+    )
+
+    def published_on(_: DataFrame, days: DataFrame) -> DataFrame:
+        return published.join(days.toDF("day"), run_day == F.col("day"), "left_semi")
+
+    if not differing.isEmpty():
+        table.merge(f"load-{uuid.uuid4().hex}", differing, published_on, forget_earlier=True)
+    return table.read()
+
+
+def run_daily_cycle(
+    area: LandingArea, ledger_path: str, output_root: str, table_path: str
+) -> DataFrame:
+    """The gated run, and then the load of its text. It can be repeated after any failure."""
+    DeliveryRun(area, ledger_path, output_root).complete()
+    return load_deliveries(area.spark, output_root, table_path)
+
+
+def delivery_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouse after two whole daily cycles: gate, publish text, archive and load."""
+    places = (*rehearsal(spark, data_dir), scratch_path(spark, "warehouse"))
+    run_daily_cycle(*places)
+    return run_daily_cycle(*places)
+
+
 def summary_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each history file's summary, published as text and then loaded twice into a warehouse."""
     records = read_valid_records(spark, data_dir).withColumnRenamed("file_name", "file_path")

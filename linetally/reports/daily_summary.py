@@ -69,7 +69,9 @@ def dl_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ul_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The upload report: record count, speeds and hourly volume totals per usage date."""
-    return daily_summary(read_valid_records(spark, data_dir), UL)
+    # Unlike the direction itself, this much of it reaches the scan and skips download files.
+    records = read_valid_records(spark, data_dir).where(F.col("file_name").contains(f"_{UL}"))
+    return daily_summary(records, UL)
 
 
 def ul_dl_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,8 @@ from linetally.sources.tables import read_table
 
 def take_stock(area: LandingArea) -> DataFrame:
     """Each object's kind, direction and line count. ``is_late`` is null in unexpected folders."""
-    files = area.list_files()
-    line_counts = area.lines_covering(files).groupBy("file_path").count()
+    listing = area.list_all()
+    files, line_counts = listing.files, listing.lines().groupBy("file_path").count()
     return (
         files.join(line_counts, "file_path", "left")
         .join(area.deliveries, "delivery", "left")
@@ -39,7 +39,7 @@ def classify_pending(files: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def dry_run(area: LandingArea, ledger: DataFrame) -> DataFrame:
     """What the gate would decide for each expected delivery. No file is opened."""
-    return gate(area.deliveries, pending(area.list_files(), ledger)).drop("run_stamp")
+    return gate(area.deliveries, pending(area.list_expected().files, ledger)).drop("run_stamp")
 
 
 def landing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,24 +1,13 @@
 """Settings under which Spark's file stream takes every file exactly once."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from linetally.storage.filesystem import escape_glob
-
 MAX_BATCH_BYTES = 2**40
+# Spark reads a whole batch once more for each name in it that looks like a glob, as x[1] does.
+GLOB_LIKE_NAMES = r"*[\[\]\{\}\*\?\\]*"
 
 
-def file_stream_reader(spark: SparkSession, folder: str) -> DataStreamReader:
-    """A reader for the files that arrive below a folder.
-
-    Left to itself, the stream ignores a file whose time lies a week before the newest it has seen.
-    It also reads a whole batch once more for each path in it that looks like a glob, such as
-    ``usage[1].csv``. While the folder holds such a path, every file gets a batch of its own.
-    """
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    paths = map(unquote, spark.read.text(folder, recursiveFileLookup=True).inputFiles())
-    if any(escape_glob(path) != path for path in paths):
-        return reader.option("maxFilesPerTrigger", 1)
-    return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+def file_stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader that also takes files a week older than the newest seen, which Spark would not."""
+    return spark.readStream.option("maxFileAge", "36500d")

@@ -1,17 +1,18 @@
 """The landing area, in which each site leaves an upload and a download file a day."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date, datetime, time, timedelta
+from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.functions.dates import days_between
-from linetally.functions.paths import base_name
+from linetally.functions.paths import known_path
 from linetally.sources.tables import SCHEMAS, read_table
-from linetally.sources.usage_files import logical_path, read_lines
-from linetally.storage.filesystem import Location, escape_glob
+from linetally.sources.usage_files import UsageFiles
+from linetally.storage.filesystem import Location
 from linetally.storage.partitions import small_table
 
 POLL_TIME = time(11, 15)
@@ -19,24 +20,37 @@ POLL_TIME = time(11, 15)
 _EPOCH = datetime(1970, 1, 1)
 
 
+class Listing(ABC):
+    """The objects that a landing area held at one moment.
+
+    ``files`` has their ``file_path, delivery, size_bytes, modified_at``.
+    """
+
+    files: DataFrame
+
+    @abstractmethod
+    def lines(self, paths: Sequence[str] | None = None) -> DataFrame:
+        """The lines of some of the listed files, or of all."""
+
+    @abstractmethod
+    def look_again(self, paths: Sequence[str]) -> DataFrame:
+        """The versions in which at least these files, if they are still there, now stand."""
+
+
 class LandingArea(ABC):
-    """The deliveries that are expected, the files that have landed, and their content."""
+    """The deliveries that are expected, and the files that have landed."""
 
     def __init__(self, deliveries: DataFrame):
         self.spark = deliveries.sparkSession
         self.deliveries = deliveries
 
     @abstractmethod
-    def list_files(self) -> DataFrame:
-        """``file_path, delivery, size_bytes, modified_at`` of every object there is now."""
-
-    @abstractmethod
-    def lines_covering(self, files: DataFrame) -> DataFrame:
-        """The lines of at least the files that ``files.file_path`` names."""
+    def list_all(self) -> Listing:
+        """Every object there is now."""
 
-    def can_read(self, path: str) -> Column:
-        """Whether the lines of the file in a column of paths can be had."""
-        return F.lit(True)
+    def list_expected(self) -> Listing:
+        """At least the objects that are now in the folders of the expected deliveries."""
+        return self.list_all()
 
 
 class LandingFolder(LandingArea):
@@ -44,39 +58,55 @@ class LandingFolder(LandingArea):
 
     def __init__(self, root: str, deliveries: DataFrame):
         super().__init__(deliveries)
-        self._root = root
-
-    def list_files(self) -> DataFrame:
+        self._root = Location(self.spark, root)
+
+    def list_all(self) -> Listing:
+        return self._list([""])
+
+    def list_expected(self) -> Listing:
+        return self._list([folder for (folder,) in self.deliveries.select("delivery").collect()])
+
+    def _list(self, folders: list[str]) -> Listing:
+        if not self._root.exists():
+            raise FileNotFoundError(f"there is no landing area at {self._root}")
+        return _FolderListing(self.spark, self._root.prefix, folders)
+
+
+class _FolderListing(Listing):
+    def __init__(self, spark: SparkSession, root: str, places: Iterable[str]):
+        self._spark, self._root = spark, root
+        found = {
+            (path.removeprefix(root), size, _EPOCH + timedelta(milliseconds=modified))
+            for place in places
+            for path, size, modified in Location(spark, root + place).files()
+        }
+        objects = small_table(spark, sorted(found), "path string, size bigint, time timestamp_ntz")
+        self._objects = objects.withColumn("file_path", known_path("path"))
         delivery = F.regexp_replace("file_path", r"/?[^/]*\z", "").alias("delivery")
-        return (
-            self._list_objects()
-            .groupBy("file_path", delivery)
-            .agg(F.sum("size").alias("size_bytes"), F.max("time").alias("modified_at"))
+        self.files = self._objects.groupBy("file_path", delivery).agg(
+            F.sum("size").alias("size_bytes"), F.max("time").alias("modified_at")
         )
 
-    def lines_covering(self, files: DataFrame) -> DataFrame:
-        """Open just these files. Their names are collected, since Spark plans a scan from them."""
-        objects = self._list_objects().join(files, "file_path", "left_semi")
-        names = objects.where(self.can_read("path")).select("path").collect()
-        if not names:
-            return small_table(self.spark, [], SCHEMAS["usage_lines"])
-        paths = [escape_glob(f"{self._root}/{path}") for (path,) in names]
-        return read_lines(self.spark, paths, self._root)
-
-    def can_read(self, path: str) -> Column:
-        """Spark silently skips hidden files, which must not pass for empty ones."""
-        return ~base_name(path).rlike("^[_.]")
-
-    def _list_objects(self) -> DataFrame:
-        objects = [
-            (file.path, file.size_bytes, _EPOCH + timedelta(milliseconds=file.modified_millis))
-            for file in Location(self.spark, self._root).files()
-        ]
-        listing = small_table(self.spark, objects, "path string, size bigint, time timestamp_ntz")
-        path, stands_for = F.col("path"), logical_path(F.col("path"))
-        # Beside name.csv, name.csv.gz is a file of its own, which the gate must count.
-        has_plain_twin = F.bool_or(path == stands_for).over(Window.partitionBy(stands_for))
-        return listing.withColumn("file_path", F.when(has_plain_twin, path).otherwise(stands_for))
+    def lines(self, paths: Sequence[str] | None = None) -> DataFrame:
+        objects = self._objects_of(paths)
+        own_names = [self._root + path for path, file in objects if path == file]
+        absolute = [self._root + path for path, _ in objects]
+        return UsageFiles.listed(self._spark, absolute, self._root, own_names).lines()
+
+    def look_again(self, paths: Sequence[str]) -> DataFrame:
+        objects = self._objects_of(paths)
+        places = {file if path.startswith(f"{file}/") else path for path, file in objects}
+        # A compressed file has its own name only beside its plain twin.
+        places |= {path.rpartition(".")[0] for path, file in objects if ".csv." in file}
+        return _FolderListing(self._spark, self._root, places).files
+
+    def _objects_of(self, paths: Sequence[str] | None) -> list[Row]:
+        wanted = set(paths or ())
+        return [row for row in self._names if paths is None or row.file_path in wanted]
+
+    @cached_property
+    def _names(self) -> list[Row]:
+        return self._objects.select("path", "file_path").collect()
 
 
 class CapturedLandingArea(LandingArea):
@@ -86,11 +116,21 @@ class CapturedLandingArea(LandingArea):
         super().__init__(read_table(spark, data_dir, "deliveries"))
         self._data_dir = data_dir
 
-    def list_files(self) -> DataFrame:
-        return read_table(self.spark, self._data_dir, "landing_files")
+    def list_all(self) -> Listing:
+        return _CapturedListing(self.spark, self._data_dir)
+
+
+class _CapturedListing(Listing):
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self._read = partial(read_table, spark, data_dir)
+        self.files = self._read("landing_files")
+
+    def lines(self, paths: Sequence[str] | None = None) -> DataFrame:
+        lines = self._read("usage_lines")
+        return lines if paths is None else lines.where(F.col("file_path").isin(list(paths)))
 
-    def lines_covering(self, files: DataFrame) -> DataFrame:
-        return read_table(self.spark, self._data_dir, "usage_lines")
+    def look_again(self, paths: Sequence[str]) -> DataFrame:
+        return self._read("landing_files")
 
 
 def daily_deliveries(

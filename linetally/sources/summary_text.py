@@ -3,7 +3,8 @@
     {'USAGE_DATE': '05/12/2023', 'TOTAL_CUSTOMERS': 7, 'PEAK_DL_AVG_SPEED': 812.5, ...}
 
 Each line is a Python dict literal. The files lie under ``run_stamp=.../direction=...`` and, where
-every source file has a summary of its own, a further folder that names that file.
+every source file has a summary of its own, a further folder that names that file. A name too long
+for a folder is shortened there, and kept in full in the Parquet table ``_names``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,11 +16,18 @@ from linetally.functions.literals import (
     parse_string_literal,
     string_literal,
 )
+from linetally.functions.paths import folder_key
 from linetally.layout import DL, SUMMARY_FIGURES, SUMMARY_MEASURES, UL, directed_name
 from linetally.operators.columns import with_columns_once
 from linetally.storage.filesystem import Location
-from linetally.storage.partitions import replace_small_partitions, small_table
+from linetally.storage.partitions import (
+    input_bytes,
+    read_stored,
+    replace_small_partitions,
+    small_table,
+)
 
+_RUN_FOLDERS = ("run_stamp", "direction")
 _LINE = rf"^\{{'USAGE_DATE': ({STRING_LITERAL_PATTERN}), (.*)\}}$"
 
 
@@ -61,17 +69,40 @@ def write_summary_text(summaries: DataFrame, path: str, run_stamp: str, *sources
     Only the folders that receive lines are replaced, so an upload and a download job can share
     both path and stamp.
     """
-    lines = render_summaries(summaries, *sources).withColumn("run_stamp", F.lit(run_stamp))
-    replace_small_partitions(lines, path, "run_stamp", "direction", *sources, file_format="text")
+    stamped = summaries.withColumn("run_stamp", F.lit(run_stamp))
+    write_text_folders(stamped, path, *_RUN_FOLDERS, *sources)
 
 
 def read_summary_text(spark: SparkSession, path: str, *sources: str) -> DataFrame:
     """Read what ``write_summary_text`` published: each line with its folders and figures."""
-    folders = ("run_stamp", "direction", *sources)
+    return parse_summaries(read_text_folders(spark, path, *_RUN_FOLDERS, *sources))
+
+
+def write_text_folders(summaries: DataFrame, path: str, *folders: str) -> None:
+    """Publish summaries by some columns, ``direction`` among them, replacing just those folders."""
+    lines = render_summaries(summaries, *(name for name in folders if name != "direction"))
+    for source in set(folders).difference(_RUN_FOLDERS):
+        names = lines.select(folder_key(source).alias("key"), F.col(source).alias("name"))
+        shortened = names.where("key != name").distinct()
+        if not shortened.isEmpty():
+            shortened.write.mode("append").parquet(f"{path}/_names/{source}")
+        lines = lines.withColumn(source, folder_key(source))
+    replace_small_partitions(lines, path, *folders, file_format="text")
+
+
+def read_text_folders(spark: SparkSession, path: str, *folders: str) -> DataFrame:
+    """The unparsed ``line_text`` that ``write_text_folders`` published, with its folders."""
     schema = ", ".join(f"{column} string" for column in ("line_text", *folders))
+    if not any(name.startswith("run_stamp=") for name in Location(spark, path).names()):
+        return small_table(spark, [], schema)
     lines = spark.read.schema(schema).text(path)
-    has_runs = any(name.startswith("run_stamp=") for name in Location(spark, path).names())
-    return parse_summaries(lines if has_runs else small_table(spark, [], schema))
+    if not input_bytes(lines):
+        return small_table(spark, [], schema)
+    for source in set(folders).intersection(Location(spark, f"{path}/_names").names()):
+        names = read_stored(spark, f"{path}/_names/{source}", "key string, name string").distinct()
+        named = lines.join(names, F.col(source) == F.col("key"), "left")
+        lines = named.withColumn(source, F.coalesce("name", source)).drop("key", "name")
+    return lines
 
 
 def _figure_keys() -> Column:

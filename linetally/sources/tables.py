@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linetally.layout import MEASURE_FIELDS, TEXT_FIELDS, doubles_schema
 from linetally.operators.records import dated, valid_records
-from linetally.sources.file_streams import file_stream_reader
+from linetally.sources.file_streams import MAX_BATCH_BYTES, file_stream_reader
 
 SCHEMAS = {
     "usage_history": (
@@ -33,10 +33,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, file_glob: str = "*") -> DataFrame:
-    """Stream the Parquet files that arrive in a folder, by the schema of one of the tables."""
-    reader = file_stream_reader(spark, folder).schema(SCHEMAS[name])
-    return reader.parquet(folder, pathGlobFilter=file_glob)
+def stream_table(spark: SparkSession, folder: str, name: str, singly: str = "") -> DataFrame:
+    """Stream the Parquet files that arrive in a folder, by the schema of one of the tables.
+
+    With ``singly``, just the files that match that glob come, a batch for each. Names that look
+    like globs must be taken that way first; ``streaming.replay.feed`` sees to it.
+    """
+    reader = file_stream_reader(spark).schema(SCHEMAS[name])
+    if singly:
+        return reader.option("maxFilesPerTrigger", 1).parquet(folder, pathGlobFilter=singly)
+    return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(folder)
 
 
 def read_valid_records(spark: SparkSession, data_dir: str) -> DataFrame:

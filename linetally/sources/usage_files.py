@@ -1,40 +1,146 @@
 """Reading usage files as lines.
 
-Files may have LF or CRLF line ends. ``name.csv`` may also be compressed, as ``name.csv.gz``, or be
-a folder of ``part-*`` files with a header each, as Spark writes them; either counts as the one
-file ``name.csv``. Spark does not read files whose name starts with ``_`` or ``.``.
+Files may have any name, and LF or CRLF line ends. ``name.csv`` may also be a folder of ``part-*``
+files with a header each, as Spark writes them, or be compressed as ``name.csv.gz``. Either counts
+as the one file ``name.csv``, except that beside a real ``name.csv`` the compressed file keeps its
+own name. Other folders named ``_*`` or ``.*`` hold unfinished writes and are not searched.
 
 Spark's text source is used rather than its CSV source, which drops blank lines, would take a
 record for the header after a blank first line, and does not return a line as it was sent.
 """
 
+import re
 from collections.abc import Iterator, Sequence
 from itertools import takewhile
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.functions.paths import base_name, direction_of, is_csv
+from linetally.functions.paths import COMPRESSIONS, direction_of, is_csv, logical_path
 from linetally.layout import FIELDS
 from linetally.operators.columns import with_columns_once
-from linetally.operators.lines import csv_data_lines, parse_lines
-from linetally.sources.file_streams import file_stream_reader
+from linetally.operators.lines import data_lines, parse_lines
+from linetally.sources.tables import SCHEMAS
 from linetally.storage.filesystem import Location, escape_glob
+from linetally.storage.partitions import input_bytes, small_table
+from linetally.storage.scratch import scratch_path
 
-_COMPRESSIONS = ("gz", "bz2", "deflate", "lz4", "snappy", "zst")
-_TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
-_CSV_NAMES = f"{{*.csv,*.csv.{{{','.join(_COMPRESSIONS)}}},part-*}}"
+_COMPRESSED_NAMES = f"*.csv.{{{','.join(COMPRESSIONS)}}}"
+CSV_NAMES = f"{{*.csv,{_COMPRESSED_NAMES},part-*}}"
+_HIDDEN_CSV = re.compile(rf"/(?=[_.])[^/]*\.csv(\.({'|'.join(COMPRESSIONS)}))?\Z")
+_HIDDEN_NAME = re.compile(r"/[_.][^/]*\Z")
+_HIDDEN_FOLDER = re.compile(r"(^|/)[_.][^/]*/")
+_MIN_SPLIT_BYTES = 4 * 2**20
+_ROWS_PER_TASK = 2**33
 
 
-def read_lines(spark: SparkSession, paths: Sequence[str], root: str) -> DataFrame:
-    """Every line of some files, folders or globs, as ``file_path, line_no, line_text``.
+class UsageFiles:
+    """Some files, known by their paths relative to the folder ``root``.
 
-    ``file_path`` is relative for files below the folder ``root``. ``line_no`` is 1 for the header
-    and rises through the file, with gaps where a large file was split between tasks.
+    Spark skips files named ``_*`` or ``.*`` without a word, so the ``hidden`` ones are read from
+    copies in scratch space. The compressed files in ``own_names`` keep their ending.
     """
-    return _as_lines(spark.read.options(**_TEXT_OPTIONS).text(list(paths)), root)
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        patterns: Sequence[str],
+        hidden: Sequence[str],
+        own_names: Sequence[str],
+    ):
+        self._spark, self._patterns, self._own_names = spark, list(patterns), list(own_names)
+        self._root = Location(spark, root).prefix
+        self._copies = scratch_path(spark, "copies") if hidden else None
+        for path in hidden:
+            visible = "/-" + path.removeprefix(self._root).replace("/", "/-")
+            Location(spark, path).copy_to(self._copies + visible)
+
+    @classmethod
+    def at(cls, spark: SparkSession, patterns: Sequence[str], root: str) -> "UsageFiles":
+        """The files that some paths, folders or globs take in."""
+        hidden = [path for pattern in patterns for path in hidden_csv_files(spark, pattern)]
+        twins = [path for pattern in patterns for path in _compressed_twins(spark, pattern)]
+        # Spark does look into a hidden folder that it is given itself.
+        opened = {
+            path
+            for pattern in (patterns if hidden else ())
+            for path in set(hidden).intersection(Location(spark, pattern).matches())
+            if Location(spark, path).is_folder()
+        }
+        return cls(spark, root, patterns, sorted(set(hidden) - opened), twins)
+
+    @classmethod
+    def listed(
+        cls, spark: SparkSession, paths: Sequence[str], root: str, own_names: Sequence[str]
+    ) -> "UsageFiles":
+        """Exactly the objects with these absolute paths."""
+        hidden = set(filter(_HIDDEN_NAME.search, paths))
+        patterns = [escape_glob(path) for path in paths if path not in hidden]
+        return cls(spark, root, patterns, sorted(hidden), own_names)
+
+    def lines(self) -> DataFrame:
+        """Every line as ``file_path, line_no, line_text``.
+
+        ``line_no`` is 1 for the header and rises through the file, with gaps where a large file
+        was split between tasks.
+        """
+        return self._numbered(self._scan("*"))
+
+    def csv_lines(self, direction: str | None = None) -> DataFrame:
+        """The data lines of the ``.csv`` files. Those of another direction are not opened."""
+        is_wanted = _is_csv_of(F.col("_metadata.file_path"), direction)
+        return data_lines(self._numbered(self._scan(CSV_NAMES).where(is_wanted)))
+
+    def csv_paths(self, direction: str | None = None) -> DataFrame:
+        """The ``file_path`` of each file that ``csv_lines`` reads, even of an empty one."""
+        uris = [(uri,) for uri in self._scan(CSV_NAMES).inputFiles()]
+        uri = F.regexp_replace("uri", "^([^/]*)///", "$1/")
+        listing = small_table(self._spark, uris, "uri string").where(_is_csv_of(uri, direction))
+        return listing.select(self._file_path(uri).alias("file_path"))
+
+    def _scan(self, names: str) -> DataFrame:
+        """The text with a task for each split, planned by a private copy of the session."""
+        context = self._spark.sparkContext
+        planner = SparkSession(context, self._spark._jsparkSession.cloneSession())
+        paths = self._patterns + [escape_glob(self._copies)] if self._copies else self._patterns
+        text = planner.read.text(paths, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=names)
+        per_core = max(input_bytes(text) // context.defaultParallelism + 1, _MIN_SPLIT_BYTES)
+        limit = planner._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+        planner.conf.set("spark.sql.files.maxPartitionBytes", min(per_core, limit))
+        planner.conf.set("spark.sql.files.openCostInBytes", limit)
+        planner.conf.unset("spark.sql.files.maxPartitionNum")
+        return text
+
+    def _numbered(self, text: DataFrame) -> DataFrame:
+        place_in_split = F.monotonically_increasing_id() % _ROWS_PER_TASK + 1
+        # A split has at most one line more than it has bytes, so doubled offsets never overlap.
+        line_no = 2 * F.col("_metadata.file_block_start") + place_in_split
+        lines = with_columns_once(
+            text.select(F.col("_metadata.file_path").alias("uri"), line_no.alias("line_no"), "value"),
+            file_path=self._file_path(F.col("uri")),
+            line_text=F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value)"),
+        )
+        # The union with no rows hands the result back to the caller's session.
+        none = small_table(self._spark, [], SCHEMAS["usage_lines"])
+        return none.union(lines.select(*none.columns))
+
+    def _file_path(self, uri: Column) -> Column:
+        decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+        path = F.when(uri.contains("%"), decoded).otherwise(uri)
+        relative = F.replace(path, F.lit(self._root))
+        if self._copies:
+            in_copies = F.replace(path, F.lit(f"{self._copies}/-"))
+            original = F.replace(in_copies, F.lit("/-"), F.lit("/"))
+            relative = F.when(in_copies != path, original).otherwise(relative)
+        own_names = [name.removeprefix(self._root) for name in self._own_names]
+        keeps_name = relative.isin(own_names) if own_names else F.lit(False)
+        return F.when(keeps_name, relative).otherwise(logical_path(relative, like=uri))
+
+
+def read_lines(spark: SparkSession, paths: Sequence[str], root: str) -> DataFrame:
+    """Every line of some files, folders or globs. ``file_path`` is relative below ``root``."""
+    return UsageFiles.at(spark, paths, root).lines()
 
 
 def read_csv_lines(spark: SparkSession, path: str, direction: str | None = None) -> DataFrame:
@@ -43,17 +149,7 @@ def read_csv_lines(spark: SparkSession, path: str, direction: str | None = None)
     ``file_path`` is relative to ``folder_of`` the path. With ``direction``, files whose name gives
     the other direction are not opened.
     """
-    text = spark.read.options(**_TEXT_OPTIONS).text(path, pathGlobFilter=_CSV_NAMES)
-    if direction is not None:
-        own_direction = direction_of(logical_path(F.col("_metadata.file_path")))
-        text = text.where(F.coalesce(own_direction, F.lit(direction)) == direction)
-    return csv_data_lines(_as_lines(text, folder_of(spark, path)))
-
-
-def stream_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The data lines of the ``.csv`` files that land below a folder, as a stream."""
-    reader = file_stream_reader(spark, folder).options(**_TEXT_OPTIONS)
-    return csv_data_lines(_as_lines(reader.text(folder, pathGlobFilter=_CSV_NAMES), root=folder))
+    return UsageFiles.at(spark, [path], folder_of(spark, path)).csv_lines(direction)
 
 
 def scan_usage_files(spark: SparkSession, path: str) -> DataFrame:
@@ -71,50 +167,36 @@ def folder_of(spark: SparkSession, path: str) -> str:
     return "".join(f"{name}/" for name in folders)
 
 
-def logical_path(path: Column) -> Column:
-    """The ``.csv`` file that a part or a compressed file stands for; any other path unchanged."""
-    name, extension = base_name(path), F.substring_index(path, ".", -1)
-    ending = F.when(name.startswith("part-"), name).when(extension.isin(*_COMPRESSIONS), extension)
-    stem = F.left(path, F.length(path) - F.length(ending) - 1)
-    return F.when(is_csv(stem), stem).otherwise(path)
-
+def hidden_csv_files(spark: SparkSession, pattern: str) -> list[str]:
+    """The absolute paths of the ``.csv`` files named ``_*`` or ``.*`` at or below a pattern."""
+    root, found = folder_of(spark, pattern), Location(spark, pattern).matches()
+    for level in _levels(spark, pattern):
+        found += Location(spark, f"{level}/[_.]*csv*").matches()
+    hidden = filter(_HIDDEN_CSV.search, found)
+    return [path for path in hidden if not _HIDDEN_FOLDER.search(path.removeprefix(root))]
 
-def _as_lines(text: DataFrame, root: str) -> DataFrame:
-    uri, offset = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
-    # A split has at most one line more than it has bytes, so doubled offsets never overlap.
-    line_no = 2 * offset + _place_in_split(F.xxhash64(uri, offset))
-    lines = text.select(logical_path(uri).alias("uri"), line_no.alias("line_no"), "value")
-    prefix = F.lit(Location(text.sparkSession, root).prefix)
-    return with_columns_once(
-        lines,
-        file_path=F.replace(_decoded(F.col("uri")), prefix),
-        line_text=F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value)"),
-    ).select("file_path", "line_no", "line_text")
 
+def _compressed_twins(spark: SparkSession, pattern: str) -> list[str]:
+    """The compressed files that lie beside a plain one of their name."""
+    endings = tuple(f".csv.{ending}" for ending in COMPRESSIONS)
+    given = (path for path in Location(spark, pattern).matches() if path.endswith(endings))
+    twins = [path for path in given if Location(spark, path.rpartition(".")[0]).exists()]
+    for level in _levels(spark, pattern):
+        if compressed := Location(spark, f"{level}/{_COMPRESSED_NAMES}").matches():
+            plain = set(Location(spark, f"{level}/*.csv").matches())
+            twins += [path for path in compressed if path.rpartition(".")[0] in plain]
+    return twins
 
-def _decoded(uri: Column) -> Column:
-    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    return F.when(uri.contains("%"), decoded).otherwise(uri)
 
+def _levels(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """Globs for the folders at each depth, so that only the names wanted leave the JVM."""
+    while Location(spark, f"{pattern}/*").has_matches():
+        yield pattern
+        pattern += "/*"
 
-def _place_in_split(split: Column) -> Column:
-    """Count each split's lines from 1, in the order in which a task reads them.
-
-    The text source has no row index, and a window would shuffle all the text. Only one integer
-    per line passes through Python. The function is nested so that it is shipped with the job.
-    """
 
-    @F.arrow_udf("long")
-    def place_in_split(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        last_split, last_place = None, 0
-        for batch in batches:
-            splits = batch.to_numpy()
-            index = np.arange(len(splits))
-            starts = np.where(splits != np.roll(splits, 1), index, 0)
-            places = index - np.maximum.accumulate(starts) + 1
-            places[splits == last_split] += last_place
-            if len(splits):
-                last_split, last_place = splits[-1], places[-1]
-            yield pa.array(places)
-
-    return place_in_split.asNondeterministic()(split)
+def _is_csv_of(uri: Column, direction: str | None) -> Column:
+    path = logical_path(uri)
+    if direction is None:
+        return is_csv(uri) | is_csv(path)
+    return is_csv(path) & (F.coalesce(direction_of(path), F.lit(direction)) == direction)

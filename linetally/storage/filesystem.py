@@ -5,11 +5,12 @@ import uuid
 from collections.abc import Iterator
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 
 class StoredFile(NamedTuple):
-    """One entry of a listing. ``path`` is relative to the listed folder."""
+    """One entry of a listing, with its absolute path."""
 
     path: str
     size_bytes: int
@@ -21,7 +22,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        given = self._class("org.apache.hadoop.fs.Path")(path)
         self._store = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._path = self._store.makeQualified(given)
 
@@ -44,14 +45,38 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._store.listStatus(self._path))
 
+    def is_folder(self) -> bool:
+        """Whether what is here is a folder."""
+        return self._store.getFileStatus(self._path).isDirectory()
+
     def files(self) -> Iterator[StoredFile]:
-        """Every file below this folder, with the empty and hidden ones that Spark leaves out."""
-        prefix = self.prefix
-        entries = self._store.listFiles(self._path, True)
-        while entries.hasNext():
-            entry = entries.next()
-            path = entry.getPath().toString().removeprefix(prefix)
-            yield StoredFile(path, entry.getLen(), entry.getModificationTime())
+        """Every file at or below this path, with the empty and hidden ones that Spark omits."""
+        entries = list(self._store.listStatus(self._path)) if self.exists() else []
+        while entries:
+            entry = entries.pop()
+            if entry.isDirectory():
+                entries += self._store.listStatus(entry.getPath())
+            else:
+                size, time = entry.getLen(), entry.getModificationTime()
+                yield StoredFile(entry.getPath().toString(), size, time)
+
+    def has_matches(self) -> bool:
+        """Whether this path, read as a glob, matches anything."""
+        return bool(self._store.globStatus(self._path))
+
+    def matches(self) -> list[str]:
+        """The absolute paths that this path matches as a glob, fetched in one call."""
+        entries = self._store.globStatus(self._path)
+        if not entries:
+            return []
+        paths = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        return self._class("scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
+
+    def copy_to(self, path: str) -> None:
+        """Copy this file or folder to a path that is not taken yet, on any store."""
+        target = Location(self._spark, path)
+        ends = (self._store, self._path, target._store, target._path)
+        self._class("org.apache.hadoop.fs.FileUtil").copy(*ends, False, False, self._store.getConf())
 
     def make_folder(self) -> None:
         """Make this folder and its parents."""
@@ -82,6 +107,9 @@ class Location:
         finally:
             stream.close()
 
+    def _class(self, name: str) -> JavaClass:
+        return getattr(self._spark._jvm, name)
+
 
 class TemporaryFolder(Location):
     """A new folder with a random name, removed at the latest when the application ends."""

@@ -22,6 +22,7 @@ class _Version:
     schema: str = ""
     batches: list[str] = field(default_factory=list)
     folders: dict[str, str] = field(default_factory=dict)
+    forgotten_batches: int = 0
 
 
 class MergeTable:
@@ -34,9 +35,18 @@ class MergeTable:
 
     ``period`` derives a row's partition, such as the week of its day. It must be a calendar
     period, because the touched ones are listed. Without it every merge rewrites the whole table.
+    With ``reaches_from``, a batch's row touches that period and all later ones instead of its own.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, period: Column | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        period: Column | None = None,
+        reaches_from: Column | None = None,
+    ):
+        self._reaches_from = reaches_from
         self._spark = spark
         self.path = path
         self._schema = schema
@@ -56,10 +66,13 @@ class MergeTable:
         """The table as of its last finished merge."""
         return self._read(list(_current_version(self._spark, self.path).folders.values()))
 
-    def merge(self, batch_name: str, batch: DataFrame, combine: Combine) -> bool:
+    def merge(
+        self, batch_name: str, batch: DataFrame, combine: Combine, forget_earlier: bool = False
+    ) -> bool:
         """Replace the partitions that the batch falls in by ``combine(their rows, batch)``.
 
-        Returns False, without reading the batch, if one of this name was merged before.
+        Returns False, without reading the batch, if one of this name was merged before. Where no
+        earlier batch can come again, as in a stream, ``forget_earlier`` lets their names expire.
         """
         version = _current_version(self._spark, self.path)
         if batch_name in version.batches:
@@ -68,7 +81,9 @@ class MergeTable:
         merged = combine(self._read([version.folders[period] for period in touched]), batch)
         kept = {period: path for period, path in version.folders.items() if period not in touched}
         folders = kept | self._write(merged)
-        self._commit(_Version(self._schema, [*version.batches, batch_name], folders))
+        expired = len(version.batches) if forget_earlier else 0
+        names = [*version.batches[expired:], batch_name]
+        self._commit(_Version(self._schema, names, folders, version.forgotten_batches + expired))
         return True
 
     def superseded_folders(self) -> list[str]:
@@ -84,6 +99,9 @@ class MergeTable:
     def _touched_periods(self, batch: DataFrame, stored: set[str]) -> set[str]:
         if not (stored and self._is_partitioned):
             return stored
+        if self._reaches_from is not None:
+            first = batch.agg(F.min(self._reaches_from).cast("string")).first()[0]
+            return {period for period in stored if first and period >= first}
         return stored & {period for (period,) in batch.select(self._period).distinct().collect()}
 
     def _read(self, folders: list[str]) -> DataFrame:
@@ -103,7 +121,8 @@ class MergeTable:
     def _commit(self, version: _Version) -> None:
         draft = self._at(f"versions/{uuid.uuid4().hex}.draft")
         draft.write_text(json.dumps(asdict(version), indent=1))
-        draft.move_to(f"{self.path}/versions/{len(version.batches):010d}.json")
+        number = version.forgotten_batches + len(version.batches)
+        draft.move_to(f"{self.path}/versions/{number:010d}.json")
 
     def _at(self, relative_path: str) -> Location:
         return Location(self._spark, f"{self.path}/{relative_path}")

@@ -11,7 +11,8 @@ from linetally.storage.filesystem import Location
 
 # Without dictionaries, measures are written twice as fast. It suits files that are soon replaced.
 QUICK_WRITE = {"parquet.enable.dictionary": "false"}
-SMALL_INPUT_BYTES = 16 * 2**20
+
+_FOLDER_NAMES = "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils"
 
 
 def create_table(
@@ -39,6 +40,29 @@ def replace_partitions(
     )
 
 
+def replace_partition(
+    rows: DataFrame,
+    path: str,
+    partition: Mapping[str, object],
+    *columns: str,
+    file_format: str = "parquet",
+) -> None:
+    """Make the rows, even if there are none, the whole content of one partition of a table.
+
+    ``partition`` gives the values of the leading partition columns, and ``columns`` the others.
+    """
+    names = getattr(rows.sparkSession._jvm, _FOLDER_NAMES)
+    first, *others = (names.getPartitionPathString(k, str(v)) for k, v in partition.items())
+    (
+        rows.drop(*partition)
+        .write.format(file_format)
+        .mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy(*columns)
+        .save("/".join([path, first, *others]))
+    )
+
+
 def replace_small_partitions(
     rows: DataFrame, path: str, *columns: str, file_format: str = "parquet"
 ) -> None:
@@ -51,11 +75,6 @@ def spread_by(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
 
 
-def spread_if_small(rows: DataFrame, *columns: str) -> DataFrame:
-    """Like ``spread_by`` if the rows come from so little data that one task would read them all."""
-    return spread_by(rows, *columns) if input_bytes(rows) <= SMALL_INPUT_BYTES else rows
-
-
 def input_bytes(rows: DataFrame) -> int:
     """The size of all the files and local tables that the rows are computed from."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()

@@ -34,6 +34,13 @@ def materialise(rows: DataFrame) -> DataFrame:
     return create_table(rows, scratch_path(rows.sparkSession, "rows"), options=QUICK_WRITE)
 
 
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialise``, for rows that nothing reads after the ``with`` block."""
+    with temporary_path(rows.sparkSession, "rows") as path:
+        yield create_table(rows, path, options=QUICK_WRITE)
+
+
 def checkpoint_and_release(rows: DataFrame) -> DataFrame:
     """Checkpoint a small result of a large shuffle, and have Spark free that shuffle at once.
 

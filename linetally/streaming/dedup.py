@@ -4,8 +4,6 @@ The table of records passed on is also the memory of them. A repeat has the same
 original, so a batch is compared only with the stored records of the days that it touches.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +31,12 @@ def pass_on_new_records(history: DataFrame, output_path: str) -> DataFrame:
         F.coalesce(F.col("usage_day").cast("string"), undated).alias("day"),
         F.coalesce(week_start().cast("string"), undated).alias("week"),
     )
-    run_available(records, output_path, partial(_append_unseen, table_path=table_path))
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        with temporary_table(batch) as validated:
+            _append_unseen(validated, batch_id, table_path)
+
+    run_available(records, output_path, append)
     return read_stored(history.sparkSession, table_path, _SCHEMA).selectExpr(*_CONTENT)
 
 

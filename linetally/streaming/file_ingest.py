@@ -1,10 +1,13 @@
 """Picking up usage files as they land, and summarising each exactly once.
 
-The output folder holds the Parquet tables ``records``, ``rejects`` and ``summaries``, by run stamp
-and batch, and the stream's checkpoint. There is no gate and no ledger here: every new ``.csv``
-file is taken, and a file that is replaced under the same path is not read again.
+The output folder holds the Parquet tables ``lines`` and ``summaries``, by run stamp and batch, and
+the stream's checkpoint. Each line is parsed and written once, as a typed record or a reject, and
+the summaries are made from the stored records. There is no gate and no ledger here: every new
+``.csv`` file is taken, and a file that is replaced under the same path is not read again.
 """
 
+import hashlib
+import uuid
 from datetime import datetime
 from functools import partial
 
@@ -12,54 +15,95 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.functions.dates import run_stamp_at
-from linetally.layout import SUMMARY_SCHEMA
-from linetally.operators.lines import accepted, check_lines, rejected
+from linetally.functions.paths import COMPRESSIONS, known_path
+from linetally.layout import RECORD_MEASURES, SUMMARY_SCHEMA, doubles_schema
+from linetally.operators.lines import REJECT_COLUMNS, check_lines
 from linetally.operators.summary import merge_summaries, summarise
 from linetally.plans.record_load import RECORD_COLUMNS
-from linetally.sources.usage_files import stream_csv_lines
+from linetally.sources.file_streams import file_stream_reader
+from linetally.sources.usage_files import CSV_NAMES, UsageFiles, hidden_csv_files
 from linetally.storage.filesystem import Location
-from linetally.storage.partitions import read_stored, replace_partitions
+from linetally.storage.partitions import read_partitions, read_stored, replace_partitions
 from linetally.streaming.runner import run_available
 
+FILES_PER_BATCH = 10_000
+
 _SUMMARY_KEY = ("file_path", "direction", "usage_date")
 _SUMMARY_SCHEMA = f"file_path string, direction string, usage_date string, {SUMMARY_SCHEMA}"
+_LINE_SCHEMA = (
+    "run_stamp string, batch_id bigint, is_valid boolean, direction string, file_path string, "
+    f"service_id string, usage_date string, {doubles_schema(RECORD_MEASURES)}, line_text string, "
+    "reason string"
+)
+_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def ingest_new_files(
     spark: SparkSession, landing_folder: str, output_path: str, run_time: datetime | None = None
 ) -> None:
     """Ingest what has landed since the last run, and return. With nothing new, write nothing."""
-    lines = stream_csv_lines(spark, landing_folder)
-    text_if_invalid = F.when(F.col("reason").isNotNull(), F.col("line_text"))
-    checked = (
-        check_lines(lines)
-        .withColumn("line_text", text_if_invalid)
-        .selectExpr(*RECORD_COLUMNS, "line_text", "reason")
-    )
-    store = partial(_store_batch, output_path=output_path, run_stamp=run_stamp_at(run_time))
-    run_available(checked, output_path, store)
+    arrivals = _arriving_paths(spark, landing_folder, f"{output_path}/notices")
+    store = partial(_store_batch, landing_folder, output_path, run_stamp_at(run_time))
+    run_available(arrivals, output_path, store)
 
 
 def read_ingested_summaries(spark: SparkSession, output_path: str) -> DataFrame:
     """One row per file and usage date, also for a file whose parts came in different batches."""
     stored = read_stored(spark, f"{output_path}/summaries", _SUMMARY_SCHEMA)
-    return merge_summaries(stored, *_SUMMARY_KEY)
+    return merge_summaries(stored, *_SUMMARY_KEY).withColumn("file_path", known_path("file_path"))
+
+
+def read_ingested_records(spark: SparkSession, output_path: str) -> DataFrame:
+    """The valid lines as typed records, with the stamp of the run that took them."""
+    lines = read_stored(spark, f"{output_path}/lines", _LINE_SCHEMA)
+    return lines.where("is_valid").select("run_stamp", *RECORD_COLUMNS)
+
+
+def read_ingested_rejects(spark: SparkSession, output_path: str) -> DataFrame:
+    """The invalid lines as they were sent, with the reason."""
+    lines = read_stored(spark, f"{output_path}/lines", _LINE_SCHEMA)
+    return lines.where("NOT is_valid").select("run_stamp", *REJECT_COLUMNS)
+
 
+def _arriving_paths(spark: SparkSession, landing_folder: str, notices: str) -> DataFrame:
+    """A stream of paths. It cannot see hidden files, so each of those gets a notice that it can."""
+    Location(spark, notices).make_folder()
+    posted = set(Location(spark, notices).names())
+    for hidden in hidden_csv_files(spark, landing_folder):
+        for file in Location(spark, hidden).files():
+            if (name := hashlib.sha256(file.path.encode()).hexdigest()) not in posted:
+                draft = Location(spark, f"{notices}/_{uuid.uuid4().hex}")
+                draft.write_text(file.path)
+                draft.move_to(f"{notices}/{name}")
 
-def _store_batch(checked: DataFrame, batch_id: int, output_path: str, run_stamp: str) -> None:
-    run_stamp = _claim_stamp(checked.sparkSession, f"{output_path}/stamps/{batch_id}", run_stamp)
+    def files_in(folder: str, names: str) -> DataFrame:
+        reader = file_stream_reader(spark).options(pathGlobFilter=names, recursiveFileLookup=True)
+        return reader.load(folder, "binaryFile", _LISTING_SCHEMA, maxFilesPerTrigger=FILES_PER_BATCH)
+
+    noticed = files_in(notices, "*").select(F.col("content").cast("string"))
+    return files_in(landing_folder, CSV_NAMES).select("path").union(noticed)
+
+
+def _store_batch(
+    landing_folder: str, output_path: str, run_stamp: str, arrivals: DataFrame, batch_id: int
+) -> None:
+    spark = arrivals.sparkSession
+    run_stamp = _claim_stamp(spark, f"{output_path}/stamps/{batch_id}", run_stamp)
     batch = {"run_stamp": F.lit(run_stamp), "batch_id": F.lit(batch_id)}
 
     def store(rows: DataFrame, table: str, *folders: str) -> None:
         replace_partitions(rows.withColumns(batch), f"{output_path}/{table}", *batch, *folders)
 
-    checked.persist()
-    try:
-        store(accepted(checked).selectExpr(*RECORD_COLUMNS), "records", "direction")
-        store(rejected(checked), "rejects")
-        store(summarise(accepted(checked), *_SUMMARY_KEY), "summaries", "direction")
-    finally:
-        checked.unpersist()
+    # A compressed file is stored under its own name, since a plain twin may yet come.
+    paths = arrivals.distinct().toArrow()["path"].to_pylist()
+    compressed = [path for path in paths if path.rpartition(".csv.")[2] in COMPRESSIONS]
+    checked = check_lines(UsageFiles.listed(spark, paths, landing_folder, compressed).csv_lines())
+    outcome = ("reason", "reason IS NULL AS is_valid", "nvl2(reason, line_text, NULL) AS line_text")
+    store(checked.selectExpr(*RECORD_COLUMNS, *outcome), "lines", "is_valid", "direction")
+
+    stored = read_partitions(spark, f"{output_path}/lines", _LINE_SCHEMA, "run_stamp", [run_stamp])
+    records = stored.where(F.col("is_valid") & (F.col("batch_id") == batch_id))
+    store(summarise(records, *_SUMMARY_KEY), "summaries", "direction")
 
 
 def _claim_stamp(spark: SparkSession, folder: str, run_stamp: str) -> str:

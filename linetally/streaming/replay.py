@@ -1,54 +1,53 @@
-"""Replaying a stored table into a streaming job, to build the job's table from earlier data."""
+"""Feeding a streaming job from an inbox, or from a stored table to build it up from earlier data."""
 
 from collections.abc import Callable
-from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from linetally.sources.tables import read_table, stream_table, table_path
-from linetally.storage.filesystem import Location, escape_glob
+from linetally.sources.file_streams import GLOB_LIKE_NAMES
+from linetally.sources.tables import read_table, stream_table
+from linetally.storage.filesystem import Location
 from linetally.storage.partitions import QUICK_WRITE
 from linetally.storage.scratch import scratch_path, temporary_path
 
 REPLAY_RUNS = 3
 
-# An early run names its files in one pattern. Whatever they leave is taken by the last run.
-_FILES_PER_EARLY_RUN = 1000
-_ROWS_PER_FILE = 100_000
+_ARRIVAL_ORDER = {"usage_history": "record_id", "landing_files": "unix_date(date(modified_at))"}
 
 StreamJob = Callable[[DataFrame, str], DataFrame]
 
 
+def feed(spark: SparkSession, inbox: str, table: str, job: StreamJob, output_path: str) -> DataFrame:
+    """Run ``job(stream, output_path)`` over the files that are new in a folder.
+
+    A file whose name looks like a glob goes first, in a batch of its own. The others then share
+    batches as usual.
+    """
+    if Location(spark, f"{inbox}/{GLOB_LIKE_NAMES}").has_matches():
+        job(stream_table(spark, inbox, table, singly=GLOB_LIKE_NAMES), output_path)
+    return job(stream_table(spark, inbox, table), output_path)
+
+
 def replay(
     spark: SparkSession, data_dir: str, table: str, job: StreamJob, runs: int = REPLAY_RUNS
 ) -> DataFrame:
     """Stream a whole table through ``job(stream, output_path)``, and return its last result.
 
-    The job is started ``runs`` times and finds more of the table's files each time, so it resumes
-    from its checkpoint just as it does from day to day. The files are read where they lie; only a
-    table with too few of them is first copied into smaller ones.
+    The rows are copied into ``runs`` even lots in their order of arrival. The job is started once
+    for each lot, so it resumes from its checkpoint just as it does from day to day.
     """
-    folder = table_path(data_dir, table)
-    if len(_data_files(spark, folder)) >= runs:
-        return _run_over_files(spark, folder, table, job, runs)
-    with temporary_path(spark, table) as copy:
-        rows = read_table(spark, data_dir, table)
-        rows_per_file = min(ceil(rows.count() / runs), _ROWS_PER_FILE)
-        rows.write.options(**QUICK_WRITE, maxRecordsPerFile=rows_per_file).parquet(copy)
-        return _run_over_files(spark, copy, table, job, runs)
-
-
-def _run_over_files(
-    spark: SparkSession, folder: str, table: str, job: StreamJob, runs: int
-) -> DataFrame:
-    names = _data_files(spark, folder)
-    per_run = min(max(len(names) // runs, 1), _FILES_PER_EARLY_RUN)
-    output_path = scratch_path(spark, "stream")
-    for run in range(runs - 1):
-        arrivals = ",".join(map(escape_glob, names[run * per_run : (run + 1) * per_run]))
-        job(stream_table(spark, folder, table, file_glob=f"{{{arrivals}}}"), output_path)
-    return job(stream_table(spark, folder, table), output_path)
-
-
-def _data_files(spark: SparkSession, folder: str) -> list[str]:
-    return [name for name in Location(spark, folder).names() if name.endswith(".parquet")]
+    rows, output_path = read_table(spark, data_dir, table), scratch_path(spark, "stream")
+    arrival = F.coalesce(F.expr(_ARRIVAL_ORDER[table]), F.lit(0))
+    shares = [run / runs for run in range(1, runs + 1)]
+    cuts = rows.agg(F.percentile_approx(arrival, shares)).first()[0] or []
+    lot = sum(((arrival > cut).cast("int") for cut in cuts[:-1]), F.lit(0))
+    with temporary_path(spark, table) as folder:
+        held, inbox = f"{folder}/held", f"{folder}/inbox"
+        rows.withColumn("lot", lot).write.options(**QUICK_WRITE).partitionBy("lot").parquet(held)
+        Location(spark, inbox).make_folder()
+        for run in range(runs):
+            Location(spark, f"{held}/lot={run}").make_folder()
+            Location(spark, f"{held}/lot={run}").move_to(f"{inbox}/{run}")
+            result = job(stream_table(spark, f"{inbox}/*", table), output_path)
+    return result

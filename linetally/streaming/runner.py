@@ -1,26 +1,20 @@
 """Running a stream over what has arrived so far, with each batch taking effect exactly once.
 
-Records may come however late, so no watermark could ever release a stream's state. Only state
-that the calendar bounds is therefore kept in Spark's state store. State per service lives in the
-job's own table, of which a batch reads and rewrites just the periods that it touches.
+Records may come however late, so no watermark could ever release a stream's state. Only a row per
+date or poll is therefore kept in Spark's state store. State per service lives in the job's own
+table, of which a batch reads and rewrites just the periods that it touches.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from threading import Lock
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from linetally.storage.merge_table import Combine, MergeTable, replace_by_key
-
-# Enough for a few rows per calendar day. Reading and partial aggregation are not limited by it.
-STATE_PARTITIONS = 2
+from linetally.storage.scratch import temporary_table
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-_settings_lock = Lock()
-
 
 def run_available(stream: DataFrame, output_path: str, handle: BatchHandler) -> None:
     """Hand all new batches to ``handle``, and return. After a stop, the last may come again."""
@@ -31,7 +25,8 @@ def merge_available(stream: DataFrame, table: MergeTable, combine: Combine) -> D
     """Merge all new batches of a stream without state into a table, and return the table."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(f"stream-{batch_id}", batch, combine)
+        with temporary_table(batch) as validated:
+            table.merge(f"stream-{batch_id}", validated, combine, forget_earlier=True)
 
     run_available(stream, table.path, merge)
     return table.read()
@@ -41,14 +36,12 @@ def upsert_available(aggregate: DataFrame, table: MergeTable, *keys: str) -> Dat
     """Upsert the changed rows of a small streaming aggregate into a table, and return the table."""
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        if not table.merge(f"stream-{batch_id}", changed, replace_by_key(*keys)):
+        name = f"stream-{batch_id}"
+        if not table.merge(name, changed, replace_by_key(*keys), forget_earlier=True):
             # The table has this batch already, but the state only advances if the batch is read.
             changed.write.format("noop").mode("append").save()
 
-    writer = _writer(aggregate, table.path, upsert).outputMode("update")
-    with _setting(aggregate.sparkSession, "spark.sql.shuffle.partitions", STATE_PARTITIONS):
-        query = writer.start()
-    query.awaitTermination()
+    _writer(aggregate, table.path, upsert).outputMode("update").start().awaitTermination()
     return table.read()
 
 
@@ -58,15 +51,3 @@ def _writer(stream: DataFrame, output_path: str, handle: BatchHandler) -> DataSt
         .option("checkpointLocation", f"{output_path}/checkpoint")
         .trigger(availableNow=True)
     )
-
-
-@contextmanager
-def _setting(spark: SparkSession, key: str, value: int) -> Iterator[None]:
-    """Change a session setting for a moment. A stream keeps the settings that it starts with."""
-    with _settings_lock:
-        before = spark.conf.get(key)
-        spark.conf.set(key, value)
-        try:
-            yield
-        finally:
-            spark.conf.set(key, before)

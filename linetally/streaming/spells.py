@@ -1,13 +1,14 @@
 """Each service's unbroken spells of reporting, so that pauses and disconnections show.
 
 The spells are their own state: a new record is a spell of one day, which is united with the
-stored ones in reach. The table has only a few rows per service, and a day's batch extends nearly
-every service, so it is not partitioned.
+stored ones in reach. The table is partitioned by the week in which a spell ends, so a batch leaves
+the spells alone that ended before its earliest record could reach them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linetally.functions.dates import week_start
 from linetally.operators.intervals import merge_intervals
 from linetally.operators.records import RECORDS_SQL, dated, named, valid_records
 from linetally.storage.merge_table import MergeTable
@@ -22,7 +23,8 @@ _SCHEMA = "service_id string, first_day date, last_day date, records bigint, vol
 def update_spells(history: DataFrame, output_path: str) -> DataFrame:
     """Take in a stream's new history rows. A late record can extend a spell or unite two."""
     records = named(dated(valid_records(history)))
-    table = MergeTable(history.sparkSession, output_path, _SCHEMA)
+    reach = week_start(F.date_sub("usage_day", MAX_DAYS_APART))
+    table = MergeTable(history.sparkSession, output_path, _SCHEMA, week_start("last_day"), reach)
     return merge_available(records.select("service_id", "usage_day", "volume_mb"), table, _extend)
 
 

@@ -4,10 +4,18 @@ import gzip
 
 import pytest
 
-from linetally.plans.delivery import DeliveryRun, read_ledger, read_output, run_deliveries
+from linetally.plans.delivery import (
+    DeliveryRun,
+    read_delivered_text,
+    read_ledger,
+    read_output,
+    run_deliveries,
+)
 from linetally.plans.recovery import replay_quarantine
+from linetally.plans.warehouse import load_deliveries, run_daily_cycle
 from linetally.reports.landing import dry_run, take_stock
 from linetally.sources.landing import LandingFolder, daily_deliveries
+from linetally.storage.filesystem import Location
 from tests.compare import stored_files, values
 from tests.feed import DL_NAME, HEADER, UL_NAME, csv_line, day, write_csv
 
@@ -139,11 +147,62 @@ def test_a_file_beside_its_compressed_copy_does_not_pass_the_gate(site):
     assert values(decisions, "pending_files", "decision") == [(3, "quarantine")]
 
 
-def test_a_file_that_spark_cannot_open_fails_its_delivery(site, caplog):
-    site.land(1, UL_NAME)
-    site.land(1, "_B_DL_0.csv")
-    assert site.run() == {1: (2, "failed", 0, 0)}
-    assert "_B_DL_0.csv failed: unreadable" in caplog.text
+def test_files_with_hidden_names_are_archived_and_quarantined_like_any_other(site):
+    site.land(1, ".A_B_UL_0.csv")
+    site.land(1, "_B_DL_1.csv")
+    site.land(2, "_B_DL_1.csv")
+    plain = site.land(3, DL_NAME)
+    plain.with_name(f"{DL_NAME}.gz").write_bytes(gzip.compress(plain.read_bytes()))
+    assert site.run() == {
+        1: (2, "archived", 4, 8),
+        2: (1, "file_count", 0, 4),
+        3: (2, "unpaired", 0, 8),
+    }
+
+
+def test_a_delivery_that_changes_in_mid_run_stays_pending_and_unpublished(site):
+    for on in (1, 2, 3):
+        site.land(on, UL_NAME)
+        site.land(on, DL_NAME)
+    run = DeliveryRun(*site.arguments)
+    run.publish_summaries("UL", "DL")
+    site.land(1, DL_NAME, ["junk"])
+    run.archive()
+    site.land(2, DL_NAME, ["junk"])
+    run.enter_in_ledger("archived")
+
+    outcomes = [outcome for _, outcome in values(run.report(), "delivery", "outcome")]
+    assert outcomes[:3] == ["changed", "changed", "archived"]
+    text = read_delivered_text(site.spark, f"{site.root}/out")
+    for rows in (text, *map(site.read, ("summaries", "archive", "ledger"))):
+        assert set(values(rows, "run_stamp")) == {"202401031115"}
+
+
+def test_a_run_lists_only_the_expected_folders_once(site, monkeypatch):
+    site.land(9, UL_NAME)
+    listed, files = [], Location.files
+    monkeypatch.setattr(Location, "files", lambda place: listed.append(str(place)) or files(place))
+    DeliveryRun(*site.arguments).complete()
+    assert sorted(path[-10:] for path in listed) == [str(day(on)) for on in range(1, 8)]
+
+
+def test_the_warehouse_gets_each_published_row_once_and_loses_those_taken_back(site):
+    def cycle():
+        return run_daily_cycle(*site.arguments, f"{site.root}/warehouse")
+
+    for on in (1, 2):
+        site.land(on, UL_NAME)
+        site.land(on, DL_NAME)
+    DeliveryRun(*site.arguments).publish_summaries("UL")
+    assert load_deliveries(site.spark, f"{site.root}/out", f"{site.root}/warehouse").count() == 4
+    site.land(2, DL_NAME, ["junk"])
+
+    loaded = values(cycle().drop("line_text"))
+    assert loaded == values(site.read("summaries"))
+    assert [row[0] for row in loaded] == [f"north/{day(1)}"] * 4
+    everything = stored_files(site.root)
+    cycle()
+    assert stored_files(site.root) == everything
 
 
 def test_taking_stock_lists_empty_and_hidden_objects_too(site):

@@ -1,16 +1,18 @@
 """The strict and the lenient job, from files on disk to published summaries."""
 
 import ast
+import gzip
 from datetime import datetime
 
 import pytest
 
 from linetally.layout import SPEED_EXTREMES, SPEED_MEANS
 from linetally.plans.file_jobs import summarise_files, summarise_folder
+from linetally.plans.publishing import export_summary_text
 from linetally.plans.warehouse import load_warehouse, read_published
 from linetally.sources.summary_text import read_summary_text
 from tests.compare import values
-from tests.feed import DL_NAME, UL_NAME, csv_line, day, write_csv
+from tests.feed import DL_NAME, UL_NAME, csv_line, day, history_row, records_of, write_csv
 
 RUN_TIME = datetime(2024, 1, 2, 11, 15)
 
@@ -110,3 +112,50 @@ def test_the_warehouse_takes_a_files_latest_run(spark, tmp_path):
         table, "file_name", "usage_date", "usage_day", "total_customers", "peak_avg_speed"
     )
     assert loaded == [(UL_NAME, "01/01/2024", day(1), 2, 400), (UL_NAME, "?", None, 1, 400)]
+
+
+def test_hidden_names_compressed_twins_and_long_paths_are_files_of_their_own(spark, tmp_path):
+    names = [".A_B_DL_2.csv", "a/_B_DL_1.csv", f"{'long/' * 50}{'é' * 20}{DL_NAME}", f"x/{DL_NAME}"]
+    for name in names:
+        content = write_csv(tmp_path / "in" / name, [csv_line()]).read_bytes()
+    (tmp_path / "in" / f"x/{DL_NAME}.gz").write_bytes(gzip.compress(content))
+    write_csv(tmp_path / "in" / "y" / "_B_DL_3.csv" / "part-0", [csv_line()])
+    write_csv(tmp_path / "in" / "_temporary" / "_B_DL_4.csv", [csv_line()])
+
+    summarise_files(spark, f"{tmp_path}/in", f"{tmp_path}/out", "DL")
+
+    published = read_summary_text(spark, f"{tmp_path}/out", "file_path")
+    expected = [*names, f"x/{DL_NAME}.gz", "y/_B_DL_3.csv"]
+    assert values(published, "file_path", "total_customers") == [(name, 1) for name in expected]
+
+
+def test_a_rerun_takes_back_the_text_of_its_own_files_that_now_give_none(spark, tmp_path):
+    def run(folder, direction=None):
+        summarise_files(spark, f"{tmp_path}/{folder}", f"{tmp_path}/out", direction, RUN_TIME)
+
+    for name in ("in/a/A_B_DL_0.csv", "in/A_B_DL_1.csv", f"in/{UL_NAME}", f"other/{DL_NAME}"):
+        write_csv(tmp_path / name, [csv_line()])
+    run("in")
+    run("other")
+    write_csv(tmp_path / "in/a/A_B_DL_0.csv", ["short"])
+    (tmp_path / "in/A_B_DL_1.csv").write_bytes(b"")
+    run("in", "DL")
+    published = read_summary_text(spark, f"{tmp_path}/out", "file_path")
+    assert values(published, "file_path") == [DL_NAME, UL_NAME]
+
+
+def test_a_rerun_of_the_lenient_job_drops_the_rejects_that_were_repaired(spark, tmp_path):
+    for second_line in ("short", csv_line()):
+        write_csv(tmp_path / "in" / DL_NAME, [csv_line(), second_line])
+        summarise_folder(spark, f"{tmp_path}/in", f"{tmp_path}/out", RUN_TIME)
+    assert values(spark.read.parquet(f"{tmp_path}/out/summaries"), "total_customers") == [2]
+    assert spark.read.parquet(f"{tmp_path}/out/rejects").isEmpty()
+
+
+def test_exporting_again_replaces_all_of_the_run_and_no_other(spark, tmp_path):
+    both = records_of(spark, [history_row(), history_row(direction="UL")])
+    for run_time in (datetime(2024, 1, 1), RUN_TIME):
+        export_summary_text(both, str(tmp_path), run_time)
+    again = export_summary_text(both.where("direction = 'DL'"), str(tmp_path), RUN_TIME)
+    assert values(again, "direction") == ["DL"]
+    assert read_summary_text(spark, str(tmp_path)).count() == 3

@@ -6,12 +6,15 @@ import pytest
 
 from linetally.operators.lines import accepted, check_lines
 from linetally.reports.billing import service_monthly_usage
-from linetally.reports.daily_summary import dl_daily_summary, ul_dl_daily_report
+from linetally.reports.daily_summary import dl_daily_summary, ul_daily_summary, ul_dl_daily_report
 from linetally.reports.feed_quality import feed_gap_calendar
 from linetally.reports.file_checks import file_validation_report
 from linetally.reports.heavy_services import top_services_per_day
 from linetally.reports.landing import landing_manifest
+from linetally.sources.landing import CapturedLandingArea
 from linetally.sources.tables import read_dated_records, read_table
+from linetally.sources.usage_files import read_csv_lines
+from tests.feed import DL_NAME, csv_line, write_csv
 
 
 @pytest.fixture
@@ -62,3 +65,18 @@ def test_no_condition_spans_all_measures(spark, sample_dir):
     plan = read_dated_records(spark, sample_dir)._jdf.queryExecution().optimizedPlan()
     conditions = plan.constraints().mkString("\n").splitlines()
     assert max(condition.count("mb_usage") for condition in conditions) == 1
+
+
+def test_usage_files_are_read_without_python_or_a_shuffle(spark, tmp_path, plan_of):
+    write_csv(tmp_path / DL_NAME, [csv_line()])
+    plan = plan_of(check_lines(read_csv_lines(spark, str(tmp_path))))
+    assert not re.search("Python|Exchange|Union", plan)
+
+
+def test_the_settled_paths_of_a_run_reach_the_scan(spark, sample_dir, plan_of):
+    lines = CapturedLandingArea(spark, sample_dir).list_expected().lines(["a.csv", "b.csv"])
+    assert "PushedFilters: [In(file_path, [a.csv,b.csv])]" in plan_of(lines)
+
+
+def test_the_upload_summary_skips_download_files_in_the_scan(spark, sample_dir, plan_of):
+    assert "StringContains(file_name,_UL)" in plan_of(ul_daily_summary(spark, sample_dir))

@@ -18,6 +18,7 @@ from linetally.storage.partitions import small_table
 from linetally.storage.scratch import (
     SCRATCH_SETTING,
     broadcast_if_small,
+    checkpoint_and_release,
     materialise,
     scratch_path,
     temporary_path,
@@ -161,3 +162,15 @@ def test_a_backfill_leaves_the_files_of_other_days_alone(spark, tmp_path):
     days = values(stored, "usage_day", "backfilled", "total_customers")
     assert days == [(day(1), False, 1), (day(2), True, 2), (day(3), False, 1)]
     assert stored_files(tmp_path / f"usage_day={day(1)}") == first_day
+
+
+def test_a_backfill_empties_a_day_that_has_lost_its_records(spark, tmp_path):
+    rows = [history_row(on=on) for on in (1, 2, 3)]
+    store_days(records_of(spark, rows), str(tmp_path))
+    stored = backfill(records_of(spark, rows[2:]), str(tmp_path), day(2), day(4))
+    assert values(stored, "usage_day", "backfilled") == [(day(1), False), (day(3), True)]
+
+
+def test_a_checkpoint_can_be_read_after_its_shuffle_is_freed(spark):
+    counts = checkpoint_and_release(spark.range(10).groupBy(F.col("id") % 2).count())
+    assert values(counts, "count") == [5, 5]

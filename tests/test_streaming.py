@@ -1,5 +1,7 @@
 """The streaming jobs under late arrivals, stops and retried batches."""
 
+import gzip
+import json
 import os
 from datetime import datetime
 from functools import partial
@@ -12,10 +14,15 @@ from linetally.sources.tables import stream_table
 from linetally.storage.merge_table import MergeTable
 from linetally.streaming import dedup, file_ingest
 from linetally.streaming.cap_alerts import update_cap_alerts
-from linetally.streaming.file_ingest import ingest_new_files, read_ingested_summaries
+from linetally.streaming.file_ingest import (
+    ingest_new_files,
+    read_ingested_records,
+    read_ingested_rejects,
+    read_ingested_summaries,
+)
 from linetally.streaming.live_summary import update_daily_summary
 from linetally.streaming.matching import update_matches
-from linetally.streaming.replay import replay
+from linetally.streaming.replay import feed, replay
 from linetally.streaming.runner import run_available
 from linetally.streaming.spells import update_spells
 from tests.compare import stored_files, values
@@ -102,7 +109,7 @@ def test_late_records_move_an_alert_and_negative_ones_withdraw_it(deliver):
 
 @pytest.mark.parametrize(
     ("files", "name", "batch_count"),
-    [(1, "%d.parquet", 3), (7, "%d.parquet", 3), (7, "[%d].parquet", 7)],
+    [(1, "%d.parquet", 3), (7, "%d.parquet", 3), (7, "[%d].parquet", 3)],
 )
 def test_a_replay_delivers_every_row_once(spark, tmp_path, files, name, batch_count):
     folder = tmp_path / "usage_history.parquet"
@@ -121,7 +128,7 @@ def test_a_replay_delivers_every_row_once(spark, tmp_path, files, name, batch_co
         )
 
     replay(spark, str(tmp_path), "usage_history", job)
-    assert len(batches) == batch_count
+    assert [len(batch) for batch in batches] == [21 // batch_count] * batch_count
     assert sorted(sum(batches, [])) == list(range(21))
 
 
@@ -140,9 +147,9 @@ def test_ingest_takes_each_file_once_under_the_stamp_of_its_run(spark, tmp_path,
         (f"a/{DL_NAME}", 2),
         (f"b/{UL_NAME}", 1),
     ]
-    records = values(spark.read.parquet(f"{tmp_path}/out/records"), "run_stamp", "direction")
-    assert records == [(202401010000, "DL"), (202401010000, "DL"), (202401020000, "UL")]
-    assert values(spark.read.parquet(f"{tmp_path}/out/rejects"), "line_text") == ["short"]
+    records = values(read_ingested_records(spark, f"{tmp_path}/out"), "run_stamp", "direction")
+    assert records == [("202401010000", "DL"), ("202401010000", "DL"), ("202401020000", "UL")]
+    assert values(read_ingested_rejects(spark, f"{tmp_path}/out"), "line_text") == ["short"]
 
     written = stored_files(tmp_path / "out")
     ingest(3)
@@ -154,3 +161,40 @@ def test_a_name_that_looks_like_a_glob_does_not_double_the_batch(spark, tmp_path
         write_csv(tmp_path / "in" / name, [csv_line()])
     ingest_new_files(spark, f"{tmp_path}/in", f"{tmp_path}/out")
     assert values(read_ingested_summaries(spark, f"{tmp_path}/out"), "total_customers") == [1, 1]
+
+
+def test_only_the_file_with_a_glob_like_name_gets_a_batch_of_its_own(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for number, name in enumerate(["x[1]", "a", "b"]):
+        rows = arrow_table("usage_history", [history_row(record_id=number)])
+        pq.write_table(rows, tmp_path / "in" / f"{name}.parquet")
+    batches = []
+
+    def job(stream, path):
+        run_available(stream, path, lambda batch, _: batches.append(values(batch, "record_id")))
+
+    feed(spark, f"{tmp_path}/in", "usage_history", job, f"{tmp_path}/out")
+    assert batches == [[0], [1, 2]]
+
+
+def test_ingest_takes_hidden_files_once_and_keeps_a_late_twin_apart(spark, tmp_path):
+    def ingest():
+        ingest_new_files(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+        summaries = read_ingested_summaries(spark, f"{tmp_path}/out")
+        return values(summaries, "file_path", "total_customers")
+
+    content = write_csv(tmp_path / "in" / "_B_DL_1.csv", [csv_line()]).read_bytes()
+    (tmp_path / "in" / f"{DL_NAME}.gz").write_bytes(gzip.compress(content))
+    assert ingest() == [(DL_NAME, 1), ("_B_DL_1.csv", 1)]
+    write_csv(tmp_path / "in" / DL_NAME, [csv_line()] * 2)
+    assert ingest() == [(DL_NAME, 2), (f"{DL_NAME}.gz", 1), ("_B_DL_1.csv", 1)]
+
+
+def test_a_batch_leaves_spells_out_of_its_reach_alone_and_old_names_expire(deliver, tmp_path):
+    before = deliver(update_spells, history_row("gone", 1), history_row(on=28)).inputFiles()
+    spells = deliver(update_spells, history_row(on=31))
+    assert values(spells, "first_day", "last_day") == [(day(1), day(1)), (day(28), day(31))]
+    (untouched,) = set(before).intersection(spells.inputFiles())
+    assert f"period={day(1)}" in untouched
+    latest = max((tmp_path / "out" / "versions").glob("*.json"))
+    assert json.loads(latest.read_text())["batches"] == ["stream-1"]

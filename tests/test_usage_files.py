@@ -77,3 +77,12 @@ def test_the_other_directions_files_are_not_opened(spark, tmp_path):
     # Made up for the test: opening this file would fail the job.
     (tmp_path / f"{UL_NAME}.gz").write_bytes(b"not gzip")
     assert read_csv_lines(spark, str(tmp_path), "DL").count() == len(LINES)
+
+
+def test_a_hidden_file_is_read_once_however_it_is_given(spark, tmp_path):
+    write_csv(tmp_path / "_B_DL_1.csv", LINES[:1])
+    write_csv(tmp_path / "_B_DL_2.csv" / "part-0", LINES[:1])
+    for path, numbers in [("", "12"), ("*", "12"), ("_B_DL_1.csv", "1"), ("_B_DL_2.csv", "2")]:
+        lines = read_csv_lines(spark, f"{tmp_path}/{path}")
+        assert values(lines, "file_path") == [f"_B_DL_{number}.csv" for number in numbers]
+        assert lines.sparkSession is spark
