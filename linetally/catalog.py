@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame
 
 from linetally.models import (
     churn,
+    file_direction,
     forecast,
     imputation,
     segments,
+    speed_periods,
     speed_regression,
     unusual_records,
 )
 from linetally.plans import (
     active_services,
     backfill,
+    cleansing,
     current_records,
     delivery,
     panel,
@@ -30,6 +33,7 @@ from linetally.reports import (
     busy_hours,
     collectors,
     daily_summary,
+    drift,
     feed_quality,
     file_checks,
     heavy_services,
@@ -55,6 +59,7 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
         busy_hours.daily_busy_hour,
         cap_alerts.stream_usage_cap_alerts,
         churn.service_churn_scores,
+        cleansing.usage_history_cleanse,
         collectors.collector_file_gaps,
         current_records.current_records_upsert,
         daily_summary.dl_daily_summary,
@@ -66,11 +71,13 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
         delivery.delivery_run,
         delivery.delivery_run_restart,
         delivery.quarantined_lines,
+        drift.file_drift_report,
         feed_quality.feed_gap_calendar,
         feed_quality.late_record_report,
         feed_quality.measure_quality_profile,
         file_checks.duplicate_files,
         file_checks.file_validation_report,
+        file_direction.file_direction_check,
         forecast.hourly_forecast_errors,
         forecast.hourly_traffic_forecast,
         heavy_services.approx_heavy_services,
@@ -104,6 +111,7 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
         service_faults.service_idle_periods,
         service_faults.service_usage_spikes,
         service_faults.stuck_counter_runs,
+        speed_periods.service_speed_periods,
         speed_regression.peak_speed_regression,
         speeds.daily_speed_percentiles,
         speeds.service_clipped_speed,

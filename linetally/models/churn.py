@@ -8,14 +8,13 @@ are running figures over all of a service's days so far.
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linetally.functions.dates import DAYS_PER_WEEK
 from linetally.functions.numbers import clamp, finite_or_null, ratio
 from linetally.layout import DL, UL
+from linetally.models.logistic import fit_chance
 from linetally.operators.records import in_direction, named
 from linetally.sources.tables import read_dated_records
 from linetally.storage.scratch import materialise
@@ -78,21 +77,8 @@ def describe_services(records: DataFrame, cutoff: date) -> DataFrame:
 
 
 def fit_churn_model(examples: DataFrame) -> Column:
-    """The learned chance of churn, as an expression of the features.
-
-    Without examples of both outcomes there is nothing to tell apart, and it is the smoothed rate.
-    """
-    total, churned = examples.agg(F.count("*"), F.count_if("churned")).first()
-    if churned in (0, total):
-        return F.lit((churned + 1) / (total + 2))
-    training = examples.select(
-        array_to_vector(F.array(*_FEATURES)).alias("features"),
-        F.col("churned").cast("double").alias("label"),
-    )
-    model = LogisticRegression(regParam=0.01).fit(training)
-    weights = zip(model.coefficients.toArray().tolist(), _FEATURES, strict=True)
-    log_odds = sum(weight * F.col(feature) for weight, feature in weights) + model.intercept
-    return 1 / (1 + F.exp(-log_odds))
+    """The learned chance of churn, as an expression of the features."""
+    return fit_chance(examples, _FEATURES, "churned")
 
 
 def score_churn(records: DataFrame, cutoff: date) -> DataFrame:

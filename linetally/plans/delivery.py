@@ -195,7 +195,7 @@ class DeliveryRun:
     def _take_back_stale_output(self) -> None:
         """Empty the expected deliveries' partitions that neither the ledger nor this run backs."""
         stamps = {delivery.run_stamp for delivery in self._expected.collect()}
-        entered = self._ledger.select(_file_version())
+        entered = self._ledger.select(file_version())
         no_text = small_table(self._spark, [], "line_text string")
         for table, outcomes, folders, more_columns in (
             ("summaries", (ARCHIVED,), _SUMMARY_FOLDERS, ", file_version string, delivery_key string"),
@@ -285,7 +285,8 @@ def quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.select("run_stamp", "file_path", "reason", "line_text")
 
 
-def _file_version() -> Column:
+def file_version() -> Column:
+    """One name for a file's path, size and time, under which its output is stored."""
     return F.sha2(F.concat_ws("|", *FILE_VERSION), 224).alias("file_version")
 
 
@@ -294,7 +295,7 @@ def _settle(deliveries: DataFrame, listed: DataFrame, ledger: DataFrame) -> Data
     files = pending(listed, ledger)
     outcome = F.when(F.col("decision") != "process", FILE_COUNT).when(~F.col("is_paired"), UNPAIRED)
     return files.join(gate(deliveries, files), "delivery").select(
-        *FILE_VERSION, _file_version(), "delivery", "run_stamp", outcome.alias("outcome")
+        *FILE_VERSION, file_version(), "delivery", "run_stamp", outcome.alias("outcome")
     )
 
 
