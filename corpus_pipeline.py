@@ -50,7 +50,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``token_ids``, ``n_tokens``, and whether decoding gives the text back: ``round_trips``."""
+    """Add ``token_ids``, ``n_tokens``, and ``round_trips``: whether they decode to the text."""
     coded = encode_and_decode(docs, default_tokenizer())
     return coded.withColumn("round_trips", F.expr("decoded = coalesce(text, '')")).drop("decoded")
 

@@ -82,9 +82,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -
     """Add to each document its ``leaks``, and whether it is ``contaminated``.
 
     ``items`` has ``item_id``, ``question`` and ``answer``. A leak has the ``item_id``, the best
-    ``score`` and the ``question_overlap`` and ``answer_overlap``, from 0 to 1. Null texts are empty,
-    and those without words neither leak nor are contaminated. A wholly repeated item counts once,
-    and one with a null id like any other. Documents are judged independently of each other.
+    ``score`` and the ``question_overlap`` and ``answer_overlap``, from 0 to 1. Null texts are
+    empty, and those without words neither leak nor are contaminated. A wholly repeated item counts
+    once, and one with a null id like any other. Documents are judged independently of each other.
     """
 
     def words_of(part: str) -> Column:

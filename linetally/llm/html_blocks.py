@@ -13,7 +13,7 @@ BLOCK_TAGS = frozenset(
 )
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that have no end tag.
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements whose content is not read as running text.
 UNREAD_TAGS = frozenset(
     """audio button canvas datalist iframe noscript object script select style svg template
@@ -22,7 +22,8 @@ UNREAD_TAGS = frozenset(
 # Elements, roles, and words in class names and ids that mark what surrounds an article.
 FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+    """alert alertdialog banner complementary contentinfo dialog menu menubar navigation
+    search""".split()
 )
 FURNITURE_WORDS = frozenset(
     """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs

@@ -133,13 +133,15 @@ def _surroundings(elements: list[Element]) -> tuple[dict[Element, Element | None
         while outer and outer not in wrappers:
             wrappers.add(outer)
             outer = outer.parent
-    furniture = set()
-    for element in elements:
-        is_page_header = element.tag == "header" and not articles[element]
-        if element.is_furniture or is_page_header or element.parent in furniture:
-            if element not in wrappers:
-                furniture.add(element)
-    return articles, furniture
+    furniture, headers = set(), set()
+    for element in (element for element in elements if element not in wrappers):
+        if element.is_furniture or element.parent in furniture:
+            furniture.add(element)
+        if element.tag == "header" or element.parent in headers:
+            headers.add(element)
+    # Of all that headers hold, only an article's own headings belong to its text.
+    titles = {element for element in headers if element.tag in HEADING_TAGS and articles[element]}
+    return articles, furniture | (headers - titles)
 
 
 def _container(block: Block) -> Element:

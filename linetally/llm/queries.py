@@ -145,7 +145,8 @@ WITH lines AS (
     FROM lines LEFT JOIN removed USING (doc_id, line_no)
 )
 SELECT doc_id,
-    coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (gone IS NULL), min(text)[:0]) AS text,
+    coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (gone IS NULL), min(text)[:0])
+        AS text,
     count(line_no) AS n_lines, count(gone) AS n_removed_lines,
     count(gone) FILTER (follows_gone IS NULL) AS n_removed_runs
 FROM documents LEFT JOIN marked USING (doc_id) GROUP BY doc_id

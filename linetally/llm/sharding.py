@@ -76,8 +76,8 @@ def shard_moves(
     rows: DataFrame, weights: Sequence[float], new_weights: Sequence[float], key: str = "doc_id"
 ) -> DataFrame:
     """The rows that a change of shards would move, with their ``shard`` and ``new_shard``."""
-    shards = {"shard": shard_of(F.col(key), weights), "new_shard": shard_of(F.col(key), new_weights)}
-    return rows.withColumns(shards).where("shard != new_shard")
+    old, new = (shard_of(F.col(key), given) for given in (weights, new_weights))
+    return rows.withColumns({"shard": old, "new_shard": new}).where("shard != new_shard")
 
 
 def write_shards(rows: DataFrame, path: str, weights: Sequence[float], key: str = "doc_id") -> None:

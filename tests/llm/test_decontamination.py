@@ -53,7 +53,7 @@ def test_planted_leaks_are_found_and_clean_or_odd_rows_are_left_alone(spark, ind
         (f"{answer} {prose(7, 300)}", [(1, 0, 1)]),
         (altered, [(1, 20 / 23, 1)]),
         (f"{brief}? Yes! {long}", [(None, 1, 0), (2, 1, 1)]),
-        *((f"{prose(8, lead)} {question} {prose(9, 200)}", [(1, 1, 0)]) for lead in range(0, 140, 7)),
+        *((f"{prose(8, n)} {question} {prose(9, 200)}", [(1, 1, 0)]) for n in range(0, 140, 7)),
         *((text, []) for text in (None, "", "yes", prose(10, 5000), " ".join(words(1, 25)[::-1]))),
     ]
     docs = table(spark, [(number % 3 or None, text) for number, (text, _) in enumerate(cases)])
@@ -71,7 +71,8 @@ def test_empty_tables_have_no_leaks(spark):
 
 
 def test_the_query_flags_the_verbatim_copies_and_hardly_more(spark, sample_dir):
-    items, docs = (read_corpus_table(spark, sample_dir, t).collect() for t in ("benchmark", "documents"))
+    items = read_corpus_table(spark, sample_dir, "benchmark").collect()
+    docs = read_corpus_table(spark, sample_dir, "documents").collect()
     verbatim = {doc.doc_id for doc in docs if any(item.text in doc.text for item in items)}
     flagged = benchmark_decontamination(spark, sample_dir).where("contaminated").collect()
     assert verbatim <= {row.doc_id for row in flagged}

@@ -17,6 +17,7 @@ SECOND = " ".join(["Most of the town had left for the hills with all they could
 OTHER = " ".join(["This is one of the things that we have to say to you as a reader."] * 3)
 LINKS = "<ul><li><a href=/a>Home</a><li><a href=/b>News and weather</a></ul>"
 BODY = f"<h1>Flood</h1><p>{FIRST}<p>It rained.<p>{SECOND}</p>"
+SCRAPS = "< </ > <p> </p> <a <li> <![x <!-- & &#0; </div> <svg/> x".split()
 ARTICLE = f"Flood {FIRST} It rained. {SECOND}"
 
 
@@ -31,6 +32,7 @@ ARTICLE = f"Flood {FIRST} It rained. {SECOND}"
         f"<form><div class=sidebar-left><article>{BODY}</article></div><input></form>",
         f"<main><article>{BODY}</article><article><p>{OTHER * 9}</article></main>",
         f"<body class=sidebar><article class='post tag-social'>{BODY}<p>Share:{LINKS}</article>",
+        f"<article><header>{BODY.replace('</h1>', '</h1><p>By A. Writer</header>')}</article>",
         f"<article>{BODY}<script>a='</p>x'</script><p hidden>{OTHER}</p><!-- {OTHER} -->",
         f"<article>{BODY.replace('<p>It', f'<div class=ad>{OTHER}</div><p>It')}</article>",
     ],
@@ -56,7 +58,7 @@ def test_references_white_space_and_inline_markup():
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("< </ > <p> </p> <a <li> <![x <!-- & &#0; </div> <svg/> x".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_broken_markup_never_fails(pieces):
     text = main_text("".join(pieces))
     assert text == " ".join(text.split())

@@ -49,8 +49,8 @@ def test_odd_rows_and_a_group_of_many_tiles_match_brute_force(spark):
     group += [edited(group[seed], -seed, 1) for seed in range(0, 120, 3)]
     unique = [f"w{number}" for number in range(22)]
     texts = [" ".join(text) for text in (*chain, *group, unique, unique[:19], unique[4:])]
-    texts += [None, "", " \n", "", "one", "ONE", "one two", "one\ttwo ", "É", "é", "a " * 50, "a a a"]
-    texts += [prose(3, 80_000), prose(3, 79_000)]
+    texts += [None, "", " \n", "", "one", "ONE", "one two", "one\ttwo ", "É", "é"]
+    texts += ["a " * 50, "a a a", prose(3, 80_000), prose(3, 79_000)]
     random.Random(4).shuffle(texts)
     rows = [*enumerate(texts), (None, "one"), (None, "alone"), (-1, "twice"), (-1, "twice")]
     rows += [(-2, "one text"), (-2, "another text")]
