@@ -17,6 +17,7 @@ from linetally.storage.scratch import materialise, scratch_path
 
 KEPT = "kept"
 
+_IDENTITY = ["record_id", "direction"]
 _CONTENT = ["direction", "repaired_id", "usage_day", *RECORD_MEASURES]
 _VERDICT = ["usage_day", "outcome", "kept_record_id", "volume_mb"]
 
@@ -31,14 +32,14 @@ def cleanse_history(history: DataFrame, output_path: str) -> DataFrame:
     is_kept = F.col("outcome") == KEPT
     records = judged.where(is_kept).withColumn("service_id", F.col("repaired_id"))
     tables = {
-        "records": records.select("record_id", "direction", "service_id", *_VERDICT, *RECORD_MEASURES),
+        "records": records.select(*_IDENTITY, "service_id", *_VERDICT, *RECORD_MEASURES),
         "rejects": judged.where(~is_kept).select(*history.columns, *_CONTENT[:2], *_VERDICT),
     }
 
     def store(name: str, service_id: str) -> DataFrame:
         tables[name].write.parquet(f"{output_path}/{name}", mode="overwrite")
         stored = history.sparkSession.read.parquet(f"{output_path}/{name}")
-        return stored.select("record_id", "direction", service_id, *_VERDICT)
+        return stored.select(*_IDENTITY, service_id, *_VERDICT)
 
     return store("records", "service_id").union(store("rejects", "repaired_id"))
 

@@ -51,6 +51,7 @@ QUARANTINED = (FILE_COUNT, UNPAIRED)
 _TEXT_FOLDERS = ("run_stamp", "delivery", "direction")
 _SUMMARY_FOLDERS = ("run_stamp", "delivery_key", "direction")
 _LINE_FOLDERS = ("run_stamp", "file_version")
+_SUMMARY_ORIGIN = ", file_version string, delivery_key string"
 _KEPT_LINE = f"run_stamp string, delivery string, file_version string, {SCHEMAS['usage_lines']}"
 _OUTPUT_SCHEMAS = {
     "summaries": (
@@ -70,7 +71,8 @@ class DeliveryRun:
 
     def __init__(self, area: LandingArea, ledger_path: str, output_root: str):
         self._spark, self._ledger_path, self._output_root = area.spark, ledger_path, output_root
-        self._expected = area.deliveries.select("delivery", run_stamp_of("due_at").alias("run_stamp"))
+        run_stamp = run_stamp_of("due_at").alias("run_stamp")
+        self._expected = area.deliveries.select("delivery", run_stamp)
         self._listing, self._ledger = area.list_expected(), read_ledger(area.spark, ledger_path)
         self._pending = materialise(_settle(area.deliveries, self._listing.files, self._ledger))
         self._changed: set[str] = set()
@@ -181,7 +183,7 @@ class DeliveryRun:
     def _keep(self, table: str, outcomes: tuple[str, ...], *columns: Column) -> None:
         files = broadcast_if_small(self._files_with(*outcomes))
         files = files.where(is_csv(logical_path(F.col("file_path"))))
-        paths = [file.file_path for file in self._settled_with(*outcomes) if ".csv" in file.file_path]
+        paths = [f.file_path for f in self._settled_with(*outcomes) if ".csv" in f.file_path]
         described = files.select("file_path", *_LINE_FOLDERS, "delivery", *columns)
         lines = self._listing.lines(paths).join(described, "file_path")
         replace_partitions(lines, self._path(table), *_LINE_FOLDERS)
@@ -198,7 +200,7 @@ class DeliveryRun:
         entered = self._ledger.select(file_version())
         no_text = small_table(self._spark, [], "line_text string")
         for table, outcomes, folders, more_columns in (
-            ("summaries", (ARCHIVED,), _SUMMARY_FOLDERS, ", file_version string, delivery_key string"),
+            ("summaries", (ARCHIVED,), _SUMMARY_FOLDERS, _SUMMARY_ORIGIN),
             ("archive", (ARCHIVED,), _LINE_FOLDERS, ""),
             ("quarantine", QUARANTINED, _LINE_FOLDERS, ""),
         ):

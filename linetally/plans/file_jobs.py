@@ -62,7 +62,8 @@ def summarise_folder(
 
 def _withdraw(files: DataFrame, output_path: str, run_stamp: str) -> None:
     """Replace the text that an earlier attempt published for some files by none."""
-    lines = read_text_folders(files.sparkSession, output_path, "run_stamp", "direction", "file_path")
+    spark = files.sparkSession
+    lines = read_text_folders(spark, output_path, "run_stamp", "direction", "file_path")
     stale = lines.where(F.col("run_stamp") == run_stamp).join(files, "file_path", "left_semi")
     folders = stale.select("run_stamp", "direction", folder_key("file_path").alias("file_path"))
     for folder in folders.distinct().collect():

@@ -51,7 +51,7 @@ def find_file_gaps(history: DataFrame) -> DataFrame:
     problems = F.expr(
         """stack(2,
             if(files > 0, 'repeated', NULL), sent_for, sent_for, files, records,
-            if(datediff(next_day, sent_for) > 1, 'missing', NULL), sent_for + 1, next_day - 1, 0L, 0L
+            if(next_day - 1 > sent_for, 'missing', NULL), sent_for + 1, next_day - 1, 0L, 0L
         ) AS (problem, first_day, last_day, surplus_files, surplus_records)"""
     )
     return days.select(*feed, problems).where(F.col("problem").isNotNull())
@@ -79,7 +79,8 @@ SELECT collector, direction, 'repeated' AS problem, sent_for AS first_day, sent_
 FROM named later
 WHERE EXISTS (
     FROM named e
-    WHERE (e.collector, e.direction, e.sent_for) = (later.collector, later.direction, later.sent_for)
+    WHERE (e.collector, e.direction) = (later.collector, later.direction)
+      AND e.sent_for = later.sent_for
       AND (e.loaded_at, e.file_name) < (later.loaded_at, later.file_name)
       AND (e.file_name = later.file_name OR e.content = later.content))
 GROUP BY ALL

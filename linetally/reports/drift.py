@@ -26,11 +26,14 @@ def measure_drift(landed: DataFrame, history: DataFrame) -> DataFrame:
     past = with_ranks(counts, _POINT[:2], [F.col("value")], weight="past").withColumnsRenamed(
         {"rows_before": "past_before", "group_rows": "history_records"}
     )
-    gap = F.expr(
-        """greatest(
-            abs(rows_before / group_rows - try_divide(past_before, history_records)),
-            abs((rows_before + count) / group_rows - try_divide(past_before + past, history_records))
-        )"""
+    gap = F.greatest(
+        *(
+            F.expr(f"abs(({mine}) / group_rows - try_divide({theirs}, history_records))")
+            for mine, theirs in (
+                ("rows_before", "past_before"),
+                ("rows_before + count", "past_before + past"),
+            )
+        )
     )
     return (
         with_ranks(own, ["file_path", "measure"], [F.col("value")], weight="count")

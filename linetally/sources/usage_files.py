@@ -104,7 +104,8 @@ class UsageFiles:
         context = self._spark.sparkContext
         planner = SparkSession(context, self._spark._jsparkSession.cloneSession())
         paths = self._patterns + [escape_glob(self._copies)] if self._copies else self._patterns
-        text = planner.read.text(paths, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=names)
+        reader = planner.read.options(lineSep="\n", recursiveFileLookup=True, pathGlobFilter=names)
+        text = reader.text(paths)
         per_core = max(input_bytes(text) // context.defaultParallelism + 1, _MIN_SPLIT_BYTES)
         limit = planner._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
         planner.conf.set("spark.sql.files.maxPartitionBytes", min(per_core, limit))
@@ -117,7 +118,7 @@ class UsageFiles:
         # A split has at most one line more than it has bytes, so doubled offsets never overlap.
         line_no = 2 * F.col("_metadata.file_block_start") + place_in_split
         lines = with_columns_once(
-            text.select(F.col("_metadata.file_path").alias("uri"), line_no.alias("line_no"), "value"),
+            text.withColumns({"uri": F.col("_metadata.file_path"), "line_no": line_no}),
             file_path=self._file_path(F.col("uri")),
             line_text=F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value)"),
         )

@@ -76,7 +76,9 @@ class Location:
         """Copy this file or folder to a path that is not taken yet, on any store."""
         target = Location(self._spark, path)
         ends = (self._store, self._path, target._store, target._path)
-        self._class("org.apache.hadoop.fs.FileUtil").copy(*ends, False, False, self._store.getConf())
+        removes_source = overwrites = False
+        copy = self._class("org.apache.hadoop.fs.FileUtil").copy
+        copy(*ends, removes_source, overwrites, self._store.getConf())
 
     def make_folder(self) -> None:
         """Make this folder and its parents."""

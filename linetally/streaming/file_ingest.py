@@ -78,7 +78,8 @@ def _arriving_paths(spark: SparkSession, landing_folder: str, notices: str) -> D
 
     def files_in(folder: str, names: str) -> DataFrame:
         reader = file_stream_reader(spark).options(pathGlobFilter=names, recursiveFileLookup=True)
-        return reader.load(folder, "binaryFile", _LISTING_SCHEMA, maxFilesPerTrigger=FILES_PER_BATCH)
+        reader = reader.option("maxFilesPerTrigger", FILES_PER_BATCH)
+        return reader.load(folder, "binaryFile", _LISTING_SCHEMA)
 
     noticed = files_in(notices, "*").select(F.col("content").cast("string"))
     return files_in(landing_folder, CSV_NAMES).select("path").union(noticed)

@@ -1,4 +1,4 @@
-"""Feeding a streaming job from an inbox, or from a stored table to build it up from earlier data."""
+"""Feeding a streaming job from an inbox, or from a stored table of earlier data."""
 
 from collections.abc import Callable
 
@@ -18,7 +18,9 @@ _ARRIVAL_ORDER = {"usage_history": "record_id", "landing_files": "unix_date(date
 StreamJob = Callable[[DataFrame, str], DataFrame]
 
 
-def feed(spark: SparkSession, inbox: str, table: str, job: StreamJob, output_path: str) -> DataFrame:
+def feed(
+    spark: SparkSession, inbox: str, table: str, job: StreamJob, output_path: str
+) -> DataFrame:
     """Run ``job(stream, output_path)`` over the files that are new in a folder.
 
     A file whose name looks like a glob goes first, in a batch of its own. The others then share
