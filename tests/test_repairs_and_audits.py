@@ -47,7 +47,8 @@ def test_drift_is_the_greatest_gap_between_the_two_distributions(spark):
     rows = [*(history_row(peak=float(peak), mb=2.0) for peak in own), history_row(direction="UL")]
     landed = records_of(spark, rows).withColumnRenamed("file_name", "file_path")
     gap = max(abs(np.mean(own <= x) - np.mean(past <= x)) for x in range(35))
-    assert values(measure_drift(landed, history), "direction", "history_records", "distance")[:4] == [
+    drift = measure_drift(landed, history)
+    assert values(drift, "direction", "history_records", "distance")[:4] == [
         ("DL", 200, 0),
         ("DL", 200, pytest.approx(gap)),
         ("DL", 200, 1),
