@@ -37,7 +37,8 @@ def remove_repeated_lines(
     hashed = materialise(rows.select("doc", _hashed_lines(F.col("text")).alias("lines")))
     positions = _winnow(hashed, min_lines, min_bytes)
     matches = positions.join(recurring_keys(positions, "fingerprint"), "fingerprint", "left_semi")
-    repeats = _later_copies(materialise(_extend(matches, min_lines, min_bytes)))
+    runs = _extend(_with_surroundings(matches, hashed, min_lines), min_lines, min_bytes)
+    repeats = _later_copies(materialise(runs))
     removed = (
         repeats.selectExpr("start.doc", "explode(sequence(start.line_no, last_line_no)) AS line")
         .groupBy("doc")
@@ -67,7 +68,7 @@ def _is_worth_deleting(run: Column, min_lines: int, min_bytes: int) -> Column:
 
 
 def _winnow(hashed: DataFrame, min_lines: int, min_bytes: int) -> DataFrame:
-    """Each window's minimum, the lines ``around`` it, and its place among them as ``centre``."""
+    """The ``fingerprint`` and ``place`` of each window's minimum."""
     lines = F.col("lines")
 
     def minimum_from(_: Column, start: Column) -> Column:
@@ -79,6 +80,17 @@ def _winnow(hashed: DataFrame, min_lines: int, min_bytes: int) -> DataFrame:
         return F.coalesce(*(minimum_of(length) for length in range(1, min_lines + 1)))
 
     def position(place: Column) -> Column:
+        return F.struct(F.get(lines, place)["hash"].alias("fingerprint"), place.alias("place"))
+
+    minima = F.array_distinct(F.array_compact(F.transform(lines, minimum_from)))
+    return hashed.select("doc", F.inline(F.transform(minima, position)))
+
+
+def _with_surroundings(matches: DataFrame, hashed: DataFrame, min_lines: int) -> DataFrame:
+    """Each match with the lines ``around`` it, and its place among them as ``centre``."""
+    lines = F.col("lines")
+
+    def surroundings(place: Column) -> Column:
         centre = F.least(place, F.lit(min_lines - 1))
         return F.struct(
             F.get(lines, place)["hash"].alias("fingerprint"),
@@ -86,8 +98,8 @@ def _winnow(hashed: DataFrame, min_lines: int, min_bytes: int) -> DataFrame:
             centre.alias("centre"),
         )
 
-    minima = F.array_distinct(F.array_compact(F.transform(lines, minimum_from)))
-    return hashed.select("doc", F.inline(F.transform(minima, position)))
+    places = matches.groupBy("doc").agg(F.collect_set("place").alias("places"))
+    return hashed.join(places, "doc").select("doc", F.inline(F.transform("places", surroundings)))
 
 
 def _extend(matches: DataFrame, min_lines: int, min_bytes: int) -> DataFrame:
