@@ -9,16 +9,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linetally.storage.scratch import materialise
+from linetally.storage.scratch import broadcast_if_small, materialise
 
 
 def with_ranks(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], weight: str | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    weight: str | None = None,
+    around: Sequence[Column] = (),
 ) -> DataFrame:
     """Add ``rows_before``, the group's rows that come earlier in ``order``, and ``group_rows``.
 
     ``order`` must have no ties within a group, and ``keys`` no nulls. ``weight`` names a column
-    that says how many equal rows a row stands for.
+    that says how many equal rows a row stands for. ``around`` gives positions from 0, in terms of
+    ``group_rows``: only the slices with a row at or next to one are then ranked and returned.
     """
     size = F.lit(1) if weight is None else F.col(weight)
 
@@ -36,14 +41,19 @@ def with_ranks(
         .agg(F.sum(size).alias("slice_rows"))
         .select(
             *slice_key,
+            "slice_rows",
             sum_before(F.col("slice_rows"), keys, ["slice"]).alias("rows_before"),
             F.sum("slice_rows").over(Window.partitionBy(*keys)).alias("group_rows"),
         )
     )
+    if around:
+        first, end = F.col("rows_before"), F.col("rows_before") + F.col("slice_rows")
+        is_wanted = F.exists(F.array(*around), lambda place: (place > first - 1) & (place < end))
+        slices = broadcast_if_small(materialise(slices.where(is_wanted)))
     return (
         sliced.join(slices, slice_key)
         .withColumn("rows_before", F.col("rows_before") + sum_before(size, slice_key, order))
-        .drop("slice")
+        .drop("slice", "slice_rows")
     )
 
 
@@ -56,16 +66,16 @@ def exact_percentiles(
     is interpolated between its neighbours.
     """
     counts = rows.groupBy(*keys, value).agg(F.count("*").alias("repeats"))
-    ranked = with_ranks(counts, keys, [F.col(value)], weight="repeats")
+    positions = [(F.col("group_rows") - 1) * percent / 100 for percent in percents]
+    ranked = with_ranks(counts, keys, [F.col(value)], weight="repeats", around=positions)
 
     def value_at(position: Column) -> Column:
         offset = position - F.col("rows_before")
         return F.max(F.when((offset >= 0) & (offset < F.col("repeats")), F.col(value)))
 
-    def percentile(percent: int) -> Column:
-        position = (F.col("group_rows") - 1) * percent / 100
+    def percentile(percent: int, position: Column) -> Column:
         below, above = value_at(F.floor(position)), value_at(F.ceil(position))
         return (below + (above - below) * (position - F.floor(position))).alias(f"p{percent}")
 
-    groups = ranked.groupBy(*keys, "group_rows").agg(*map(percentile, percents))
+    groups = ranked.groupBy(*keys, "group_rows").agg(*map(percentile, percents, positions))
     return groups.withColumnRenamed("group_rows", "records")

@@ -33,6 +33,15 @@ def test_ranks_run_through_a_group_that_spans_many_slices(spark, many_slices):
     assert values(ranked, "key", "n", "rows_before", "group_rows") == expected
 
 
+def test_only_the_slices_around_wanted_positions_are_ranked(spark, many_slices):
+    rows = small_table(spark, [("hot", n) for n in range(2000)], "key string, n int")
+    middle = (F.col("group_rows") - 1) / 2
+    ranked = with_ranks(rows, ["key"], [F.col("n")], around=[middle]).collect()
+    assert all((row.rows_before, row.group_rows) == (row.n, 2000) for row in ranked)
+    assert {999, 1000} <= {row.n for row in ranked}
+    assert len(ranked) < 500
+
+
 def test_percentiles_equal_numpys(spark, many_slices):
     rng = random.Random(2)
     groups = {
