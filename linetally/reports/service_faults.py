@@ -39,16 +39,16 @@ def find_stuck_counters(records: DataFrame, min_days: int = MIN_STUCK_DAYS) -> D
     """Runs of consecutive days whose latest records hold the same 24 volumes, not all zero.
 
     The runs are first sought among hashes of the volumes, which shuffles a fraction of the bytes.
-    Only the days found that way are then compared by their values.
+    Idle days drop out there, and only the days of the other runs are compared by their values.
     """
     readings = without_negative_zeros(named(records), VOLUME_FIELDS)
-    by_hash = _runs_of_equal(readings, F.xxhash64(hourly_volumes()), min_days)
+    hash_if_active = F.when(hour_mask("{} != 0") != 0, F.xxhash64(hourly_volumes()))
+    by_hash = _runs_of_equal(readings, hash_if_active, min_days).where("reading IS NOT NULL")
     suspect_days = materialise(
         by_hash.select(*_METER, F.explode(F.sequence("first_day", "last_day")).alias("usage_day"))
     )
     suspects = readings.join(broadcast_if_small(suspect_days), list(RECORD_KEY), "left_semi")
-    runs = _runs_of_equal(suspects, hourly_volumes(), min_days)
-    return runs.where(F.exists("reading", lambda volume: volume != 0)).drop("reading")
+    return _runs_of_equal(suspects, hourly_volumes(), min_days).drop("reading")
 
 
 def find_slowdowns(records: DataFrame, min_days: int = MIN_SLOW_DAYS) -> DataFrame:
