@@ -30,6 +30,7 @@ CSV_NAMES = f"{{*.csv,{_COMPRESSED_NAMES},part-*}}"
 _HIDDEN_CSV = re.compile(rf"/(?=[_.])[^/]*\.csv(\.({'|'.join(COMPRESSIONS)}))?\Z")
 _HIDDEN_NAME = re.compile(r"/[_.][^/]*\Z")
 _HIDDEN_FOLDER = re.compile(r"(^|/)[_.][^/]*/")
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _MIN_SPLIT_BYTES = 4 * 2**20
 _ROWS_PER_TASK = 2**33
 
@@ -103,6 +104,8 @@ class UsageFiles:
         """The text with a task for each split, planned by a private copy of the session."""
         context = self._spark.sparkContext
         planner = SparkSession(context, self._spark._jsparkSession.cloneSession())
+        # Left alone, Spark lists many named files with a task for each.
+        planner.conf.set(_LISTING_TASKS, context.defaultParallelism)
         paths = self._patterns + [escape_glob(self._copies)] if self._copies else self._patterns
         reader = planner.read.options(lineSep="\n", recursiveFileLookup=True, pathGlobFilter=names)
         text = reader.text(paths)
