@@ -32,7 +32,8 @@ _HIDDEN_NAME = re.compile(r"/[_.][^/]*\Z")
 _HIDDEN_FOLDER = re.compile(r"(^|/)[_.][^/]*/")
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _MIN_SPLIT_BYTES = 4 * 2**20
-_ROWS_PER_TASK = 2**33
+_FILES_PER_TASK = 16
+_ROWS_PER_SPLIT = 2**33
 
 
 class UsageFiles:
@@ -101,7 +102,7 @@ class UsageFiles:
         return listing.select(self._file_path(uri).alias("file_path"))
 
     def _scan(self, names: str) -> DataFrame:
-        """The text with a task for each split, planned by a private copy of the session."""
+        """The text with a partition for each split, planned by a private copy of the session."""
         context = self._spark.sparkContext
         planner = SparkSession(context, self._spark._jsparkSession.cloneSession())
         # Left alone, Spark lists many named files with a task for each.
@@ -117,7 +118,7 @@ class UsageFiles:
         return text
 
     def _numbered(self, text: DataFrame) -> DataFrame:
-        place_in_split = F.monotonically_increasing_id() % _ROWS_PER_TASK + 1
+        place_in_split = F.monotonically_increasing_id() % _ROWS_PER_SPLIT + 1
         # A split has at most one line more than it has bytes, so doubled offsets never overlap.
         line_no = 2 * F.col("_metadata.file_block_start") + place_in_split
         lines = with_columns_once(
@@ -127,7 +128,13 @@ class UsageFiles:
         )
         # The union with no rows hands the result back to the caller's session.
         none = small_table(self._spark, [], SCHEMAS["usage_lines"])
-        return none.union(lines.select(*none.columns))
+        return none.union(lines.select(*none.columns).coalesce(self._task_count(text)))
+
+    def _task_count(self, text: DataFrame) -> int:
+        """Small files share a task, which still numbers the lines of each on their own."""
+        by_size = input_bytes(text) // _MIN_SPLIT_BYTES
+        by_number = len(text._jdf.inputFiles()) // _FILES_PER_TASK
+        return max(by_size, by_number, self._spark.sparkContext.defaultParallelism)
 
     def _file_path(self, uri: Column) -> Column:
         decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))

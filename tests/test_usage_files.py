@@ -54,6 +54,17 @@ def test_lines_keep_their_order_across_splits_and_batches(spark, configure, tmp_
         assert [text for path, _, text in rows if path == name] == ["", *texts]
 
 
+def test_small_files_share_tasks_and_each_loses_only_its_own_header(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    names = [f"A_B_DL_{number:04d}.csv" for number in range(5 * cores)]
+    for name in names:
+        write_csv(tmp_path / name, ["first", "second"])
+    lines = read_csv_lines(spark, str(tmp_path))
+    assert lines.rdd.getNumPartitions() == cores
+    numbered = [(2, "first"), (3, "second")]
+    assert values(lines) == [(name, *line) for name in names for line in numbered]
+
+
 def test_paths_come_back_as_they_are_named(spark, tmp_path):
     name = "a b+c%20/x y_+_UL_100%.csv"
     write_csv(tmp_path / "in box" / name, LINES[:1])
