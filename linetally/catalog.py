@@ -20,6 +20,7 @@ from linetally.plans import (
     cleansing,
     current_records,
     delivery,
+    erasure,
     panel,
     publishing,
     record_load,
@@ -72,6 +73,7 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
         delivery.delivery_run_restart,
         delivery.quarantined_lines,
         drift.file_drift_report,
+        erasure.departed_service_erasure,
         feed_quality.feed_gap_calendar,
         feed_quality.late_record_report,
         feed_quality.measure_quality_profile,

@@ -13,6 +13,7 @@ from linetally.functions.paths import is_csv, logical_path
 from linetally.layout import DIRECTIONS
 from linetally.plans.backfill import backfill
 from linetally.plans.delivery import FAILED, read_ledger, read_output, run_deliveries
+from linetally.plans.erasure import StoredHistory
 from linetally.plans.file_jobs import summarise_files, summarise_folder
 from linetally.plans.recovery import replay_quarantine
 from linetally.plans.warehouse import load_deliveries, load_warehouse, read_published
@@ -20,7 +21,7 @@ from linetally.reports.file_checks import find_copies, validate_files
 from linetally.reports.landing import dry_run
 from linetally.session import build_session
 from linetally.sources.landing import LandingFolder, daily_deliveries
-from linetally.sources.tables import read_dated_records
+from linetally.sources.tables import SCHEMAS, read_dated_records
 from linetally.sources.usage_files import folder_of, read_lines
 from linetally.storage.filesystem import Location
 from linetally.storage.merge_table import MergeTable
@@ -35,6 +36,7 @@ from linetally.streaming.spells import update_spells
 
 SHOWN_ROWS = 100
 EXIT_INVALID_INPUT = 3
+EXIT_FOLDERS_LEFT = 4
 
 STREAM_JOBS = {
     "daily-summary": update_daily_summary,
@@ -111,6 +113,22 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     backfill(read_dated_records(spark, args.data_dir), args.table, args.first_day, args.last_day)
 
 
+def _store_history(spark: SparkSession, args: Namespace) -> None:
+    """Add a Parquet file or folder of history rows to the stored history, once."""
+    rows = spark.read.schema(SCHEMAS["usage_history"]).parquet(args.input)
+    StoredHistory(spark, args.table).add(str(Location(spark, args.input)), rows)
+
+
+def _erase(spark: SparkSession, args: Namespace) -> int:
+    """Erase the services that have left from the stored history, and list folders to remove."""
+    lines = read_lines(spark, [args.landing], folder_of(spark, args.landing))
+    erasure = StoredHistory(spark, args.table).erase_departed(lines, args.cutoff)
+    print(f"services erased: {erasure.services}, rows erased: {erasure.rows}")
+    for folder in erasure.folders_to_remove:
+        print(f"still to remove: {folder}")
+    return EXIT_FOLDERS_LEFT if erasure.folders_to_remove else 0
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Bring a streaming job's table up to date with the history files in a folder."""
     feed(spark, args.inbox, "usage_history", STREAM_JOBS[args.job], args.output)
@@ -166,6 +184,9 @@ def _build_parser() -> ArgumentParser:
     days.add_argument("first_day", type=date.fromisoformat)
     days.add_argument("last_day", type=date.fromisoformat)
 
+    add("store-history", _store_history, "input", "table")
+    add("erase", _erase, "table", "landing").add_argument("cutoff", type=datetime.fromisoformat)
+
     stream = add("stream", _stream, "inbox", "output")
     stream.add_argument("--job", choices=STREAM_JOBS, required=True)
 
@@ -184,7 +205,7 @@ def _add_queries(command: ArgumentParser) -> None:
         parser.add_argument("data_dir")
         parser.add_argument("--output", help="a new Parquet table for the whole result")
         for option in _options_of(query):
-            parse = date.fromisoformat if option.annotation is date else option.annotation
+            parse = getattr(option.annotation, "fromisoformat", option.annotation)
             flag = "--" + option.name.replace("_", "-")
             parser.add_argument(
                 flag, type=parse, default=option.default, help="default: %(default)s"

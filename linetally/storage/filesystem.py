@@ -113,21 +113,29 @@ class Location:
         return getattr(self._spark._jvm, name)
 
 
-class TemporaryFolder(Location):
-    """A new folder with a random name, removed at the latest when the application ends."""
+class OwnFolder(Location):
+    """A new folder with a random name, which only the object that made it can remove."""
 
     def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent}/linetally-{uuid.uuid4().hex}")
+        self.name = f"linetally-{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent}/{self.name}")
         if self.exists():
             raise FileExistsError(str(self))
         self.make_folder()
-        self._store.deleteOnExit(self._path)
 
     def remove(self) -> None:
         """Remove the folder now, with all that was put into it."""
         self._store.delete(self._path, True)
 
 
+class TemporaryFolder(OwnFolder):
+    """A new folder that is removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, parent)
+        self._store.deleteOnExit(self._path)
+
+
 def escape_glob(text: str) -> str:
     """A pattern that matches just this name or path, where Spark would read it as a glob."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", text)

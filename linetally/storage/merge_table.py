@@ -3,13 +3,14 @@
 import json
 import uuid
 from collections.abc import Callable
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
+from posixpath import dirname
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.storage.filesystem import Location
+from linetally.storage.filesystem import Location, OwnFolder
 from linetally.storage.partitions import QUICK_WRITE, read_folders
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -53,6 +54,7 @@ class MergeTable:
         self._is_partitioned = period is not None
         name = F.lit("all") if period is None else period.cast("string")
         self._period = F.coalesce(name, F.lit("undated"))
+        self._own_writes: dict[str, OwnFolder] = {}
 
     @classmethod
     def for_reading(cls, spark: SparkSession, path: str) -> Self:
@@ -86,6 +88,29 @@ class MergeTable:
         self._commit(_Version(self._schema, names, folders, version.forgotten_batches + expired))
         return True
 
+    def purge(self, affected: DataFrame, clean: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """Replace the partitions that ``affected`` falls in by ``clean(their rows)``, for good.
+
+        Where this object wrote their old content, it is removed, and partitions that were written
+        with it move too. Returns the superseded folders that remain, which may hold old content.
+        """
+        version = _current_version(self._spark, self.path)
+        touched = self._touched_periods(affected, set(version.folders))
+        tainted = {write for write in self._own_writes if touched & self._folders_of(write).keys()}
+        kept = {
+            period: folder
+            for period, folder in version.folders.items()
+            if period not in touched and dirname(folder) not in tainted
+        }
+        if touched:
+            rows = clean(self._read(list(set(version.folders.values()) - set(kept.values()))))
+            names = [*version.batches, f"purge-{uuid.uuid4().hex}"]
+            version = replace(version, batches=names, folders=kept | self._write(rows))
+            self._commit(version)
+        for write in self._own_writes.keys() - map(dirname, version.folders.values()):
+            self._own_writes.pop(write).remove()
+        return self.superseded_folders()
+
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer uses. Removing them is left to the operator."""
         in_use = set(_current_version(self._spark, self.path).folders.values())
@@ -109,9 +134,11 @@ class MergeTable:
         return read_folders(self._spark, paths, self._schema)
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
-        write = f"data/{uuid.uuid4().hex}"
+        folder = OwnFolder(self._spark, f"{self.path}/data")
+        write = f"data/{folder.name}"
+        self._own_writes[write] = folder
         by_period = rows.withColumn("period", self._period).write.partitionBy("period")
-        by_period.options(**QUICK_WRITE).parquet(f"{self.path}/{write}")
+        by_period.options(**QUICK_WRITE).mode("append").parquet(f"{self.path}/{write}")
         return self._folders_of(write)
 
     def _folders_of(self, write: str) -> dict[str, str]:

@@ -9,6 +9,7 @@ from linetally.plans import (
     backfill,
     current_records,
     delivery,
+    erasure,
     publishing,
     record_load,
     recovery,
@@ -54,6 +55,7 @@ STATED_IN_SQL = {
     delivery.delivery_run: delivery.DELIVERY_OUTCOMES_SQL,
     delivery.delivery_run_restart: delivery.DELIVERY_SUMMARIES_SQL,
     delivery.quarantined_lines: delivery.QUARANTINED_LINES_SQL,
+    erasure.departed_service_erasure: erasure.ERASED_HISTORY_SQL,
     feed_quality.feed_gap_calendar: feed_quality.FEED_GAP_CALENDAR_SQL,
     feed_quality.late_record_report: feed_quality.LATE_RECORD_REPORT_SQL,
     feed_quality.measure_quality_profile: feed_quality.MEASURE_QUALITY_PROFILE_SQL,

@@ -69,6 +69,18 @@ def test_stream_runs_the_chosen_job(spark, run, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/out/records").count() == 1
 
 
+def test_erase_does_not_report_success_while_old_folders_remain(run, tmp_path, capsys):
+    rows = [history_row(service) for service in ("departed", "departed", "S1")]
+    pq.write_table(arrow_table("usage_history", rows), tmp_path / "0.parquet")
+    write_csv(tmp_path / "landing" / DL_NAME, [csv_line("S1")])
+    for _ in range(2):
+        assert run("store-history", tmp_path / "0.parquet", tmp_path / "history") == 0
+    assert run("erase", tmp_path / "history", tmp_path / "landing", day(8)) == cli.EXIT_FOLDERS_LEFT
+    report, folder = capsys.readouterr().out.splitlines()
+    assert report == "services erased: 1, rows erased: 2"
+    assert folder.endswith(f"/period={day(1)}")
+
+
 def test_a_querys_parameters_become_options(spark, run, awkward_dir, tmp_path):
     days = ("--first-day", day(1), "--last-day", day(3))
     assert run("query", "feed_gap_calendar", awkward_dir, *days, "--output", tmp_path / "gaps") == 0
