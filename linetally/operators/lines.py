@@ -25,8 +25,11 @@ from linetally.operators.records import with_own_speeds
 
 REJECT_COLUMNS = ("file_path", "line_text", "reason")
 
-_ONLY_PLAIN_DECIMALS = r"^[0-9.,]*+\z"
+# Java tests a character against a class without ranges in a single lookup.
+_ONLY_DECIMAL_CHARACTERS = r"^[-+0123456789.eE ,]*\z"
 _FIELD_WITH_OTHER_CHARACTERS = r"(?<![^,])[-+0-9.eE ]*+[^,]++"
+# The CSV parser ignores surplus fields, unless a line has more than this many.
+_PARSER_MAX_FIELDS = 20_480
 
 
 def is_header() -> Column:
@@ -112,9 +115,9 @@ def _with_fields(lines: DataFrame) -> DataFrame:
     """
     after_text = F.get("parts", len(TEXT_FIELDS))
     measures = F.substring_index(after_text, ",", len(MEASURE_FIELDS))
-    cleaned = F.when(after_text.rlike(_ONLY_PLAIN_DECIMALS), measures).otherwise(
-        F.regexp_replace(measures, _FIELD_WITH_OTHER_CHARACTERS, "")
-    )
+    fits_parser = F.octet_length(after_text) < _PARSER_MAX_FIELDS
+    cleaned = F.when(fits_parser & after_text.rlike(_ONLY_DECIMAL_CHARACTERS), after_text)
+    cleaned = cleaned.otherwise(F.regexp_replace(measures, _FIELD_WITH_OTHER_CHARACTERS, ""))
     numbers = F.from_csv(cleaned, doubles_schema(MEASURE_FIELDS))
     texts = (
         F.expr(f"coalesce(get(parts, {i}), '') AS {field}") for i, field in enumerate(TEXT_FIELDS)

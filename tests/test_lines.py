@@ -4,6 +4,8 @@ import math
 import random
 import re
 
+import pytest
+
 from linetally.layout import MEASURE_FIELDS, TEXT_FIELDS
 from linetally.operators.lines import (
     accepted,
@@ -40,11 +42,12 @@ def test_spellings_of_numbers(spark):
     assert {(row.mb_usage_04, row.mb_usage_06) for row in parsed} == {(1.0, 1.0)}
 
 
-def test_random_lines_are_parsed_as_plain_python_parses_them(spark):
+@pytest.mark.parametrize("others", ["", 'd"\t\\#\x00'])
+def test_random_lines_are_parsed_as_plain_python_parses_them(spark, others):
     rng = random.Random(1)
 
     def field():
-        return "".join(rng.choices('0123456789012345..eE+- d"\t\\#\x00', k=rng.randint(0, 5)))
+        return "".join(rng.choices("0123456789012345..eE+- " + others, k=rng.randint(0, 5)))
 
     texts = [",".join(["x", *(field() for _ in range(rng.randint(0, 40)))]) for _ in range(1500)]
     for row in parse_lines(lines_of(spark, DL_NAME, texts)).collect():
@@ -53,6 +56,13 @@ def test_random_lines_are_parsed_as_plain_python_parses_them(spark):
         assert [row[name] for name in MEASURE_FIELDS] == [number_in(text) for text in fields[5:33]]
 
 
+def test_any_number_of_surplus_fields_is_ignored(spark):
+    texts = [csv_line(mb_usage_23=7) + surplus for surplus in (",1", ",e,-", "," * 30_000)]
+    texts += [csv_line(mb_usage_23=7) + "," * count for count in range(20_400, 20_460)]
+    records = accepted(check_lines(lines_of(spark, DL_NAME, texts)))
+    assert values(records, "mb_usage_23") == [7.0] * len(texts)
+
+
 def test_each_direction_reads_only_its_own_speeds(spark):
     texts = [csv_line("down", speeds=(1, 2, "n/a", "")), csv_line("up", speeds=("?", "", 3, 4))]
     for name, expected in [(DL_NAME, ("down", 1.0, 2.0)), (UL_NAME, ("up", 3.0, 4.0))]:
