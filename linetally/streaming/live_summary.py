@@ -4,19 +4,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linetally.layout import SUMMARY_SCHEMA
 from linetally.operators.records import RECORDS_SQL, valid_records
-from linetally.operators.summary import SUMMARY_FIGURES_SQL, summarise
+from linetally.operators.summary import SUMMARY_FIGURES_SQL, merge_summaries, summarise
 from linetally.storage.merge_table import MergeTable
 from linetally.streaming.replay import replay
-from linetally.streaming.runner import upsert_available
+from linetally.streaming.runner import run_available
 
 _KEY = ("direction", "usage_date")
 _SCHEMA = f"direction string, usage_date string, {SUMMARY_SCHEMA}"
 
 
 def update_daily_summary(history: DataFrame, output_path: str) -> DataFrame:
-    """Take in a stream's new history rows. A late record updates its date, however late."""
-    summary = summarise(valid_records(history), *_KEY)
-    return upsert_available(summary, MergeTable(history.sparkSession, output_path, _SCHEMA), *_KEY)
+    """Take in a stream's new history rows. A late record updates its date, however late.
+
+    The table is the only state. A state store would hold the same few rows again, and commit a
+    file for each of the cluster's shuffle partitions in every batch.
+    """
+    table = MergeTable(history.sparkSession, output_path, _SCHEMA)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        table.merge(f"stream-{batch_id}", batch, _add_history, forget_earlier=True)
+
+    run_available(history, output_path, merge)
+    return table.read()
 
 
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +33,10 @@ def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(spark, data_dir, "usage_history", update_daily_summary)
 
 
+def _add_history(stored: DataFrame, history: DataFrame) -> DataFrame:
+    return merge_summaries(stored.unionByName(summarise(valid_records(history), *_KEY)), *_KEY)
+
+
 DAILY_SUMMARIES_SQL = f"""
 WITH {RECORDS_SQL}
 SELECT direction, usage_date, {SUMMARY_FIGURES_SQL} FROM valid GROUP BY ALL

@@ -1,7 +1,7 @@
 """Running a stream over what has arrived so far, with each batch taking effect exactly once.
 
 Records may come however late, so no watermark could ever release a stream's state. Only a row per
-date or poll is therefore kept in Spark's state store. State per service lives in the job's own
+poll is therefore kept in Spark's state store. State per date or service lives in the job's own
 table, of which a batch reads and rewrites just the periods that it touches.
 """
 

@@ -20,13 +20,14 @@ from linetally.streaming.file_ingest import (
     read_ingested_rejects,
     read_ingested_summaries,
 )
+from linetally.streaming.landing_watch import watch_landing
 from linetally.streaming.live_summary import update_daily_summary
 from linetally.streaming.matching import update_matches
 from linetally.streaming.replay import feed, replay
 from linetally.streaming.runner import run_available
 from linetally.streaming.spells import update_spells
 from tests.compare import stored_files, values
-from tests.feed import DL_NAME, UL_NAME, arrow_table, csv_line, day, history_row, write_csv
+from tests.feed import DL_NAME, UL_NAME, arrow_table, csv_line, day, frame, history_row, write_csv
 
 
 @pytest.fixture
@@ -72,6 +73,21 @@ def test_the_live_summary_counts_a_retried_batch_once(spark, deliver, stop_after
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+def test_the_landing_watch_counts_a_retried_batch_once(spark, tmp_path, stop_after):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    due = {"delivery": "d", "site": "north", "due_at": datetime(2024, 1, 1, 11, 15)}
+
+    def land(name):
+        file = {"file_path": name, "delivery": "d", "modified_at": datetime(2024, 1, 1)}
+        pq.write_table(arrow_table("landing_files", [file]), inbox / f"{name}.parquet")
+        files = stream_table(spark, str(inbox), "landing_files")
+        return watch_landing(files, f"{tmp_path}/out", frame(spark, "deliveries", [due]))
+
+    stop_after(MergeTable, "merge", lambda: land("first"))
+    assert values(land("second"), "files", "decision") == [(2, "process")]
+
+
 def test_repeats_are_dropped_across_runs_and_a_retried_batch_loses_nothing(deliver, stop_after):
     run = partial(deliver, dedup.pass_on_new_records)
     run(history_row(mb=0.0), history_row(mb=0.0), history_row(None, None))
