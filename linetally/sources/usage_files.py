@@ -104,9 +104,7 @@ class UsageFiles:
     def _scan(self, names: str) -> DataFrame:
         """The text with a partition for each split, planned by a private copy of the session."""
         context = self._spark.sparkContext
-        planner = SparkSession(context, self._spark._jsparkSession.cloneSession())
-        # Left alone, Spark lists many named files with a task for each.
-        planner.conf.set(_LISTING_TASKS, context.defaultParallelism)
+        planner = listing_session(self._spark)
         paths = self._patterns + [escape_glob(self._copies)] if self._copies else self._patterns
         reader = planner.read.options(lineSep="\n", recursiveFileLookup=True, pathGlobFilter=names)
         text = reader.text(paths)
@@ -178,6 +176,13 @@ def folder_of(spark: SparkSession, path: str) -> str:
     return "".join(f"{name}/" for name in folders)
 
 
+def listing_session(spark: SparkSession) -> SparkSession:
+    """A private copy of the session, which lists named files with a task per core, not per file."""
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    session.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    return session
+
+
 def hidden_csv_files(spark: SparkSession, pattern: str) -> list[str]:
     """The absolute paths of the ``.csv`` files named ``_*`` or ``.*`` at or below a pattern."""
     root, found = folder_of(spark, pattern), Location(spark, pattern).matches()

@@ -21,7 +21,7 @@ from linetally.operators.lines import REJECT_COLUMNS, check_lines
 from linetally.operators.summary import merge_summaries, summarise
 from linetally.plans.record_load import RECORD_COLUMNS
 from linetally.sources.file_streams import file_stream_reader
-from linetally.sources.usage_files import CSV_NAMES, UsageFiles, hidden_csv_files
+from linetally.sources.usage_files import CSV_NAMES, UsageFiles, hidden_csv_files, listing_session
 from linetally.storage.filesystem import Location
 from linetally.storage.partitions import read_partitions, read_stored, replace_partitions
 from linetally.streaming.runner import run_available
@@ -42,7 +42,7 @@ def ingest_new_files(
     spark: SparkSession, landing_folder: str, output_path: str, run_time: datetime | None = None
 ) -> None:
     """Ingest what has landed since the last run, and return. With nothing new, write nothing."""
-    arrivals = _arriving_paths(spark, landing_folder, f"{output_path}/notices")
+    arrivals = _arriving_paths(listing_session(spark), landing_folder, f"{output_path}/notices")
     store = partial(_store_batch, landing_folder, output_path, run_stamp_at(run_time))
     run_available(arrivals, output_path, store)
 
