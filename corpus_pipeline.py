@@ -2,7 +2,8 @@
 
 Each stage takes the documents that the one before it kept, and the folder of the other tables.
 All but the last return the columns that they were given. Null, empty and very long texts pass
-through like any other, and an empty table stays empty.
+through like any other, and an empty table stays empty. Further columns are carried along, nulls
+and all, and decide nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,14 +20,19 @@ from linetally.storage.scratch import materialise
 
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model fitted on ``labels`` finds toxic; none if it has no rows."""
+    """Drop the documents that a model fitted on ``labels`` finds toxic; none if it has no rows.
+
+    A null text scores like an empty one, and repeated rows stay or go together. Labels that are
+    null or contradictory, or have no id, teach nothing.
+    """
     return drop_toxic(docs, fit_toxicity(docs, read_corpus_table(spark, sf_dir, "labels")))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete repeated runs of lines, and the documents of which that leaves nothing.
 
-    ``n_chars`` follows a text that was shortened.
+    ``n_chars`` follows a text that was shortened. A text that was null or blank to begin with
+    stays. The least id keeps a run, a null id comes last, and wholly repeated rows are cut alike.
     """
     others = F.struct("*").withField("text", F.lit("")).alias("row")
     cut = remove_repeated_lines(docs.select("doc_id", "text", others))
@@ -39,18 +45,25 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of documents whose five-word shingles are 80% alike.
 
-    Of a wholly repeated row, one stays. Texts without words are like no other.
+    The first has the least id, and a null id comes last. Of a wholly repeated row, one stays.
+    Texts without words, null included, are like no other.
     """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of ``benchmark``."""
+    """Drop the documents that hold an item of ``benchmark``; none if it has no rows.
+
+    Each row is judged alone, whatever its id. Texts without words, null included, stay.
+    """
     return drop_contaminated(docs, split_items(read_corpus_table(spark, sf_dir, "benchmark")))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``token_ids``, ``n_tokens``, and ``round_trips``: whether they decode to the text."""
+    """Add ``token_ids``, ``n_tokens``, and ``round_trips``: whether they decode to the text.
+
+    They replace columns of those names. Every row stays, and a null or empty text has no tokens.
+    """
     coded = encode_and_decode(docs, default_tokenizer())
     return coded.withColumn("round_trips", F.expr("decoded = coalesce(text, '')")).drop("decoded")
 
