@@ -12,6 +12,7 @@ from linetally.functions.paths import direction_of
 from linetally.layout import RECORD_MEASURES
 from linetally.operators.columns import with_columns_once
 from linetally.operators.records import with_own_speeds
+from linetally.operators.repeats import split_off_repeats
 from linetally.sources.tables import read_table
 from linetally.storage.scratch import materialise, scratch_path
 
@@ -27,6 +28,9 @@ def cleanse_history(history: DataFrame, output_path: str) -> DataFrame:
 
     A record is ``invalid``, ``undated`` even after repair, a ``duplicate`` of an earlier one of
     its named service with the same day and measures, or else ``kept``. Rejects keep their values.
+
+    Only records that may share their id or content with another are shuffled. In return the
+    history is read several times, so it must neither change meanwhile nor be one of the two tables.
     """
     judged = _judge(history)
     is_kept = F.col("outcome") == KEPT
@@ -51,28 +55,41 @@ def usage_history_cleanse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _judge(history: DataFrame) -> DataFrame:
-    rows = history.dropDuplicates(["record_id"]).withColumn("repaired_id", _repaired_id())
-    rows = with_own_speeds(with_columns_once(rows, direction=direction_of("file_name")))
-    is_valid = F.col("direction").isNotNull() & all_finite(RECORD_MEASURES)
-    rows = materialise(
-        with_columns_once(rows, usage_day=_repaired_day(), volume_mb=F.when(is_valid, day_volume()))
+    singles, suspects = split_off_repeats(_repaired(history), ["record_id"], _CONTENT)
+    rows = singles.unionByName(_with_originals(suspects), allowMissingColumns=True)
+    original = F.coalesce("original_id", "record_id")
+    fault = F.when(F.isnull("volume_mb"), "invalid").when(F.isnull("usage_day"), "undated")
+    outcome = fault.when(F.col("original_id") != F.col("record_id"), "duplicate").otherwise(KEPT)
+    return rows.withColumns(
+        {"outcome": outcome, "kept_record_id": F.when(fault.isNull(), original)}
     )
+
+
+def _with_originals(suspects: DataFrame) -> DataFrame:
+    """Each record once. Those that agree in every value get the earliest as ``original_id``."""
+    rows = materialise(suspects.dropDuplicates(["record_id"]))
     originals = materialise(
         rows.where("volume_mb IS NOT NULL AND usage_day IS NOT NULL AND repaired_id != ''")
         .groupBy(F.struct(*_CONTENT).alias("content"))
         .agg(F.min(F.struct("loaded_at", "record_id")).alias("first"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
-    original = F.coalesce("first.record_id", "record_id")
-    fault = F.when(F.isnull("volume_mb"), "invalid").when(F.isnull("usage_day"), "undated")
-    outcome = fault.when(original != F.col("record_id"), "duplicate").otherwise(KEPT)
-    return (
+    return materialise(
         rows.withColumn("content", F.struct(*_CONTENT))
         .join(originals, "content", "left")
-        .withColumns({"outcome": outcome, "kept_record_id": F.when(fault.isNull(), original)})
+        .select(*rows.columns, F.col("first.record_id").alias("original_id"))
     )
 
 
+def _repaired(history: DataFrame) -> DataFrame:
+    rows = with_own_speeds(with_columns_once(history, direction=direction_of("file_name")))
+    is_valid = F.col("direction").isNotNull() & all_finite(RECORD_MEASURES)
+    volume = F.when(is_valid, day_volume())
+    rows = with_columns_once(rows, usage_day=_repaired_day(), volume_mb=volume)
+    # The id comes last, so that a search for faulty records drops the others before Python runs.
+    return rows.withColumn("repaired_id", _repaired_id())
+
+
 def _repaired_id() -> Column:
     """Only the few ids that are not plain ASCII need Python, for their Unicode normal form."""
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from linetally.operators import components
+from linetally.operators import components, repeats
 from linetally.operators.batches import split_by_hash, split_by_range
 from linetally.operators.clipping import clip_outliers
 from linetally.operators.intervals import consecutive_days, merge_intervals
@@ -143,3 +143,18 @@ def test_batches_hold_every_row_once(spark, split, keys):
     batches = [values(batch) for _, batch in split(rows, "key", 3)]
     assert all(batches)
     assert sorted(sum(batches, []), key=str) == sorted(keys, key=str)
+
+
+@pytest.mark.parametrize(
+    ("words", "most_suspects"), [(1, 2000), (64, 700), (repeats.FILTER_WORDS, 500)]
+)
+def test_a_crowded_filter_hides_no_repeat_and_loses_no_row(spark, words, most_suspects):
+    by_id = [(n // 2 or None, f"a{n}") for n in range(200)]
+    by_text = [(n, f"b{n // 3}") for n in range(300, 600)]
+    rows = [*by_id, *by_text, *((n, f"c{n}") for n in range(1000, 2500))]
+    table = small_table(spark, rows, "id int, text string")
+    with patch.object(repeats, "FILTER_WORDS", words):
+        singles, suspects = map(values, repeats.split_off_repeats(table, ["id"], ["text"]))
+    assert sorted(singles + suspects, key=repr) == sorted(rows, key=repr)
+    assert {*by_id, *by_text} <= set(suspects)
+    assert len(suspects) <= most_suspects
